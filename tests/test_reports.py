@@ -1,0 +1,23 @@
+"""Reports compared with their reference SQL on the sample and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.oracle import assert_matches_sql
+from turnstile.plans import reference_sql, reports
+
+# Reports whose row order is part of the result (fully determined sort keys).
+ORDERED = {"top_customers", "monthly_revenue", "trainer_ratings", "class_ratings", "class_attendance"}
+
+REPORTS = ["top_customers", "monthly_revenue", "product_mix", "monthly_category_revenue",
+           "trainer_ratings", "class_ratings", "class_attendance", "member_lifetime_value",
+           "revenue_by_plan", "payment_mix"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_report_matches_sql(spark, request, name, which):
+    root = request.getfixturevalue(which)
+    df = getattr(reports, name)(spark, root)
+    assert_matches_sql(df, root, reference_sql(name), ordered=name in ORDERED)
