@@ -11,8 +11,11 @@ the work spread out instead:
    partition and group - and turn the counts into offsets with a running sum;
 4. add each row's offset to its number inside the partition.
 
-The order must be total (break ties with a key column) so reruns after a lost
-executor give every row the same number.
+Range bounds come from sampling, so the partition a row lands in is only
+stable for one materialisation. The locally numbered rows are therefore
+written once with a reliable ``checkpoint()`` to the shared checkpoint folder,
+and both the counts and the final join read that copy. The order must be
+total (break ties with a key column) so every row gets one number.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.session import checkpoint_root
+
 _PART = "_nb_part"
 _LOCAL = "_nb_local"
 _COUNT = "_nb_count"
@@ -44,10 +49,14 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_no",
         local = (ranged.sortWithinPartitions(*order_by)
                  .withColumn(_LOCAL, F.monotonically_increasing_id()
                              - F.shiftleft(F.col(_PART).cast("bigint"), 33)))
-        counts = local.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     else:
         local = ranged.withColumn(
             _LOCAL, F.row_number().over(Window.partitionBy(_PART, *within).orderBy(*order_by)) - 1)
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
+    if not within:
+        counts = local.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
+    else:
         counts = local.groupBy(_PART, *within).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.partitionBy(*within).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, *within,
@@ -55,9 +64,13 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_no",
     if not within:
         # At most one row per partition: a bounded broadcast.
         offsets = F.broadcast(offsets)
-    return (local.join(offsets, [_PART, *within])
+    # Null-safe on the group columns, so a NULL group is numbered like any other.
+    right = offsets.select(*[F.col(c).alias(f"_nb_r_{c}") for c in [_PART, *within]], _OFFSET)
+    cond = [F.col(_PART) == F.col(f"_nb_r_{_PART}")]
+    cond += [F.col(c).eqNullSafe(F.col(f"_nb_r_{c}")) for c in within]
+    return (local.join(right, cond)
             .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(start)).cast("bigint"))
-            .drop(_PART, _LOCAL, _OFFSET))
+            .drop(_PART, _LOCAL, _OFFSET, *[f"_nb_r_{c}" for c in [_PART, *within]]))
 
 
 def assign_keys(batch: DataFrame, existing_ids: DataFrame, order_by: Sequence[str],
