@@ -18,9 +18,15 @@ from turnstile.schema import TAX_RATE
 
 
 def distinct_by(df: DataFrame, key: str, *cols: str) -> DataFrame:
-    """One row per id; copies of a row are equal in every column."""
+    """One row per id, keeping ``key`` and ``cols`` (all columns when none are named).
+
+    Copies of a row are equal in every column, so a plain ``distinct`` over
+    the kept columns leaves one row per id. It runs as a hash aggregate with
+    map-side combining: however many copies one row has, each map task sends
+    at most one of them through the shuffle.
+    """
     frame = df.select(key, *cols) if cols else df
-    return frame.dropDuplicates([key])
+    return frame.distinct()
 
 
 def is_merch(category: Column | str = "category") -> Column:
@@ -92,11 +98,18 @@ def stock_audit(items: DataFrame, products: DataFrame) -> DataFrame:
                     audit.stock_details().alias("details")))
 
 
-def audit_log(records: DataFrame, event_time: Column, actor: Column) -> DataFrame:
-    """Stamp audit records as log_events rows with dense log ids in line order."""
-    from turnstile.operators.numbering import number_rows
+def audit_log(records: DataFrame, event_time: Column, actor: Column,
+              existing_ids: DataFrame | None = None) -> DataFrame:
+    """Stamp audit records as log_events rows with dense log ids in line order.
+
+    Ids continue above the largest of ``existing_ids`` (a one-column frame of
+    log ids already written), so appended batches never reuse an id.
+    """
+    from turnstile.operators.numbering import assign_keys, number_rows
 
-    return (number_rows(records, ["order_item_id"], name="log_id")
+    numbered = (assign_keys(records, existing_ids, ["order_item_id"], "log_id")
+                if existing_ids is not None else number_rows(records, ["order_item_id"], name="log_id"))
+    return (numbered
             .select("log_id", event_time.cast("timestamp_ntz").alias("event_time"),
                     actor.cast("string").alias("actor"), "action", "table_name", "record_id", "details"))
 
