@@ -191,3 +191,35 @@ def split(table: Table, raw: DataFrame, parents: Mapping[str, DataFrame] | None,
     rejected = read_store(spark, f"{workdir}/rejected", table.name)
     accepted = canonical_rows(table, rows.join(rejected.select(table.key), table.key, "left_anti"))
     return accepted, rejected
+
+
+def target_verdict(target_type: Column | str = "target_type", class_id: Column | str = "class_id",
+                   trainer_id: Column | str = "trainer_id") -> Column:
+    """'accepted' when a review names exactly the target its type says, else 'rejected'.
+
+    The type is compared without case; a type other than class or trainer is
+    rejected.
+    """
+    def c(x):
+        return F.col(x) if isinstance(x, str) else x
+
+    kind = F.lower(c(target_type))
+    ok = (((kind == "class") & c(class_id).isNotNull() & c(trainer_id).isNull())
+          | ((kind == "trainer") & c(trainer_id).isNotNull() & c(class_id).isNull()))
+    return F.when(F.coalesce(ok, F.lit(False)), F.lit("accepted")).otherwise(F.lit("rejected"))
+
+
+def gate_review_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """Judge each review as it would stand after ``changes`` are applied.
+
+    ``changes`` holds (review_id, target_type, class_id, trainer_id), the new
+    values of the changed reviews. Returns (review_id, changed, verdict) for
+    every distinct review.
+    """
+    cols = ["target_type", "class_id", "trainer_id"]
+    current = reviews.select("review_id", *cols).distinct()
+    new = changes.select("review_id", *[F.col(x).alias(f"_new_{x}") for x in cols]).withColumn("_changed", F.lit(True))
+    after = current.join(new, "review_id", "left")
+    changed = F.coalesce(F.col("_changed"), F.lit(False))
+    vals = [F.when(changed, F.col(f"_new_{x}")).otherwise(F.col(x)) for x in cols]
+    return after.select("review_id", changed.alias("changed"), target_verdict(*vals).alias("verdict"))
