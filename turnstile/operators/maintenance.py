@@ -89,6 +89,11 @@ def stock_audit(items: DataFrame, products: DataFrame) -> DataFrame:
     text) and details (JSON with order_id, qty and order_item_id).
     """
     lines = distinct_by(items, "order_item_id", "order_id", "product_id", "qty")
+    return audit_records(lines, products)
+
+
+def audit_records(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Audit records of already distinct lines (also for streams, which cannot ``distinct``)."""
     merch = distinct_by(products, "product_id", "category").where(is_merch()).select("product_id")
     return (lines.join(merch, "product_id", "left_semi")
             .select("order_item_id",

@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 
 # Settings every session of this library benefits from: adaptive execution
 # (runtime coalescing, broadcast conversion and skewed-partition splitting),
-# a fixed session zone so month keys never shift, and no web UI.
+# a fixed session zone so month keys never shift, no web UI, and streaming
+# state kept in RocksDB on local disk rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,6 +28,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
