@@ -29,7 +29,7 @@ from turnstile.functions import money
 from turnstile.operators import maintenance as mt
 from turnstile.operators import quality as q
 from turnstile.plans.derived import store_orders, store_products
-from turnstile.schema import (CHECK_INS, ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS, Table)
+from turnstile.schema import CHECK_INS, ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS, Table, foreign_keys
 from turnstile.session import checkpoint_root, scratch_dir
 from turnstile.sources.tables import Tables, read_store, write_table
 
@@ -91,6 +91,26 @@ def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return _validate(spark, root, "reviews")
 
 
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every child row whose non-null foreign key names no parent row, across all keys.
+
+    Returns (table_name, column_name, row_id, missing_id); copies of a child
+    row give one row. Each key is checked by reducing the child column to
+    its distinct values, finding those no parent has, and only then picking
+    the child rows that hold them.
+    """
+    db = Tables(spark, root)
+    frames = []
+    for child, fk in foreign_keys():
+        key = RAW_TABLES[child].key
+        rows = db[child].select(key, fk.column)
+        missing = q.missing_parents(rows.select(fk.column), db[fk.parent].select(fk.parent_column))
+        frames.append(rows.join(missing, fk.column, "left_semi").distinct()
+                      .select(F.lit(child).alias("table_name"), F.lit(fk.column).alias("column_name"),
+                              F.col(key).alias("row_id"), F.col(fk.column).alias("missing_id")))
+    return _union_all(frames).orderBy("table_name", "column_name", "row_id")
+
+
 def _tagged(table: Table, bad: DataFrame) -> DataFrame:
     return bad.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "rule")
 
