@@ -188,19 +188,20 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "gym-store")
-    staged, rejected_dir = f"{out}/_staged", f"{out}/rejected"
+    staged = f"{out}/_staged"
+    # Tables whose accepted rows change further (counters, stock, totals, line totals).
+    derived = {"members", "products", "shop_orders", "order_items"}
+    home = {name: (staged if name in derived else out) for name in RAW_TABLES}
     for name, table in RAW_TABLES.items():
-        parents = {fk.parent: read_store(spark, staged, fk.parent) for fk in table.foreign_keys}
+        parents = {fk.parent: read_store(spark, home[fk.parent], fk.parent) for fk in table.foreign_keys}
         accepted, _ = q.split(table, db[name], parents, out)
-        write_table(accepted, staged, name)
+        write_table(accepted, home[name], name)
 
-    st = {name: read_store(spark, staged, name) for name in RAW_TABLES}
+    st = {name: read_store(spark, staged, name) for name in derived}
     clock = F.lit(load_time).cast("timestamp_ntz") if load_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()
     final = {
-        "plans": st["plans"], "trainers": st["trainers"], "gym_classes": st["gym_classes"],
-        "class_bookings": st["class_bookings"], "check_ins": st["check_ins"], "reviews": st["reviews"],
-        "members": mt.apply_check_ins(st["members"], st["check_ins"]),
+        "members": mt.apply_check_ins(st["members"], read_store(spark, out, "check_ins")),
         "products": store_products(mt.apply_stock(st["products"], st["order_items"])),
         "shop_orders": store_orders(mt.recompute_totals(st["shop_orders"], st["order_items"])),
         "order_items": _generated("order_items", st["order_items"]),
@@ -209,23 +210,22 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
     for name, df in final.items():
         write_table(df, out, name)
 
-    zero = F.lit(0).cast("bigint")
-    one = F.lit(1).cast("bigint")
     parts = []
-    for name in final:
-        written = read_store(spark, out, name).select(F.lit(name).alias("table_name"),
-                                                      zero.alias("rows_in"), one.alias("rows_written"),
-                                                      zero.alias("rows_rejected"))
+    for name in [*RAW_TABLES, "log_events"]:
+        written = read_store(spark, out, name).agg(F.lit(name).alias("table_name"),
+                                                   F.lit(0).cast("bigint").alias("rows_in"),
+                                                   F.count(F.lit(1)).alias("rows_written"),
+                                                   F.lit(0).cast("bigint").alias("rows_rejected"))
         parts.append(written)
         if name in RAW_TABLES:
-            parts.append(db[name].select(F.lit(name).alias("table_name"), one.alias("rows_in"),
-                                         zero.alias("rows_written"), zero.alias("rows_rejected")))
-            parts.append(read_store(spark, rejected_dir, name).select(
-                F.lit(name).alias("table_name"), zero.alias("rows_in"), zero.alias("rows_written"),
-                one.alias("rows_rejected")))
-    names = spark.createDataFrame([(n,) for n in final], "table_name string").select(
-        "table_name", zero.alias("rows_in"), zero.alias("rows_written"), zero.alias("rows_rejected"))
-    report = (_union_all([names, *parts]).groupBy("table_name")
+            # rows_in counts raw rows with their copies, from the distinct copy's counters.
+            parts.append(read_store(spark, f"{out}/_distinct", name).agg(
+                F.lit(name).alias("table_name"), F.coalesce(F.sum(q.COPIES), F.lit(0)).cast("bigint").alias("rows_in"),
+                F.lit(0).cast("bigint").alias("rows_written"), F.lit(0).cast("bigint").alias("rows_rejected")))
+            parts.append(read_store(spark, f"{out}/rejected", name).agg(
+                F.lit(name).alias("table_name"), F.lit(0).cast("bigint").alias("rows_in"),
+                F.lit(0).cast("bigint").alias("rows_written"), F.count(F.lit(1)).alias("rows_rejected")))
+    report = (_union_all(parts).groupBy("table_name")
               .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows_in", "rows_written", "rows_rejected")]))
     write_table(report, out, "_load_report")
     return read_store(spark, out, "_load_report").orderBy("table_name")

@@ -7,7 +7,7 @@ g AS (SELECT class_id,
       FROM b GROUP BY class_id),
 c AS (SELECT DISTINCT class_id, class_name FROM gym_classes)
 SELECT c.class_id, c.class_name, CAST(g.booked AS BIGINT) AS booked, CAST(g.attended AS BIGINT) AS attended,
-       CASE WHEN g.den > 0 THEN CAST((2 * 1000 * g.attended + g.den) // (2 * g.den) AS DECIMAL(20,0)) / 10 END
+       CASE WHEN g.den > 0 THEN CAST(CAST((2 * 1000 * g.attended + g.den) // (2 * g.den) AS DECIMAL(20,0)) * CAST(0.1 AS DECIMAL(2,1)) AS DECIMAL(8,1)) END
          AS attend_rate_pct
 FROM c LEFT JOIN g ON g.class_id = c.class_id
 ORDER BY attend_rate_pct DESC NULLS LAST, class_id
