@@ -167,3 +167,51 @@ def payment_mix(spark: SparkSession, root: str) -> DataFrame:
                      F.lower(F.trim("payment_method")).alias("payment_method"))
             .agg(F.count(F.lit(1)).alias("orders"), money.revenue_sum("total_amount").alias("revenue"))
             .orderBy("status", "payment_method"))
+
+
+def product_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue, cost and margin per product and month of order date, tax excluded.
+
+    Revenue is the sum of line totals of priced lines whose order and product
+    exist; cost is quantity times the product's unit cost. A product without
+    a known unit cost has NULL cost and margin, so missing costs never pass
+    for free goods.
+    """
+    db = Tables(spark, root)
+    lines = priced_lines(db, "order_id", "product_id", "qty", "unit_price")
+    orders = distinct_by(db.shop_orders, "order_id", "order_date").select(
+        "order_id", month_key("order_date").alias("ym"))
+    per_product = (lines.join(orders, "order_id")
+                   .groupBy("ym", "product_id")
+                   .agg(F.sum("qty").cast("bigint").alias("units"),
+                        money.revenue_sum(money.line_total()).alias("revenue")))
+    products = distinct_by(db.products, "product_id", "sku", "category", "unit_cost")
+    cost = (F.col("units").cast("decimal(20,0)") * F.col("unit_cost")).cast(money.REVENUE)
+    return (per_product.join(products, "product_id")
+            .select("ym", "product_id", "sku", category_label().alias("category"), "units", "revenue",
+                    cost.alias("cost"), (F.col("revenue") - cost).cast(money.REVENUE).alias("margin"))
+            .orderBy("ym", "product_id"))
+
+
+def class_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Seats offered against live bookings per trainer and month of class start.
+
+    Live bookings are distinct bookings whose status is booked, attended or
+    no_show (case ignored). fill_rate_pct = 100 x live / seats, one place,
+    half up (NULL without seats); overbooked counts sessions whose live
+    bookings exceed their capacity.
+    """
+    db = Tables(spark, root)
+    live = (distinct_by(db.class_bookings, "booking_id", "class_id", "status")
+            .where(F.lower("status").isin("booked", "attended", "no_show"))
+            .groupBy("class_id").agg(F.count(F.lit(1)).alias("live")))
+    classes = distinct_by(db.gym_classes, "class_id", "trainer_id", "capacity", "start_time")
+    per_class = classes.join(live, "class_id", "left").withColumn("live", F.coalesce("live", F.lit(0)))
+    return (per_class.groupBy("trainer_id", month_key("start_time").alias("ym"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("capacity").cast("bigint").alias("seats"),
+                 F.sum("live").cast("bigint").alias("live_bookings"),
+                 F.sum((F.col("live") > F.col("capacity")).cast("bigint")).alias("overbooked"))
+            .select("trainer_id", "ym", "sessions", "seats", "live_bookings",
+                    money.rounded_ratio(F.col("live_bookings"), F.col("seats"), 100, 1, "decimal(10,1)")
+                    .alias("fill_rate_pct"), "overbooked")
+            .orderBy("trainer_id", "ym"))
