@@ -41,3 +41,14 @@ def with_generated(df: DataFrame, table: Table) -> DataFrame:
     if "line_total" in table.generated:
         df = df.withColumn("line_total", money.line_total())
     return df
+
+
+def append_rows(existing: DataFrame, table: Table, batch: DataFrame, now: Column | None = None) -> DataFrame:
+    """Existing rows plus a batch naming any subset of columns (literal rows or a query result).
+
+    The batch gets declared defaults for the columns it omits; both sides are
+    aligned by column name. Keys are not assigned here: see
+    :func:`turnstile.operators.numbering.assign_keys`.
+    """
+    filled = apply_defaults(batch, table, now).select(*existing.columns)
+    return existing.unionByName(filled)

@@ -67,6 +67,23 @@ UNIQUE_KEYS: dict[str, list[UniqueKey]] = {
 }
 
 
+def coerce_types(table: Table, text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cast text input to the declared types; (typed rows, violations).
+
+    Each column is cast with ``try_cast``: a value that is present but does
+    not convert (a malformed date, a number out of range) becomes NULL in the
+    typed rows and is reported as ``type:C`` against the row's id. Columns the
+    input lacks are left out, for :func:`turnstile.operators.defaults.apply_defaults`.
+    """
+    present = [c for c in table.columns if c.name in text.columns]
+    typed_cols = [F.col(c.name).try_cast(c.type).alias(c.name) for c in present]
+    flags = [F.when(F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.type).isNull(), F.lit(f"type:{c.name}"))
+             for c in present]
+    key = F.col(table.key).try_cast(table.columns[0].type).alias(table.key)
+    bad = text.select(key, F.explode(F.array_compact(F.array(*flags))).alias("rule"))
+    return text.select(*typed_cols), bad
+
+
 def one_copy(table: Table, raw: DataFrame) -> DataFrame:
     """One row per id with the number of copies delivered.
 

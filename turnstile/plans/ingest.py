@@ -295,12 +295,27 @@ def record_sales(spark: SparkSession, root: str, out: str | None = None,
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "record-sales")
-    members = _base(spark, out, "members", db.members)
-    products = _base(spark, out, "products", db.products)
-    work = scratch_dir(spark, "record-sales-work")
-    orders_ok, orders_bad = q.split(SHOP_ORDERS, db.shop_orders, {"members": members}, work)
-    lines_ok, lines_bad = q.split(ORDER_ITEMS, db.order_items,
-                                  {"shop_orders": db.shop_orders, "products": products}, work)
+    return book_sales(spark, out, db.shop_orders, db.order_items,
+                      _base(spark, out, "members", db.members), _base(spark, out, "products", db.products),
+                      load_time, actor)
+
+
+def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFrame, members: DataFrame,
+               products: DataFrame, load_time: dt.datetime | None = None, actor: str | None = None
+               ) -> DataFrame:
+    """Validate and book order headers and lines into the store at ``out``.
+
+    Orders and lines already in the store are skipped, so a replayed batch
+    changes nothing. Accepted orders and lines are appended (lines with their
+    line total, orders with recomputed amounts), rejected ones go to the
+    quarantine tables with their rules, merchandise stock is reduced, and one
+    audit record per merchandise line is appended with log ids above the
+    existing ones. The products table is rewritten last, from a checkpointed
+    copy, so no write replaces a table another step still reads.
+    """
+    work = scratch_dir(spark, "book-sales-work")
+    orders_ok, orders_bad = q.split(SHOP_ORDERS, orders, {"members": members}, work)
+    lines_ok, lines_bad = q.split(ORDER_ITEMS, items, {"shop_orders": orders, "products": products}, work)
     if _exists(f"{out}/shop_orders"):
         orders_ok = orders_ok.join(read_store(spark, out, "shop_orders").select("order_id"),
                                    "order_id", "left_anti")
@@ -322,16 +337,56 @@ def record_sales(spark: SparkSession, root: str, out: str | None = None,
     who = F.lit(actor) if actor is not None else F.current_user()
     existing_logs = (read_store(spark, out, "log_events").select("log_id")
                      if _exists(f"{out}/log_events") else None)
-    audit = mt.audit_log(mt.stock_audit(lines_ok, products), clock, who, existing_logs)
+    audit = mt.audit_log(mt.stock_audit(lines_ok, products), clock, who, existing_logs).checkpoint(eager=True)
 
     write_table(store_orders(totals), out, "shop_orders", mode="append")
     write_table(_generated("order_items", lines_ok), out, "order_items", mode="append")
     write_table(orders_bad, out, "shop_orders_quarantine", mode="append")
     write_table(lines_bad.unionByName(orphaned.select(*lines_bad.columns)), out,
                 "order_items_quarantine", mode="append")
-    write_table(new_products, out, "products")
     write_table(audit, out, "log_events", mode="append")
     write_table(totals.select("order_id", "member_id",
                               F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
                               "subtotal", "tax_amount", "total_amount"), out, "_sales_report")
+    write_table(new_products, out, "products")
     return read_store(spark, out, "_sales_report").orderBy("order_id")
+
+
+def place_orders(spark: SparkSession, store: str, headers: DataFrame, lines: DataFrame,
+                 load_time: dt.datetime | None = None, actor: str | None = None) -> DataFrame:
+    """Record new sales named by SKU into a store written by :func:`load_gym_store`.
+
+    ``headers`` has (sale_ref, member_id) and optionally order_date, status
+    and payment_method; ``lines`` has (sale_ref, line_ref, sku, qty). SKUs
+    are matched to the catalogue without regard to case or accents; a line
+    whose SKU matches no product or more than one is quarantined with rule
+    'lookup:sku'. Orders and lines get dense ids above the store's largest,
+    lines are priced from the catalogue as it stands before the sale, and
+    the sale is booked like :func:`record_sales`. Returns the booked orders.
+    """
+    from turnstile.functions.text import fold
+    from turnstile.operators.defaults import apply_defaults
+    from turnstile.operators.numbering import assign_keys
+
+    clock = F.lit(load_time).cast("timestamp_ntz") if load_time else F.localtimestamp()
+    products = read_store(spark, store, "products")
+    members = read_store(spark, store, "members")
+    catalogue = products.select(F.col("product_id"), F.col("unit_price"), fold("sku").alias("_sku"))
+    matches = (lines.select("sale_ref", "line_ref", "qty", fold("sku").alias("_sku"))
+               .join(catalogue, "_sku", "left"))
+    resolved = (matches.groupBy("sale_ref", "line_ref", "qty")
+                .agg(F.countDistinct("product_id").alias("_n"), F.min("product_id").alias("product_id"),
+                     F.min("unit_price").alias("unit_price")))
+    priced = resolved.where(F.col("_n") == 1).drop("_n")
+    unknown = resolved.where(F.col("_n") != 1).select("sale_ref", "line_ref", F.lit("lookup:sku").alias("rule"))
+    write_table(unknown, store, "sales_lookup_quarantine", mode="append")
+
+    keyed_orders = assign_keys(headers, read_store(spark, store, "shop_orders").select("order_id"),
+                               ["sale_ref"], "order_id").checkpoint(eager=True)
+    keyed_lines = assign_keys(priced.join(keyed_orders.select("sale_ref", "order_id"), "sale_ref"),
+                              read_store(spark, store, "order_items").select("order_item_id"),
+                              ["order_id", "line_ref"], "order_item_id")
+    orders = apply_defaults(keyed_orders.drop("sale_ref"), SHOP_ORDERS, clock).drop("total_amount")
+    items = apply_defaults(keyed_lines.drop("sale_ref", "line_ref"), ORDER_ITEMS, clock).drop("line_total")
+    return book_sales(spark, store, orders.checkpoint(eager=True), items.checkpoint(eager=True),
+                      members, products, load_time, actor)
