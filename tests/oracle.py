@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with DuckDB running the job's reference SQL."""
+"""Compare a Spark job's rows with DuckDB running the job's expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Column expressions against plain-Python references."""
+"""Column expressions against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ SAMPLES = ["Entrée Sud", "ENTRÉE SUD", "Entree Sud", "école", "ÁNA@Example.
            "Çağrı", "Ølstad", "naïve café", "plain", "", "Żółw"]
 
 
-def test_fold_matches_python_reference(spark, sf001, odd):
+def test_fold_matches_python_version(spark, sf001, odd):
     values = list(SAMPLES)
     for root in (sf001, odd):
         for table, col in [("members", "email"), ("products", "sku"), ("check_ins", "location"),

@@ -1,15 +1,15 @@
-"""Streaming jobs equal their batch reference after several micro-batches and a restart."""
+"""Streaming jobs equal their batch twin after several micro-batches and a restart."""
 
 from __future__ import annotations
 
 import pytest
 
 from tests.oracle import assert_matches_sql
-from turnstile.plans import reference_sql
+from turnstile.plans import expected_sql
 from turnstile.sources.tables import read_table
 from turnstile.streaming import jobs
 
-# stream job -> (source table, reference statement)
+# stream job -> (source table, expected-result statement)
 STREAMS = {
     "stream_visit_counts": ("check_ins", "visit_counts"),
     "stream_stock_levels": ("order_items", "apply_stock"),
@@ -23,7 +23,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
 def test_stream_equals_batch_across_restart(spark, odd, tmp_path, name):
-    table, reference = STREAMS[name]
+    table, expected = STREAMS[name]
     source = str(tmp_path / "source")
     out = str(tmp_path / "out")
     rows = read_table(spark, odd, table)
@@ -34,7 +34,7 @@ def test_stream_equals_batch_across_restart(spark, odd, tmp_path, name):
     run(spark, odd, out=out, source=source, max_files_per_trigger=1).collect()
     second.repartition(2).write.mode("append").parquet(f"{source}/{table}")
     final = run(spark, odd, out=out, source=source, max_files_per_trigger=1)
-    assert_matches_sql(final, odd, reference_sql(reference))
+    assert_matches_sql(final, odd, expected_sql(expected))
 
 
 def test_rerun_without_new_files_changes_nothing(spark, odd, tmp_path):

@@ -34,7 +34,7 @@ def _accent_table() -> tuple[str, str]:
 
 
 def fold_python(value: str | None) -> str | None:
-    """Reference folding in plain Python, used to test the Spark expression."""
+    """Folding in plain Python, used to test the Spark expression."""
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFD", value)

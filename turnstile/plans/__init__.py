@@ -5,6 +5,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """SQL text that states what a job returns, for comparison in tests."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
