@@ -188,14 +188,16 @@ def canonical_rows(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def split(table: Table, raw: DataFrame, parents: Mapping[str, DataFrame] | None,
-          workdir: str) -> tuple[DataFrame, DataFrame]:
+          workdir: str, ignore: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) rows of a raw batch, computed through ``workdir``.
 
     The batch is made distinct once and written to ``workdir/_distinct``;
     every rule then reads only the columns it needs from that copy. Rejected
     rows (one copy per id, with the sorted list of rules they break) are
     written to ``workdir/rejected``; accepted rows are the remaining ids with
-    canonical labels, left for the caller to write.
+    canonical labels, left for the caller to write. Rules named in
+    ``ignore`` do not reject a row (a load that merges copies ignores
+    ``repeat``).
     """
     from turnstile.sources.tables import read_store, write_table
 
@@ -203,6 +205,8 @@ def split(table: Table, raw: DataFrame, parents: Mapping[str, DataFrame] | None,
     write_table(one_copy(table, raw), f"{workdir}/_distinct", table.name)
     rows = read_store(spark, f"{workdir}/_distinct", table.name)
     bad = violations(table, raw, parents, rows)
+    if ignore:
+        bad = bad.where(~F.col("rule").isin(*ignore))
     reasons = bad.groupBy(table.key).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     write_table(rows.drop(COPIES).join(reasons, table.key), f"{workdir}/rejected", table.name)
     rejected = read_store(spark, f"{workdir}/rejected", table.name)

@@ -182,9 +182,11 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
                    load_time: dt.datetime | None = None, actor: str | None = None) -> DataFrame:
     """Validate all raw tables in foreign-key order and write the eleven store tables.
 
-    Returns (table_name, rows_in, rows_written, rows_rejected) per written
-    table. Rerunning on the same input and ``out`` replaces the store with
-    the same tables.
+    Copies of a row merge: one copy is judged by every other rule and the
+    rest are dropped. Returns (table_name, rows_in, rows_written,
+    rows_rejected) per written table, where rows_in counts raw rows with
+    their copies. Rerunning on the same input and ``out`` replaces the store
+    with the same tables.
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "gym-store")
@@ -194,7 +196,8 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
     home = {name: (staged if name in derived else out) for name in RAW_TABLES}
     for name, table in RAW_TABLES.items():
         parents = {fk.parent: read_store(spark, home[fk.parent], fk.parent) for fk in table.foreign_keys}
-        accepted, _ = q.split(table, db[name], parents, out)
+        # Copies of a row merge: one copy is judged, the rest are dropped.
+        accepted, _ = q.split(table, db[name], parents, out, ignore=("repeat",))
         write_table(accepted, home[name], name)
 
     st = {name: read_store(spark, staged, name) for name in derived}
@@ -290,8 +293,9 @@ def record_sales(spark: SparkSession, root: str, out: str | None = None,
     """Book a batch of orders and lines: validate, add, reduce stock, audit and total.
 
     An order is accepted when it breaks no order rule; a line when it breaks
-    no line rule and its order is accepted. Returns one row per accepted
-    order: order_id, member_id, n_lines, subtotal, tax_amount, total_amount.
+    no line rule and its order is accepted. Copies of a row merge into one,
+    judged once. Returns one row per accepted order: order_id, member_id,
+    n_lines, subtotal, tax_amount, total_amount.
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "record-sales")
@@ -314,8 +318,9 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
     copy, so no write replaces a table another step still reads.
     """
     work = scratch_dir(spark, "book-sales-work")
-    orders_ok, orders_bad = q.split(SHOP_ORDERS, orders, {"members": members}, work)
-    lines_ok, lines_bad = q.split(ORDER_ITEMS, items, {"shop_orders": orders, "products": products}, work)
+    orders_ok, orders_bad = q.split(SHOP_ORDERS, orders, {"members": members}, work, ignore=("repeat",))
+    lines_ok, lines_bad = q.split(ORDER_ITEMS, items, {"shop_orders": orders, "products": products}, work,
+                                  ignore=("repeat",))
     if _exists(f"{out}/shop_orders"):
         orders_ok = orders_ok.join(read_store(spark, out, "shop_orders").select("order_id"),
                                    "order_id", "left_anti")

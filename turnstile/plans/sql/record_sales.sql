@@ -1,4 +1,4 @@
--- Accepted orders with their accepted lines, line count and amounts.
+-- Accepted orders (copies merged) with their accepted lines, line count and amounts.
 WITH c_shop_orders AS (SELECT order_id, COUNT(*) AS n FROM shop_orders GROUP BY order_id),
 d_shop_orders AS (SELECT DISTINCT * FROM shop_orders),
 v_shop_orders AS (SELECT DISTINCT * FROM (
@@ -28,8 +28,8 @@ UNION ALL SELECT order_item_id, 'check:unit_price' FROM d_order_items WHERE unit
 UNION ALL SELECT order_item_id, 'orphan:order_id' FROM d_order_items WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
 UNION ALL SELECT order_item_id, 'orphan:product_id' FROM d_order_items WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
 ) v),
-ok_o AS (SELECT DISTINCT * FROM shop_orders WHERE order_id NOT IN (SELECT order_id FROM v_shop_orders)),
-ok_l AS (SELECT DISTINCT * FROM order_items WHERE order_item_id NOT IN (SELECT order_item_id FROM v_order_items)
+ok_o AS (SELECT DISTINCT * FROM shop_orders WHERE order_id NOT IN (SELECT order_id FROM v_shop_orders WHERE rule <> 'repeat')),
+ok_l AS (SELECT DISTINCT * FROM order_items WHERE order_item_id NOT IN (SELECT order_item_id FROM v_order_items WHERE rule <> 'repeat')
          AND order_id IN (SELECT order_id FROM ok_o)),
 s AS (SELECT order_id, COUNT(*) AS n, SUM(qty * unit_price) AS sub FROM ok_l GROUP BY order_id),
 t AS (SELECT o.order_id, o.member_id, COALESCE(s.n, 0) AS n_lines,
