@@ -31,7 +31,7 @@ from turnstile.operators import quality as q
 from turnstile.plans.derived import store_orders, store_products
 from turnstile.schema import CHECK_INS, ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS, Table, foreign_keys
 from turnstile.session import checkpoint_root, scratch_dir
-from turnstile.sources.tables import Tables, read_store, write_table
+from turnstile.sources.tables import Tables, read_store, rebuild_tables, write_table
 
 
 def _validate(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -210,8 +210,7 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
         "order_items": _generated("order_items", st["order_items"]),
         "log_events": mt.audit_log(mt.stock_audit(st["order_items"], st["products"]), clock, who),
     }
-    for name, df in final.items():
-        write_table(df, out, name)
+    rebuild_tables(final, out)
 
     parts = []
     for name in [*RAW_TABLES, "log_events"]:

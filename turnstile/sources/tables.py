@@ -72,6 +72,15 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
     return path
 
 
+def rebuild_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write every table of a store under ``root``, replacing what was there.
+
+    Rerunning with the same inputs gives the same store. The caller must not
+    be reading from ``root`` in the same job.
+    """
+    return {name: write_table(df, root, name) for name, df in tables.items()}
+
+
 def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read back a table written by :func:`write_table` (schema from the files)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
