@@ -54,3 +54,20 @@ def test_one_invoice_has_only_its_lines(spark, sf001):
     rows = invoices.invoice_for_order(spark, sf001, order_id=7).collect()
     assert rows and {r.order_id for r in rows} == {7}
     assert [r.line_no for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_store_layout_round_trip(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from turnstile.schema import RAW_TABLES
+    from turnstile.sources.tables import read_table
+
+    paths = layout.write_store_layout(spark, odd, out=str(tmp_path / "store"))
+    assert set(paths) == set(RAW_TABLES)
+    for name, table in RAW_TABLES.items():
+        back = spark.read.parquet(paths[name]).select(*table.column_names)
+        raw = read_table(spark, odd, name).distinct()
+        assert back.count() == raw.count() and back.exceptAll(raw).count() == 0, name
+    reviews = spark.read.parquet(paths["reviews"])
+    assert reviews.where(F.col("target") == "trainer").count() == \
+        read_table(spark, odd, "reviews").distinct().where(F.lower("target_type") == "trainer").count()

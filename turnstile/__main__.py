@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from turnstile.plans import activity, changes, derived, ingest, invoices, lookups, reports, whatif
 from turnstile.sources import layout
 from turnstile.streaming import jobs as streams
@@ -20,14 +22,14 @@ MODULES = [reports, invoices, activity, lookups, derived, ingest, changes, whati
 
 
 def available_jobs() -> dict:
-    """Public functions taking (spark, root, ...) in the job modules, by name."""
+    """Public functions taking (spark, root, ...) and returning a DataFrame, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "root"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 

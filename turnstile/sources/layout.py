@@ -6,6 +6,12 @@ prunes whole folders, and the Parquet min/max statistics of each file cover
 a narrow member range, so member lookups skip most row groups. A busy month
 is spread over many files by the range partitioning instead of landing in
 one task. Check-ins get the same layout by month, member and time.
+
+:func:`write_store_layout` lays out the other tables for their common
+lookups as well: classes by start time, bookings by class and status,
+reviews by target type and target, products by active flag. Member lookups
+on bookings and reviews are served by Parquet bloom filters on member_id,
+which let a reader skip every row group that cannot hold the member.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators.maintenance import distinct_by
-from turnstile.schema import CHECK_INS, SHOP_ORDERS
+from turnstile.schema import CHECK_INS, RAW_TABLES, SHOP_ORDERS
 from turnstile.session import scratch_dir
 from turnstile.sources.tables import Tables
 
@@ -57,3 +63,44 @@ def orders_in_month(spark: SparkSession, path: str, ym: str) -> DataFrame:
 
 def check_ins_in_month(spark: SparkSession, path: str, ym: str) -> DataFrame:
     return read_by_month(spark, path, CHECK_INS.ddl).where(F.col("ym") == ym)
+
+
+def write_sorted(df: DataFrame, path: str, sort_cols: list[str], partition_by: list[str] = (),
+                 bloom: list[str] = (), partitions: int | None = None) -> str:
+    """Write ``df`` range-partitioned and sorted by ``sort_cols``, optionally in folders
+    by ``partition_by`` and with Parquet bloom filters on the ``bloom`` columns."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*partition_by, *sort_cols]
+    writer = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite")
+    for col in bloom:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def write_store_layout(spark: SparkSession, root: str, out: str | None = None) -> dict[str, str]:
+    """Write every table of a store in the layout of its common lookups; returns the paths."""
+    db = Tables(spark, root)
+    out = out or scratch_dir(spark, "store-layout")
+    paths = {
+        "shop_orders": write_by_month(distinct_by(db.shop_orders, "order_id"), f"{out}/shop_orders",
+                                      "order_date", ["member_id", "order_date"]),
+        "check_ins": write_by_month(distinct_by(db.check_ins, "check_in_id"), f"{out}/check_ins",
+                                    "check_in_time", ["member_id", "check_in_time"]),
+        "gym_classes": write_sorted(distinct_by(db.gym_classes, "class_id"), f"{out}/gym_classes",
+                                    ["start_time", "class_id"]),
+        "class_bookings": write_sorted(distinct_by(db.class_bookings, "booking_id"), f"{out}/class_bookings",
+                                       ["class_id", "status", "booking_id"], bloom=["member_id"]),
+        "reviews": write_sorted(distinct_by(db.reviews, "review_id").withColumn("target", F.lower("target_type")),
+                                f"{out}/reviews", ["class_id", "trainer_id", "review_id"],
+                                partition_by=["target"], bloom=["member_id"]),
+        "products": write_sorted(distinct_by(db.products, "product_id"), f"{out}/products",
+                                 ["is_active", "product_id"]),
+    }
+    for name in RAW_TABLES:
+        if name not in paths:
+            paths[name] = write_sorted(distinct_by(db[name], RAW_TABLES[name].key), f"{out}/{name}",
+                                       [RAW_TABLES[name].key])
+    return paths
