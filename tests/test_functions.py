@@ -66,3 +66,20 @@ def test_rates_are_decimal_and_half_up(spark):
 
 def test_test_data_folder_is_configured():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_timestamp_literals_ignore_the_session_zone(spark, sf001):
+    import datetime as dt
+
+    from turnstile.functions import ntz
+    from turnstile.plans import activity
+
+    before = sorted(map(tuple, activity.inactive_members(spark, sf001).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        value = spark.range(1).select(ntz(dt.datetime(2025, 10, 3)).alias("t")).first().t
+        after = sorted(map(tuple, activity.inactive_members(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert value == dt.datetime(2025, 10, 3)
+    assert before == after

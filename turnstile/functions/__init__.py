@@ -1 +1,15 @@
-"""Column expressions: text folding, exact money arithmetic, audit JSON."""
+"""Column expressions: text folding, exact money arithmetic, audit JSON, timestamps."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A timestamp_ntz literal with the same wall-clock value in every session time zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

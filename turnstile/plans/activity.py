@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions import ntz
 from turnstile.functions.text import entrance_key
 from turnstile.operators.maintenance import apply_stock, distinct_by, is_merch
 from turnstile.plans.common import month_key, order_totals
@@ -88,7 +89,7 @@ def inactive_members(spark: SparkSession, root: str, as_of: dt.datetime = dt.dat
               .where(F.lower("status") == "active"))
     return (active.join(last, "member_id", "left")
             .where(F.col("last_check_in").isNull()
-                   | (F.col("last_check_in") < F.lit(cutoff).cast("timestamp_ntz")))
+                   | (F.col("last_check_in") < ntz(cutoff)))
             .select("member_id", "email", "last_check_in")
             .orderBy("member_id"))
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions import ntz
 from turnstile.operators import referential as ref
 from turnstile.schema import RAW_TABLES
 from turnstile.session import scratch_dir
@@ -80,7 +81,7 @@ def delete_classes(spark: SparkSession, root: str, out: str | None = None,
     out = out or scratch_dir(spark, "delete-classes")
     tables = {n: db[n] for n in ["gym_classes", "class_bookings", "reviews"]}
     req = requested if requested is not None else _keys(
-        db.gym_classes.where(F.col("start_time") < F.lit(before).cast("timestamp_ntz")), "class_id")
+        db.gym_classes.where(F.col("start_time") < ntz(before)), "class_id")
     blocked = ref.blocked_keys(tables, "gym_classes", req)
     deletable = req.join(blocked, "_key", "left_anti").checkpoint(eager=True)
     new = ref.apply_deletes(tables, ref.cascade_closure(tables, {"gym_classes": deletable}))
@@ -214,7 +215,7 @@ def default_delete_requests(db: Tables) -> dict[str, DataFrame]:
         "trainers": _keys(db.trainers.where(F.col("hire_date").isNull()), "trainer_id"),
         "members": _keys(db.members.where(F.lower("status") == "cancelled"), "member_id"),
         "gym_classes": _keys(db.gym_classes.where(
-            F.col("start_time") < F.lit(dt.datetime(2024, 2, 1)).cast("timestamp_ntz")), "class_id"),
+            F.col("start_time") < ntz(dt.datetime(2024, 2, 1))), "class_id"),
         "shop_orders": _keys(db.shop_orders.where(F.lower("status") == "cancelled"), "order_id"),
     }
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions import money
+from turnstile.functions import money, ntz
 from turnstile.operators import maintenance as mt
 from turnstile.session import scratch_dir
 from turnstile.sources.tables import Tables, read_store, write_table
@@ -64,7 +64,7 @@ def stock_audit(spark: SparkSession, root: str, out: str | None = None,
     db = Tables(spark, root)
     out = _out(spark, out, "stock-audit")
     records = mt.stock_audit(db.order_items, db.products)
-    when = F.lit(event_time).cast("timestamp_ntz") if event_time else F.localtimestamp()
+    when = ntz(event_time) if event_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()
     write_table(mt.audit_log(records, when, who), out, "log_events", mode="append")
     return (read_store(spark, out, "log_events")
@@ -83,8 +83,8 @@ def recompute_order_totals(spark: SparkSession, root: str, out: str | None = Non
 def december_2025(orders: DataFrame) -> DataFrame:
     """Orders dated in December 2025: the default choice for a selective recompute."""
     start, end = dt.datetime(2025, 12, 1), dt.datetime(2026, 1, 1)
-    return orders.where((F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
-                        & (F.col("order_date") < F.lit(end).cast("timestamp_ntz"))).select("order_id")
+    return orders.where((F.col("order_date") >= ntz(start))
+                        & (F.col("order_date") < ntz(end))).select("order_id")
 
 
 def recompute_selected_totals(spark: SparkSession, root: str, out: str | None = None,

@@ -25,7 +25,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions import money
+from turnstile.functions import money, ntz
 from turnstile.operators import maintenance as mt
 from turnstile.operators import quality as q
 from turnstile.plans.derived import store_orders, store_products
@@ -201,7 +201,7 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
         write_table(accepted, home[name], name)
 
     st = {name: read_store(spark, staged, name) for name in derived}
-    clock = F.lit(load_time).cast("timestamp_ntz") if load_time else F.localtimestamp()
+    clock = ntz(load_time) if load_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()
     final = {
         "members": mt.apply_check_ins(st["members"], read_store(spark, out, "check_ins")),
@@ -337,7 +337,7 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
     totals = mt.with_amounts(orders_ok, subtotals).join(
         subtotals.select("order_id", "n_lines"), "order_id", "left").checkpoint(eager=True)
     new_products = store_products(mt.apply_stock(products, lines_ok)).checkpoint(eager=True)
-    clock = F.lit(load_time).cast("timestamp_ntz") if load_time else F.localtimestamp()
+    clock = ntz(load_time) if load_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()
     existing_logs = (read_store(spark, out, "log_events").select("log_id")
                      if _exists(f"{out}/log_events") else None)
@@ -372,7 +372,7 @@ def place_orders(spark: SparkSession, store: str, headers: DataFrame, lines: Dat
     from turnstile.operators.defaults import apply_defaults
     from turnstile.operators.numbering import assign_keys
 
-    clock = F.lit(load_time).cast("timestamp_ntz") if load_time else F.localtimestamp()
+    clock = ntz(load_time) if load_time else F.localtimestamp()
     products = read_store(spark, store, "products")
     members = read_store(spark, store, "members")
     catalogue = products.select(F.col("product_id"), F.col("unit_price"), fold("sku").alias("_sku"))
