@@ -43,3 +43,20 @@ def test_rerun_without_new_files_changes_nothing(spark, odd, tmp_path):
     once = sorted(map(tuple, jobs.stream_visit_counts(spark, odd, out=out, source=source).collect()))
     twice = sorted(map(tuple, jobs.stream_visit_counts(spark, odd, out=out, source=source).collect()))
     assert once == twice
+
+
+def test_compacted_changelog_reads_the_same(spark, odd, tmp_path):
+    from turnstile.streaming.core import compact_changelog, latest
+
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    rows = read_table(spark, odd, "check_ins")
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    first.repartition(2).write.parquet(f"{source}/check_ins")
+    jobs.stream_visit_counts(spark, odd, out=out, source=source, max_files_per_trigger=1).collect()
+    args = (f"{out}/visit_counts", ["member_id"], ["visit_count"], "member_id bigint, visit_count bigint")
+    before = sorted(map(tuple, latest(spark, *args).collect()))
+    assert compact_changelog(spark, *args) is not None
+    assert sorted(map(tuple, latest(spark, *args).collect())) == before
+    second.repartition(2).write.mode("append").parquet(f"{source}/check_ins")
+    final = jobs.stream_visit_counts(spark, odd, out=out, source=source, max_files_per_trigger=1)
+    assert_matches_sql(final, odd, expected_sql("visit_counts"))

@@ -52,22 +52,61 @@ def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(path: str) -> int | None:
+    """Largest batch id covered by a compacted snapshot of a local changelog, if any."""
+    local = _snapshots(path).removeprefix("file:")
+    if "://" in path and not path.startswith("file:") or not os.path.isdir(local):
+        return None
+    ids = [int(d.split("=", 1)[1]) for d in os.listdir(local)
+           if d.startswith("upto=") and os.path.exists(os.path.join(local, d, "_SUCCESS"))]
+    return max(ids) if ids else None
+
+
 def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
            schema: str) -> DataFrame:
     """Current value per key of a changelog: the row of the key's latest batch.
 
-    ``schema`` is the DDL of the logged columns; an empty changelog gives an
-    empty frame.
+    When a compacted snapshot exists, only the snapshot and the batch folders
+    written after it are read (the batch filter prunes the older folders), so
+    the cost stays bounded however long the stream has run. ``schema`` is the
+    DDL of the logged columns; an empty changelog gives an empty frame.
     """
     local = path.removeprefix("file:")
     if "://" not in path and not os.path.isdir(local):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
+    upto = _latest_snapshot(path)
+    if upto is not None:
+        snap = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(f"{_snapshots(path)}/upto={upto}")
+        log = snap.unionByName(log.where(F.col(BATCH) > upto))
     picked = F.max_by(F.struct(*values), F.col(BATCH))
     return (log.groupBy(*keys).agg(picked.alias("_v"))
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
+                      schema: str) -> int | None:
+    """Write the current value per key as a snapshot covering every batch so far.
+
+    Readers then skip all batch folders up to the snapshot. Nothing is
+    deleted; returns the batch id the snapshot covers (None when empty).
+    """
+    local = path.removeprefix("file:")
+    if "://" not in path and not os.path.isdir(local):
+        return None
+    upto = (spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
+            .agg(F.max(BATCH)).first()[0])
+    if upto is None:
+        return None
+    current = latest(spark, path, keys, values, schema).withColumn(BATCH, F.lit(upto).cast("bigint"))
+    current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
+    return upto
+
+
 def run_update(df: DataFrame, sink: str, checkpoint: str, name: str,
                transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Run a stateful aggregate over everything available, logging updates to ``sink``."""
