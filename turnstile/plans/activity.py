@@ -194,3 +194,38 @@ def approx_hot_members(spark: SparkSession, root: str, share: float = 0.0075) ->
     total = per_member.select(F.sum("check_ins")).scalar()
     return (per_member.where(F.col("check_ins") > total * F.lit(share))
             .orderBy(F.col("check_ins").desc(), "member_id"))
+
+
+def member_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose check-ins in a month fell to half or less of their previous three months.
+
+    Visits are distinct check-ins with a time, per member and calendar month.
+    A member's baseline for month M is the mean of its visits in M-1, M-2 and
+    M-3 (a month without visits counts as 0). One row per member and month M
+    that has a positive baseline, lies within the months the data covers, and
+    where 2 x visits(M) <= baseline: member_id, ym, visits, baseline (2
+    places), drop_pct = 100 x (baseline - visits) / baseline (1 place). Each
+    month's visits feed the three following baselines through a three-way
+    explode, so no member is ever paired with all months.
+    """
+    db = Tables(spark, root)
+    index = F.year("check_in_time") * 12 + F.month("check_in_time") - 1
+    monthly = (_timed_check_ins(db, "member_id")
+               .groupBy("member_id", index.alias("m")).agg(F.count(F.lit(1)).alias("visits")))
+    months = monthly.select("m").distinct()
+    baseline = (monthly.select("member_id", F.explode(F.array(*[F.col("m") + i for i in (1, 2, 3)])).alias("m"),
+                               "visits")
+                .groupBy("member_id", "m").agg(F.sum("visits").alias("_prior")))
+    three = F.lit(3).cast("decimal(20,0)")
+    joined = (baseline.join(months, "m", "left_semi")
+              .join(monthly, ["member_id", "m"], "left")
+              .withColumn("visits", F.coalesce("visits", F.lit(0)).cast("bigint"))
+              .where(F.col("visits") * 6 <= F.col("_prior")))
+    ym = F.format_string("%04d-%02d", (F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
+    drop = (F.col("_prior") - F.col("visits") * 3).cast("decimal(20,0)") * F.lit(100) / F.col("_prior").cast(
+        "decimal(20,0)")
+    return (joined.select("member_id", ym.alias("ym"), "visits",
+                          F.round(F.col("_prior").cast("decimal(20,0)") / three, 2).cast("decimal(10,2)")
+                          .alias("baseline"),
+                          F.round(drop, 1).cast("decimal(5,1)").alias("drop_pct"))
+            .orderBy("member_id", "ym"))
