@@ -20,7 +20,6 @@ table's plan stays short however many tables come before it.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from turnstile.operators import quality as q
 from turnstile.plans.derived import store_orders, store_products
 from turnstile.schema import CHECK_INS, ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS, Table, foreign_keys
 from turnstile.session import checkpoint_root, scratch_dir
-from turnstile.sources.tables import Tables, read_store, rebuild_tables, write_table
+from turnstile.sources.tables import Tables, read_store, read_store_if_present, rebuild_tables, write_table
 
 
 def _validate(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -233,15 +232,10 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
     return read_store(spark, out, "_load_report").orderBy("table_name")
 
 
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    return "://" in path and not path.startswith("file:") or os.path.exists(local)
-
-
 def _base(spark: SparkSession, store: str, name: str, raw: DataFrame) -> DataFrame:
     """The store's current table when it exists, else the raw table."""
-    path = f"{store}/{name}"
-    return read_store(spark, store, name) if _exists(path) else raw
+    current = read_store_if_present(spark, store, name)
+    return current if current is not None else raw
 
 
 def check_in_rules(members: DataFrame) -> list[tuple[str, Column]]:
@@ -275,9 +269,9 @@ def record_check_ins(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or scratch_dir(spark, "record-check-ins")
     members = _base(spark, out, "members", db.members)
     accepted, quarantined = split_check_ins(db.check_ins, members)
-    if _exists(f"{out}/check_ins"):
-        accepted = accepted.join(read_store(spark, out, "check_ins").select("check_in_id"),
-                                 "check_in_id", "left_anti")
+    seen = read_store_if_present(spark, out, "check_ins")
+    if seen is not None:
+        accepted = accepted.join(seen.select("check_in_id"), "check_in_id", "left_anti")
     checkpoint_root(spark)
     accepted = accepted.checkpoint(eager=True)
     updated = mt.apply_check_ins(members, accepted).checkpoint(eager=True)
@@ -320,12 +314,12 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
     orders_ok, orders_bad = q.split(SHOP_ORDERS, orders, {"members": members}, work, ignore=("repeat",))
     lines_ok, lines_bad = q.split(ORDER_ITEMS, items, {"shop_orders": orders, "products": products}, work,
                                   ignore=("repeat",))
-    if _exists(f"{out}/shop_orders"):
-        orders_ok = orders_ok.join(read_store(spark, out, "shop_orders").select("order_id"),
-                                   "order_id", "left_anti")
-    if _exists(f"{out}/order_items"):
-        lines_ok = lines_ok.join(read_store(spark, out, "order_items").select("order_item_id"),
-                                 "order_item_id", "left_anti")
+    booked_orders = read_store_if_present(spark, out, "shop_orders")
+    if booked_orders is not None:
+        orders_ok = orders_ok.join(booked_orders.select("order_id"), "order_id", "left_anti")
+    booked_lines = read_store_if_present(spark, out, "order_items")
+    if booked_lines is not None:
+        lines_ok = lines_ok.join(booked_lines.select("order_item_id"), "order_item_id", "left_anti")
     checkpoint_root(spark)
     orders_ok = orders_ok.checkpoint(eager=True)
     order_ids = orders_ok.select("order_id")
@@ -339,8 +333,8 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
     new_products = store_products(mt.apply_stock(products, lines_ok)).checkpoint(eager=True)
     clock = ntz(load_time) if load_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()
-    existing_logs = (read_store(spark, out, "log_events").select("log_id")
-                     if _exists(f"{out}/log_events") else None)
+    logs = read_store_if_present(spark, out, "log_events")
+    existing_logs = logs.select("log_id") if logs is not None else None
     audit = mt.audit_log(mt.stock_audit(lines_ok, products), clock, who, existing_logs).checkpoint(eager=True)
 
     write_table(store_orders(totals), out, "shop_orders", mode="append")

@@ -10,26 +10,40 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.schema import ALL_TABLES, Table
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of a table under a root: ``name.parquet`` if present, else ``name``."""
+    """Location of a local table under a root: ``name.parquet`` if present, else ``name``."""
     root = root.rstrip("/")
-    local = root.removeprefix("file:")
-    if "://" in root and not root.startswith("file:"):
-        return f"{root}/{name}.parquet"
-    if os.path.exists(f"{local}/{name}.parquet"):
+    if os.path.exists(f"{root.removeprefix('file:')}/{name}.parquet"):
         return f"{root}/{name}.parquet"
     return f"{root}/{name}"
 
 
+def _is_local(root: str) -> bool:
+    return "://" not in root or root.startswith("file:")
+
+
 def read_table(spark: SparkSession, root: str, name: str, spec: Table | None = None) -> DataFrame:
-    """Scan one table under its declared schema (extra columns in the files are ignored)."""
+    """Scan one table under its declared schema (extra columns in the files are ignored).
+
+    The table is the file ``root/name.parquet`` or the folder ``root/name``;
+    on remote storage the file is tried first and the folder second.
+    """
     spec = spec or ALL_TABLES[name]
-    return spark.read.schema(spec.ddl).parquet(table_path(root, name))
+    reader = spark.read.schema(spec.ddl)
+    if _is_local(root):
+        return reader.parquet(table_path(root, name))
+    try:
+        return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return reader.parquet(f"{root.rstrip('/')}/{name}")
+        raise
 
 
 class Tables:
@@ -86,6 +100,16 @@ def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
+def read_store_if_present(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A store table, or None when it has not been written yet (on any filesystem)."""
+    try:
+        return read_store(spark, root, name)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Publish DataFrames as temporary views so SQL users can read them by name."""
     for name, df in tables.items():

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +39,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = root.removeprefix("file:")
-    if os.path.isfile(f"{local}/{name}.parquet"):
+    if ("://" not in root or root.startswith("file:")) and os.path.isfile(f"{local}/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(f"{root.rstrip('/')}/{name}")
 
@@ -75,10 +76,12 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence
     the cost stays bounded however long the stream has run. ``schema`` is the
     DDL of the logged columns; an empty changelog gives an empty frame.
     """
-    local = path.removeprefix("file:")
-    if "://" not in path and not os.path.isdir(local):
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
+    try:
+        log = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
     upto = _latest_snapshot(path)
     if upto is not None:
         snap = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(f"{_snapshots(path)}/upto={upto}")
@@ -95,11 +98,13 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], value
     Readers then skip all batch folders up to the snapshot. Nothing is
     deleted; returns the batch id the snapshot covers (None when empty).
     """
-    local = path.removeprefix("file:")
-    if "://" not in path and not os.path.isdir(local):
-        return None
-    upto = (spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
-            .agg(F.max(BATCH)).first()[0])
+    try:
+        log = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    upto = log.agg(F.max(BATCH)).first()[0]
     if upto is None:
         return None
     current = latest(spark, path, keys, values, schema).withColumn(BATCH, F.lit(upto).cast("bigint"))
