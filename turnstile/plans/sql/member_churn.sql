@@ -3,8 +3,10 @@ WITH c AS (SELECT DISTINCT check_in_id, member_id, check_in_time FROM check_ins
 v AS (SELECT member_id, year(check_in_time) * 12 + month(check_in_time) - 1 AS m, COUNT(*) AS visits
       FROM c GROUP BY 1, 2),
 months AS (SELECT DISTINCT m FROM v),
-b AS (SELECT v.member_id, v.m + o.k AS m, SUM(v.visits) AS prior
-      FROM v JOIN (VALUES (1), (2), (3)) o(k) ON TRUE GROUP BY 1, 2),
+b AS (SELECT member_id, m, SUM(visits) AS prior FROM (
+        SELECT member_id, m + 1 AS m, visits FROM v
+        UNION ALL SELECT member_id, m + 2, visits FROM v
+        UNION ALL SELECT member_id, m + 3, visits FROM v) s GROUP BY 1, 2),
 j AS (SELECT b.member_id, b.m, COALESCE(v.visits, 0) AS visits, b.prior
       FROM b LEFT JOIN v ON v.member_id = b.member_id AND v.m = b.m
       WHERE b.m IN (SELECT m FROM months))
