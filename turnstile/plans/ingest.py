@@ -11,7 +11,9 @@ build on it:
   name an accepted parent), applies check-ins and stock, totals the orders,
   writes the audit log and all eleven tables;
 * ``record_check_ins`` and ``record_sales`` take one batch of arrivals or
-  sales into an existing store, refusing to count a replayed batch twice.
+  sales into an existing store, refusing to count a replayed batch twice;
+* ``place_orders`` books new sales named by SKU into a store, giving them
+  ids and catalogue prices first.
 
 Foreign-key checks against parents read the written parent tables, so each
 table's plan stays short however many tables come before it.

@@ -18,7 +18,8 @@ from pyspark.sql import SparkSession
 # Settings every session of this library benefits from: adaptive execution
 # (runtime coalescing, broadcast conversion and skewed-partition splitting),
 # a fixed session zone so month keys never shift, no web UI, and streaming
-# state kept in RocksDB on local disk rather than in executor memory.
+# state kept in RocksDB on local disk rather than in executor memory, with
+# changelog checkpointing so each micro-batch uploads only what changed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -31,6 +32,7 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
