@@ -105,3 +105,32 @@ def test_classes_before_cutoff_default(spark, tmp_path):
                         (2, "B", 1, None, 5, t + dt.timedelta(hours=1), t + dt.timedelta(hours=2), None, t)],
     })
     assert [r.class_id for r in changes.delete_classes(spark, root, out=str(tmp_path / "o")).collect()] == [1]
+
+
+def test_delete_orders_plans_trainers_leave_nothing_naming_deleted_keys(spark, odd, tmp_path):
+    out = str(tmp_path / "o")
+    gone = [r.order_id for r in changes.delete_orders(spark, odd, out=out).collect()]
+    assert gone and read_store(spark, out, "order_items").where(F.col("order_id").isin(gone)).count() == 0
+    assert read_store(spark, out, "shop_orders").where(F.col("order_id").isin(gone)).count() == 0
+
+    out = str(tmp_path / "p")
+    plans = [r.plan_id for r in changes.delete_plans(spark, odd, out=out).collect()]
+    members = read_store(spark, out, "members")
+    assert members.where(F.col("plan_id").isin(plans)).count() == 0
+    assert members.count() == read_table(spark, odd, "members").count()
+
+    out = str(tmp_path / "t")
+    report = changes.delete_trainers(spark, odd, out=out).collect()
+    deleted = [r.trainer_id for r in report if r.outcome == "deleted"]
+    assert read_store(spark, out, "reviews").where(F.col("trainer_id").isin(deleted)).count() == 0
+
+
+def test_fixpoint_leaves_no_orphan_on_the_odd_tables(spark, odd, tmp_path):
+    before = {(r.table_name, r.column_name, r.row_id) for r in _orphans(spark, odd)}
+    out = str(tmp_path / "f")
+    report = {r.table_name: r for r in changes.cascade_deletes_to_fixpoint(spark, odd, out=out).collect()}
+    assert report["members"].requested == report["members"].deleted + report["members"].blocked
+    after = {(r.table_name, r.column_name, r.row_id) for r in _orphans(spark, out)}
+    assert after <= before
+    for name in RAW_TABLES:
+        assert read_store(spark, out, name).count() <= read_table(spark, odd, name).count()
