@@ -20,13 +20,14 @@ from turnstile.schema import TAX_RATE
 def distinct_by(df: DataFrame, key: str, *cols: str) -> DataFrame:
     """One row per id, keeping ``key`` and ``cols`` (all columns when none are named).
 
-    Copies of a row are equal in every column, so a plain ``distinct`` over
-    the kept columns leaves one row per id. It runs as a hash aggregate with
-    map-side combining: however many copies one row has, each map task sends
-    at most one of them through the shuffle.
+    Copies of a row are equal in every column, so keeping any one row per id
+    is exact. The aggregation combines copies map-side (however many copies a
+    row has, each map task sends at most one through the shuffle) and leaves
+    the rows hash-partitioned by the id, so a following join or aggregation
+    on the id needs no second shuffle.
     """
     frame = df.select(key, *cols) if cols else df
-    return frame.distinct()
+    return frame.dropDuplicates([key])
 
 
 def is_merch(category: Column | str = "category") -> Column:
