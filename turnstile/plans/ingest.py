@@ -30,8 +30,8 @@ from turnstile.functions import money, ntz
 from turnstile.operators import maintenance as mt
 from turnstile.operators import quality as q
 from turnstile.plans.derived import store_orders, store_products
-from turnstile.schema import CHECK_INS, ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS, Table, foreign_keys
-from turnstile.session import checkpoint_root, scratch_dir
+from turnstile.schema import CHECK_INS, ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS, Table, foreign_keys, load_levels
+from turnstile.session import checkpoint_root, run_concurrently, scratch_dir
 from turnstile.sources.tables import Tables, read_store, read_store_if_present, rebuild_tables, write_table
 
 
@@ -134,12 +134,17 @@ def ingest_quarantine(spark: SparkSession, root: str, out: str | None = None) ->
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "ingest-quarantine")
-    tagged = []
-    for name, table in RAW_TABLES.items():
+
+    def one(name: str) -> DataFrame:
+        table = RAW_TABLES[name]
         parents = {fk.parent: db[fk.parent] for fk in table.foreign_keys}
         accepted, rejected = q.split(table, db[name], parents, out)
         write_table(accepted, f"{out}/accepted", name)
-        tagged.append(_tagged(table, rejected.select(table.key, F.explode("rules").alias("rule"))))
+        return _tagged(table, rejected.select(table.key, F.explode("rules").alias("rule")))
+
+    # Parents are the raw tables as read, so every table is independent.
+    done = run_concurrently({name: (lambda n=name: one(n)) for name in RAW_TABLES})
+    tagged = [done[name] for name in RAW_TABLES]
     write_table(_union_all(tagged), out, "quarantine")
     return read_store(spark, out, "quarantine").orderBy("table_name", "row_id", "rule")
 
@@ -195,12 +200,18 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
     # Tables whose accepted rows change further (counters, stock, totals, line totals).
     derived = {"members", "products", "shop_orders", "order_items"}
     home = {name: (staged if name in derived else out) for name in RAW_TABLES}
-    for name, table in RAW_TABLES.items():
+
+    def one(name: str) -> None:
+        table = RAW_TABLES[name]
         parents = {fk.parent: read_store(spark, home[fk.parent], fk.parent) for fk in table.foreign_keys}
         # Copies of a row merge: one copy is judged, the rest are dropped.
         accepted, _ = q.split(table, db[name], parents, out, ignore=("repeat",))
         write_table(accepted, home[name], name)
 
+    # Tables of one level only name parents of earlier levels, already written.
+    for level in load_levels():
+        run_concurrently({name: (lambda n=name: one(n)) for name in level})
+
     st = {name: read_store(spark, staged, name) for name in derived}
     clock = ntz(load_time) if load_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()

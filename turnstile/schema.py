@@ -224,3 +224,11 @@ def foreign_keys() -> list[tuple[str, ForeignKey]]:
 
 def children_of(parent: str) -> list[tuple[str, ForeignKey]]:
     return [(child, fk) for child, fk in foreign_keys() if fk.parent == parent]
+
+
+def load_levels() -> list[list[str]]:
+    """Raw tables grouped so every table's parents sit in an earlier group."""
+    level: dict[str, int] = {}
+    for name, table in RAW_TABLES.items():
+        level[name] = 1 + max((level[fk.parent] for fk in table.foreign_keys), default=-1)
+    return [[n for n in RAW_TABLES if level[n] == i] for i in range(max(level.values()) + 1)]

@@ -80,3 +80,17 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent driver-side steps (each submitting its own Spark jobs) at once.
+
+    Spark schedules the jobs of all steps together, so small tables no longer
+    wait for each other. Returns each step's result by name; the first
+    failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
