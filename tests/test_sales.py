@@ -58,3 +58,17 @@ def test_coerce_types_reports_failed_casts(spark):
     typed, bad = coerce_types(MEMBERS, text)
     assert sorted(map(tuple, bad.collect())) == [(1, "type:start_date"), (2, "type:visit_count")]
     assert dict(typed.select("member_id", "visit_count").collect()) == {1: 3, 2: None}
+
+
+def test_unique_keys_against_stored_rows(spark):
+    from turnstile.operators.quality import violations
+    from turnstile.schema import MEMBERS
+    from tests.tables import member
+
+    # Made-up addresses for the test.
+    stored = spark.createDataFrame([member(1, "ann@example.com"), member(2, "bo@example.com")], MEMBERS.ddl)
+    batch = spark.createDataFrame([member(2, "BO@example.com"), member(3, "Ánn@example.com"),
+                                   member(4, "cy@example.com")], MEMBERS.ddl)
+    got = sorted(map(tuple, violations(MEMBERS, batch, existing=stored).collect()))
+    # Member 2 re-sends its own address in another case: no clash with itself.
+    assert got == [(3, "unique:email")]

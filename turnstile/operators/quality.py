@@ -119,24 +119,34 @@ def row_violations(table: Table, rows: DataFrame) -> DataFrame:
     return (rows.select(table.key, F.explode(F.array_compact(F.array(*flags))).alias("rule")))
 
 
-def unique_violations(table: Table, rows: DataFrame) -> DataFrame:
+def unique_violations(table: Table, rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """(id, rule) for every row but the lowest id among rows sharing a unique key.
 
-    A key with a NULL part never collides.
+    A key with a NULL part never collides. With ``existing`` (rows already
+    in the store), a batch row whose key an existing row of another id holds
+    breaks the rule too; the existing keys are reduced to distinct values
+    before they meet the batch.
     """
     key = table.key
     frames = []
     for uk in UNIQUE_KEYS.get(table.name, []):
         parts = uk.parts()
         names = [f"_uk{i}" for i in range(len(parts))]
-        keyed = rows.select(key, *[p.alias(n) for p, n in zip(parts, names)])
-        keyed = keyed.where(F.expr(" AND ".join(f"{n} IS NOT NULL" for n in names)))
+        not_null = F.expr(" AND ".join(f"{n} IS NOT NULL" for n in names))
+        keyed = rows.select(key, *[p.alias(n) for p, n in zip(parts, names)]).where(not_null)
         groups = (keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"), F.min(key).alias("_keeper"))
                   .where(F.col("_n") >= 2))
         frames.append(keyed.join(groups, names)
                       .where(F.col(key) != F.col("_keeper"))
                       .select(key, F.lit(uk.rule).alias("rule")))
-    return _union(frames)
+        if existing is not None:
+            held = (existing.select(F.col(key).alias("_holder"), *[p.alias(n) for p, n in zip(parts, names)])
+                    .where(not_null)
+                    .groupBy(*names).agg(F.min("_holder").alias("_holder"), F.max("_holder").alias("_holder2")))
+            clash = keyed.join(held, names).where((F.col(key) != F.col("_holder")) | (F.col(key) != F.col("_holder2")))
+            frames.append(clash.select(key, F.lit(uk.rule).alias("rule")))
+    out = _union(frames)
+    return out.distinct() if out is not None and existing is not None else out
 
 
 def missing_parents(child_values: DataFrame, parent_ids: DataFrame) -> DataFrame:
@@ -170,10 +180,14 @@ def _union(frames: list[DataFrame]) -> DataFrame | None:
 
 
 def violations(table: Table, raw: DataFrame, parents: Mapping[str, DataFrame] | None = None,
-               rows: DataFrame | None = None) -> DataFrame:
-    """Every (id, rule) the raw batch breaks; ``parents`` maps parent table name to its rows."""
+               rows: DataFrame | None = None, existing: DataFrame | None = None) -> DataFrame:
+    """Every (id, rule) the raw batch breaks.
+
+    ``parents`` maps parent table name to its rows; ``existing`` holds the
+    table's rows already stored, for unique keys across batches.
+    """
     rows = rows if rows is not None else one_copy(table, raw)
-    frames = [row_violations(table, rows), unique_violations(table, rows),
+    frames = [row_violations(table, rows), unique_violations(table, rows, existing),
               orphan_violations(table, rows, parents or {})]
     return _union([f for f in frames if f is not None])
 
