@@ -60,3 +60,20 @@ def test_compacted_changelog_reads_the_same(spark, odd, tmp_path):
     second.repartition(2).write.mode("append").parquet(f"{source}/check_ins")
     final = jobs.stream_visit_counts(spark, odd, out=out, source=source, max_files_per_trigger=1)
     assert_matches_sql(final, odd, expected_sql("visit_counts"))
+
+
+def test_running_stream_picks_up_new_files(spark, odd, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    rows = read_table(spark, odd, "order_items")
+    first, second = rows.randomSplit([0.5, 0.5], seed=5)
+    first.repartition(2).write.parquet(f"{source}/order_items")
+    jobs.stream_stock_audit(spark, odd, out=out, source=source, trigger={"processingTime": "1 second"})
+    query = next(q for q in spark.streams.active if q.name == "stream_stock_audit")
+    try:
+        query.processAllAvailable()
+        second.repartition(2).write.mode("append").parquet(f"{source}/order_items")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = jobs.stream_stock_audit(spark, odd, out=out, source=source)
+    assert_matches_sql(final, odd, expected_sql("stock_audit"))

@@ -112,27 +112,45 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], value
     return upto
 
 
+def _start(writer, trigger: dict | None) -> StreamingQuery:
+    if trigger is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(**trigger).start()
+
+
 def run_update(df: DataFrame, sink: str, checkpoint: str, name: str,
-               transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Run a stateful aggregate over everything available, logging updates to ``sink``."""
-    query = (df.writeStream.outputMode("update")
-             .foreachBatch(changelog_writer(sink, transform))
-             .option("checkpointLocation", checkpoint)
-             .queryName(name)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return query
+               transform: Callable[[DataFrame], DataFrame] | None = None,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Run a stateful aggregate, logging each micro-batch's updates to ``sink``.
+
+    Without ``trigger`` the query processes everything available and stops;
+    with one (for example ``{"processingTime": "1 minute"}``) it keeps running.
+    """
+    writer = (df.writeStream.outputMode("update")
+              .foreachBatch(changelog_writer(sink, transform))
+              .option("checkpointLocation", checkpoint)
+              .queryName(name))
+    return _start(writer, trigger)
 
 
 def run_append(df: DataFrame, sink: str, checkpoint: str, name: str,
-               partition_by: Sequence[str] = ()) -> StreamingQuery:
-    """Run a stateless stream over everything available into a Parquet file sink."""
+               partition_by: Sequence[str] = (), trigger: dict | None = None) -> StreamingQuery:
+    """Run a stateless stream into a Parquet file sink (see :func:`run_update` for ``trigger``)."""
     writer = (df.writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint)
-              .queryName(name).trigger(availableNow=True))
+              .queryName(name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start()
-    query.awaitTermination()
-    return query
+    return _start(writer, trigger)
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Committed rows of a file sink; empty before its first micro-batch commits."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise

@@ -2,7 +2,10 @@
 
 Each job reads one table as a stream (the others it needs are static),
 runs over everything available, and returns its final result: after all
-input is processed it equals its batch twin. Rerunning a job with the same
+input is processed it equals its batch twin. Given a ``trigger`` (for
+example ``{"processingTime": "1 minute"}``) a job instead starts its queries
+to run on, named after the job in ``spark.streams.active``, and returns the
+result as it stands in the sinks at that moment. Rerunning a job with the same
 ``out`` resumes from its checkpoint: new files are processed, old ones are
 not counted again.
 
@@ -21,10 +24,10 @@ from turnstile.functions import money
 from turnstile.functions.text import entrance_key
 from turnstile.operators import maintenance as mt
 from turnstile.operators.quality import target_verdict
-from turnstile.schema import CHECK_INS
+from turnstile.schema import CHECK_INS, REVIEWS
 from turnstile.session import scratch_dir
 from turnstile.sources.tables import Tables
-from turnstile.streaming.core import latest, run_append, run_update, stream_table
+from turnstile.streaming.core import latest, read_sink, run_append, run_update, stream_table
 
 
 def _paths(spark: SparkSession, out: str | None, label: str) -> tuple[str, str]:
@@ -33,7 +36,8 @@ def _paths(spark: SparkSession, out: str | None, label: str) -> tuple[str, str]:
 
 
 def stream_visit_counts(spark: SparkSession, root: str, out: str | None = None,
-                        source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        source: str | None = None, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Visit counters kept current from a stream of check-ins (members are static).
 
     Each micro-batch logs the new counter of every member it touched.
@@ -49,7 +53,7 @@ def stream_visit_counts(spark: SparkSession, root: str, out: str | None = None,
         return (batch.join(members, "member_id")
                 .select("member_id", (F.col("visit_count") + F.col("new_visits")).cast("bigint").alias("visit_count")))
 
-    run_update(counts, f"{out}/visit_counts", f"{ck}/visit_counts", "stream_visit_counts", to_counters)
+    run_update(counts, f"{out}/visit_counts", f"{ck}/visit_counts", "stream_visit_counts", to_counters, trigger=trigger)
     now = latest(spark, f"{out}/visit_counts", ["member_id"], ["visit_count"],
                  "member_id bigint, visit_count bigint").withColumnRenamed("visit_count", "_now")
     return (members.join(now, "member_id", "left")
@@ -57,7 +61,8 @@ def stream_visit_counts(spark: SparkSession, root: str, out: str | None = None,
 
 
 def stream_stock_levels(spark: SparkSession, root: str, out: str | None = None,
-                        source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        source: str | None = None, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Merchandise stock kept current from a stream of order lines (products are static)."""
     db = Tables(spark, root)
     out, ck = _paths(spark, out, "stream-stock")
@@ -73,7 +78,7 @@ def stream_stock_levels(spark: SparkSession, root: str, out: str | None = None,
                         F.when(mt.is_merch(), F.col("stock_qty") - F.col("sold"))
                         .otherwise(F.col("stock_qty")).cast("bigint").alias("stock_qty")))
 
-    run_update(sold, f"{out}/stock_levels", f"{ck}/stock_levels", "stream_stock_levels", to_stock)
+    run_update(sold, f"{out}/stock_levels", f"{ck}/stock_levels", "stream_stock_levels", to_stock, trigger=trigger)
     now = latest(spark, f"{out}/stock_levels", ["product_id"], ["stock_qty"],
                  "product_id bigint, stock_qty bigint").withColumnRenamed("stock_qty", "_now")
     return (products.join(now, "product_id", "left")
@@ -82,7 +87,8 @@ def stream_stock_levels(spark: SparkSession, root: str, out: str | None = None,
 
 
 def stream_order_totals(spark: SparkSession, root: str, out: str | None = None,
-                        source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        source: str | None = None, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Order amounts kept current from a stream of order lines (orders are static).
 
     The running subtotal per order is state; tax is recomputed from it on
@@ -99,7 +105,7 @@ def stream_order_totals(spark: SparkSession, root: str, out: str | None = None,
         return (mt.with_amounts(orders.join(batch.select("order_id"), "order_id", "left_semi"), batch)
                 .select("order_id", "subtotal", "tax_amount", "total_amount"))
 
-    run_update(sums, f"{out}/order_totals", f"{ck}/order_totals", "stream_order_totals", to_amounts)
+    run_update(sums, f"{out}/order_totals", f"{ck}/order_totals", "stream_order_totals", to_amounts, trigger=trigger)
     schema = "order_id bigint, subtotal decimal(12,2), tax_amount decimal(12,2), total_amount decimal(12,2)"
     now = latest(spark, f"{out}/order_totals", ["order_id"], ["subtotal", "tax_amount", "total_amount"], schema)
     stored = (orders.join(now.select("order_id"), "order_id", "left_anti")
@@ -109,21 +115,23 @@ def stream_order_totals(spark: SparkSession, root: str, out: str | None = None,
 
 
 def stream_stock_audit(spark: SparkSession, root: str, out: str | None = None,
-                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                       source: str | None = None, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Audit records emitted as merchandise order lines arrive, into a file sink."""
     db = Tables(spark, root)
     out, ck = _paths(spark, out, "stream-audit")
     lines = (stream_table(spark, source or root, "order_items", max_files_per_trigger)
              .select("order_item_id", "order_id", "product_id", "qty").dropDuplicates(["order_item_id"]))
     records = mt.audit_records(lines, db.products)
-    run_append(records, f"{out}/stock_audit", f"{ck}/stock_audit", "stream_stock_audit")
-    return (spark.read.schema("order_item_id bigint, action string, table_name string, record_id string, "
-                              "details string").parquet(f"{out}/stock_audit")
+    run_append(records, f"{out}/stock_audit", f"{ck}/stock_audit", "stream_stock_audit", trigger=trigger)
+    return (read_sink(spark, f"{out}/stock_audit", "order_item_id bigint, action string, table_name string, "
+                                                   "record_id string, details string")
             .orderBy("order_item_id"))
 
 
 def stream_review_gate(spark: SparkSession, root: str, out: str | None = None,
-                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                       source: str | None = None, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Route arriving reviews to accepted or rejected by the review-target rule.
 
     The sink is partitioned by verdict, so each side is its own folder.
@@ -132,12 +140,14 @@ def stream_review_gate(spark: SparkSession, root: str, out: str | None = None,
     reviews = (stream_table(spark, source or root, "reviews", max_files_per_trigger)
                .dropDuplicates(["review_id"])
                .withColumn("verdict", target_verdict()))
-    run_append(reviews, f"{out}/review_gate", f"{ck}/review_gate", "stream_review_gate", ["verdict"])
-    return (spark.read.parquet(f"{out}/review_gate").select("review_id", "verdict").orderBy("review_id"))
+    run_append(reviews, f"{out}/review_gate", f"{ck}/review_gate", "stream_review_gate", ["verdict"], trigger=trigger)
+    return (read_sink(spark, f"{out}/review_gate", f"{REVIEWS.ddl}, verdict string")
+            .select("review_id", "verdict").orderBy("review_id"))
 
 
 def stream_daily_check_ins(spark: SparkSession, root: str, out: str | None = None,
-                           source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                           source: str | None = None, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Check-ins per day and cleaned entrance, counted as they arrive, late ones included."""
     out, ck = _paths(spark, out, "stream-daily")
     daily = (stream_table(spark, source or root, "check_ins", max_files_per_trigger)
@@ -145,14 +155,14 @@ def stream_daily_check_ins(spark: SparkSession, root: str, out: str | None = Non
              .dropDuplicates(["check_in_id"])
              .groupBy(F.to_date("check_in_time").alias("day"), entrance_key("location").alias("location_key"))
              .agg(F.count(F.lit(1)).alias("check_ins")))
-    run_update(daily, f"{out}/daily_check_ins", f"{ck}/daily_check_ins", "stream_daily_check_ins")
+    run_update(daily, f"{out}/daily_check_ins", f"{ck}/daily_check_ins", "stream_daily_check_ins", trigger=trigger)
     return latest(spark, f"{out}/daily_check_ins", ["day", "location_key"], ["check_ins"],
                   "day date, location_key string, check_ins bigint").orderBy("day", "location_key")
 
 
 def stream_check_in_quarantine(spark: SparkSession, root: str, out: str | None = None,
-                               source: str | None = None, max_files_per_trigger: int | None = None
-                               ) -> DataFrame:
+                               source: str | None = None, max_files_per_trigger: int | None = None,
+                               trigger: dict | None = None) -> DataFrame:
     """Split arriving check-ins into an accepted sink and a quarantine with rules.
 
     The first copy of a check-in that keeps every rule goes to the accepted
@@ -172,13 +182,13 @@ def stream_check_in_quarantine(spark: SparkSession, root: str, out: str | None =
         F.when(F.col("_member_known").isNull(), F.lit("orphan:member_id"))))
     flagged = firsts.withColumn("_rules", rules).drop("_member_known")
     run_append(flagged.where(F.size("_rules") == 0).drop("_rules"), f"{out}/accepted",
-               f"{ck}/accepted", "stream_check_ins_accepted")
+               f"{ck}/accepted", "stream_check_ins_accepted", trigger=trigger)
     run_append(flagged.where(F.size("_rules") > 0).select("check_in_id", F.explode("_rules").alias("rule")),
-               f"{out}/quarantine", f"{ck}/quarantine", "stream_check_ins_quarantine")
+               f"{out}/quarantine", f"{ck}/quarantine", "stream_check_ins_quarantine", trigger=trigger)
     repeats = (arrivals.groupBy("check_in_id").agg(F.count(F.lit(1)).alias("copies"))
                .where(F.col("copies") > 1))
-    run_update(repeats, f"{out}/repeats", f"{ck}/repeats", "stream_check_in_repeats")
+    run_update(repeats, f"{out}/repeats", f"{ck}/repeats", "stream_check_in_repeats", trigger=trigger)
     repeated = latest(spark, f"{out}/repeats", ["check_in_id"], ["copies"], "check_in_id bigint, copies bigint")
-    quarantine = spark.read.schema("check_in_id bigint, rule string").parquet(f"{out}/quarantine")
+    quarantine = read_sink(spark, f"{out}/quarantine", "check_in_id bigint, rule string")
     return (quarantine.unionByName(repeated.select("check_in_id", F.lit("repeat").alias("rule")))
             .orderBy("check_in_id", "rule"))
