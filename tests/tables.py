@@ -1,4 +1,7 @@
-"""Build small raw tables for tests under a temporary root."""
+"""Build small raw tables for tests under a temporary root.
+
+Every name, address and amount here is made up for the tests.
+"""
 
 from __future__ import annotations
 
