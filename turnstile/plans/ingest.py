@@ -251,22 +251,27 @@ def _base(spark: SparkSession, store: str, name: str, raw: DataFrame) -> DataFra
     return current if current is not None else raw
 
 
-def check_in_rules(members: DataFrame) -> list[tuple[str, Column]]:
+def check_in_rules() -> list[tuple[str, Column]]:
     """Rules an arriving check-in must meet: a time, a short location and a known member."""
     return [("null:check_in_time", F.col("check_in_time").isNull()),
             ("length:location", F.char_length("location") > CHECK_INS.col("location").max_len),
-            ("orphan:member_id", F.col("_member_known").isNull())]
+            ("orphan:member_id", F.col("_orphan").isNotNull())]
 
 
 def split_check_ins(batch: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined) check-ins; copies are merged, each id judged once."""
+    """(accepted, quarantined) check-ins; copies are merged, each id judged once.
+
+    Unknown members are found among the distinct member ids of the batch
+    first, so the check-ins themselves only meet that small set.
+    """
     rows = q.one_copy(CHECK_INS, batch).drop(q.COPIES)
-    known = members.select(F.col("member_id").alias("_mid")).distinct().withColumn("_member_known", F.lit(True))
-    flagged = (rows.join(known, rows.member_id == known._mid, "left").drop("_mid"))
-    flags = [F.when(broken, F.lit(rule)) for rule, broken in check_in_rules(members)]
-    flagged = flagged.withColumn("rules", F.array_compact(F.array(*flags))).drop("_member_known")
-    accepted = flagged.where(F.size("rules") == 0).drop("rules")
-    quarantined = flagged.where(F.size("rules") > 0)
+    missing = (q.missing_parents(rows.select("member_id"), members.select("member_id"))
+               .withColumn("_orphan", F.lit(True)))
+    flagged = rows.join(missing, "member_id", "left")
+    flags = [F.when(broken, F.lit(rule)) for rule, broken in check_in_rules()]
+    flagged = flagged.withColumn("rules", F.array_compact(F.array(*flags))).drop("_orphan")
+    accepted = flagged.where(F.size("rules") == 0).drop("rules").select(*CHECK_INS.column_names)
+    quarantined = flagged.where(F.size("rules") > 0).select(*CHECK_INS.column_names, "rules")
     return accepted, quarantined
 
 
