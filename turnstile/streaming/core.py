@@ -112,7 +112,8 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], value
     return upto
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
+def start_stream(writer, trigger: dict | None) -> StreamingQuery:
+    """Start a configured stream writer: over what is available (waiting), or on a trigger."""
     if trigger is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -132,7 +133,7 @@ def run_update(df: DataFrame, sink: str, checkpoint: str, name: str,
               .foreachBatch(changelog_writer(sink, transform))
               .option("checkpointLocation", checkpoint)
               .queryName(name))
-    return _start(writer, trigger)
+    return start_stream(writer, trigger)
 
 
 def run_append(df: DataFrame, sink: str, checkpoint: str, name: str,
@@ -143,7 +144,7 @@ def run_append(df: DataFrame, sink: str, checkpoint: str, name: str,
               .queryName(name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _start(writer, trigger)
+    return start_stream(writer, trigger)
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:

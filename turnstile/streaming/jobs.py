@@ -24,10 +24,10 @@ from turnstile.functions import money
 from turnstile.functions.text import entrance_key
 from turnstile.operators import maintenance as mt
 from turnstile.operators.quality import target_verdict
-from turnstile.schema import CHECK_INS, REVIEWS
+from turnstile.schema import REVIEWS
 from turnstile.session import scratch_dir
 from turnstile.sources.tables import Tables
-from turnstile.streaming.core import latest, read_sink, run_append, run_update, stream_table
+from turnstile.streaming.core import latest, read_sink, run_append, run_update, start_stream, stream_table
 
 
 def _paths(spark: SparkSession, out: str | None, label: str) -> tuple[str, str]:
@@ -167,28 +167,35 @@ def stream_check_in_quarantine(spark: SparkSession, root: str, out: str | None =
 
     The first copy of a check-in that keeps every rule goes to the accepted
     sink; one breaking a rule goes to the quarantine. An id arriving a
-    second time is quarantined as 'repeat'. Returns the quarantine.
+    second time is quarantined as 'repeat'. Each micro-batch is split like a
+    batch load (unknown members found from its distinct member ids) and
+    writes its own ``batch=<id>`` folders, so a replayed micro-batch replaces
+    its output. Returns the quarantine.
     """
+    from turnstile.plans.ingest import split_check_ins
+
     db = Tables(spark, root)
     out, ck = _paths(spark, out, "stream-quarantine")
-    known = (mt.distinct_by(db.members, "member_id").select(F.col("member_id").alias("_known"))
-             .withColumn("_member_known", F.lit(True)))
+    members = mt.distinct_by(db.members, "member_id").select("member_id")
     arrivals = stream_table(spark, source or root, "check_ins", max_files_per_trigger)
-    firsts = (arrivals.dropDuplicates(["check_in_id"])
-              .join(known, F.col("member_id") == F.col("_known"), "left").drop("_known"))
-    rules = F.array_compact(F.array(
-        F.when(F.col("check_in_time").isNull(), F.lit("null:check_in_time")),
-        F.when(F.char_length("location") > CHECK_INS.col("location").max_len, F.lit("length:location")),
-        F.when(F.col("_member_known").isNull(), F.lit("orphan:member_id"))))
-    flagged = firsts.withColumn("_rules", rules).drop("_member_known")
-    run_append(flagged.where(F.size("_rules") == 0).drop("_rules"), f"{out}/accepted",
-               f"{ck}/accepted", "stream_check_ins_accepted", trigger=trigger)
-    run_append(flagged.where(F.size("_rules") > 0).select("check_in_id", F.explode("_rules").alias("rule")),
-               f"{out}/quarantine", f"{ck}/quarantine", "stream_check_ins_quarantine", trigger=trigger)
+
+    def split_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        accepted, quarantined = split_check_ins(batch, members)
+        accepted.write.mode("overwrite").parquet(f"{out}/accepted/batch={batch_id}")
+        (quarantined.select("check_in_id", F.explode("rules").alias("rule"))
+         .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
+        batch.unpersist()
+
+    firsts = (arrivals.dropDuplicates(["check_in_id"]).writeStream.outputMode("append")
+              .foreachBatch(split_batch).option("checkpointLocation", f"{ck}/split")
+              .queryName("stream_check_ins_split"))
+    start_stream(firsts, trigger)
     repeats = (arrivals.groupBy("check_in_id").agg(F.count(F.lit(1)).alias("copies"))
                .where(F.col("copies") > 1))
     run_update(repeats, f"{out}/repeats", f"{ck}/repeats", "stream_check_in_repeats", trigger=trigger)
     repeated = latest(spark, f"{out}/repeats", ["check_in_id"], ["copies"], "check_in_id bigint, copies bigint")
-    quarantine = read_sink(spark, f"{out}/quarantine", "check_in_id bigint, rule string")
-    return (quarantine.unionByName(repeated.select("check_in_id", F.lit("repeat").alias("rule")))
+    quarantine = read_sink(spark, f"{out}/quarantine", "check_in_id bigint, rule string, batch bigint")
+    return (quarantine.select("check_in_id", "rule")
+            .unionByName(repeated.select("check_in_id", F.lit("repeat").alias("rule")))
             .orderBy("check_in_id", "rule"))
