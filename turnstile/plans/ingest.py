@@ -171,10 +171,13 @@ def ingest_strict(spark: SparkSession, root: str, out: str | None = None) -> Dat
     write_table(summary, out, "load_report")
     report = read_store(spark, out, "load_report")
     # One row per table: the verdicts decide which tables are written.
-    for row in report.where(F.col("verdict") == "loaded").select("table_name").collect():
-        table = RAW_TABLES[row.table_name]
-        rows = q.canonical_rows(table, q.one_copy(table, db[row.table_name]))
-        write_table(rows, f"{out}/store", row.table_name)
+    loaded = [row.table_name for row in report.where(F.col("verdict") == "loaded").select("table_name").collect()]
+
+    def load(name: str) -> str:
+        table = RAW_TABLES[name]
+        return write_table(q.canonical_rows(table, q.one_copy(table, db[name])), f"{out}/store", name)
+
+    run_concurrently({name: (lambda n=name: load(n)) for name in loaded})
     return report.orderBy("table_name")
 
 
