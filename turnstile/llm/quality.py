@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.staging import labelled_texts
 from turnstile.llm.words import WITH_PUNCTUATION, find_words, hash_spans, mix, pieces, sum_by_text
 
 BITS = 20
@@ -59,9 +60,9 @@ def learn(slots: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return weights(z, n).astype(np.float32)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
+def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text",
         max_texts: int = TRAINING_TEXTS) -> np.ndarray:
-    """Learn weights from labelled texts: all of them, or ``max_texts`` chosen by a hash of their keys.
+    """Learn weights from the labelled documents: all of them, or ``max_texts`` chosen by a hash of their keys.
 
     Rows with a null label are left out. Without any labelled text every score is one half.
     """
@@ -72,10 +73,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: st
             found += [s[a:b].astype(np.int32) for a, b in zip(first, first[1:])]
         return pa.array(found, pa.list_(pa.int32()))
 
-    chosen = labelled.where(F.col(label).isNotNull()).select(
-        F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("at"))
-    chosen = chosen.orderBy("at").limit(max_texts).select("label", F.arrow_udf(slots, "array<int>")("text").alias("slots"))
-    rows = chosen.toArrow()
+    rows = labelled_texts(documents, labels, label, max_texts, key, text).select(
+        F.col("label").cast("int"), F.arrow_udf(slots, "array<int>")("text").alias("slots"), "key").toArrow().sort_by("key")
     return learn([np.asarray(x.values) for x in rows["slots"]], rows["label"].to_numpy())
 
 
@@ -101,7 +100,7 @@ def score_corpus(spark, root: str) -> DataFrame:
     """Quality score and verdict of every document under ``root``, learned from the labels that are not held out."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    weights = fit(documents.join(labels.where(~is_held_out(F.col("doc_id"))), "doc_id"))
+    weights = fit(documents, labels.where(~is_held_out(F.col("doc_id"))))
     scored = documents.select("doc_id", quality_score(F.col("text"), weights).alias("score"))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

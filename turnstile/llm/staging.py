@@ -23,3 +23,15 @@ def written(rows: DataFrame, label: str) -> DataFrame:
 def broadcast_if_small(lookup: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast for a written table of at most ``rows`` short rows; leave a larger one to a shuffled join."""
     return F.broadcast(lookup) if lookup.limit(rows + 1).count() <= rows else lookup
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Texts of at most ``most`` labelled documents, chosen by a hash of their keys: columns ``key``, ``text``, ``label``.
+
+    Keys are chosen before texts are read, so the documents are scanned once
+    and never shuffled. Null labels are left out; of different labels for a key the largest counts.
+    """
+    chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+              .agg(F.max(label).alias("label")).orderBy(F.xxhash64("_key"), "_key").limit(most))
+    return documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(
+        F.broadcast(chosen), F.col("key") == F.col("_key")).drop("_key")

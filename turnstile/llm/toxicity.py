@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.staging import labelled_texts
 from turnstile.llm.words import WITH_PUNCTUATION, find_words, hash_spans, pieces
 
 # Labelled examples of each class in the index, and terms that tell them apart, at most.
@@ -87,8 +88,9 @@ def _telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return np.sort(hashes[best[ratio[best] >= EVIDENCE]])
 
 
-def fit(labelled: DataFrame, corpus: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Index:
-    """Index labelled texts, at most ``EXAMPLES`` of each class, with document frequencies from the whole corpus.
+def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str = "text", label: str = "toxic",
+        key: str = "doc_id") -> Index:
+    """Index labelled documents, at most ``EXAMPLES`` of each class, with document frequencies from the whole corpus.
 
     Examples are chosen by a hash of their keys. Rows with a null label are
     left out. Without examples of both classes every score is the share of toxic ones.
@@ -100,15 +102,13 @@ def fit(labelled: DataFrame, corpus: DataFrame, text: str = "text", label: str =
             found += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first, first[1:])]
         return pa.array(found, pa.list_(pa.int64()))
 
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.col(key).cast("bigint").alias("key"), F.col(text).cast("string").alias("text"),
-        (F.col(label) > 0).alias("toxic"), F.xxhash64(key).alias("at"))
-    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}  # two rows
-    chosen = None
-    for toxic in (False, True):
-        some = rows.where(F.col("toxic") == toxic).orderBy("at").limit(EXAMPLES)
-        chosen = some if chosen is None else chosen.unionByName(some)
-    examples = chosen.select("key", "toxic", "text", F.arrow_udf(distinct, "array<bigint>")("text").alias("terms")).toArrow()
+    is_toxic = F.col(label) > 0
+    sizes = labels.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
+    chosen = labels.where(~is_toxic).orderBy(F.xxhash64(key)).limit(EXAMPLES).unionByName(
+        labels.where(is_toxic).orderBy(F.xxhash64(key)).limit(EXAMPLES))
+    examples = labelled_texts(documents, chosen, label, 2 * EXAMPLES, key, text).select(
+        F.col("key").cast("bigint"), (F.col("label") > 0).alias("toxic"), "text",
+        F.arrow_udf(distinct, "array<bigint>")("text").alias("terms")).toArrow().sort_by("key")
     toxic = examples["toxic"].to_numpy().astype(bool)
     known = _telling_terms([np.asarray(t.values).view(np.uint64) for t in examples["terms"]], toxic)
 
@@ -126,7 +126,7 @@ def fit(labelled: DataFrame, corpus: DataFrame, text: str = "text", label: str =
     idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 1e-3
 
     found = list(vectors(examples["text"], known))
-    stands = np.array([sizes.get(bool(t), 0) / max(1, np.sum(toxic == t)) for t in toxic])
+    stands = np.array([sizes[int(t)] / max(1, np.sum(toxic == t)) for t in toxic])
     without = np.array([not len(at) for at, _ in found], bool)
     prior = (stands[without & toxic].sum() + 0.01) / (stands[without].sum() + 1)
     # Examples with the same terms side by side make blocks whose largest weights say more.
@@ -192,7 +192,7 @@ def fit_corpus(spark, root: str, corpus: DataFrame) -> Index:
     """Index of the labelled documents under ``root`` that are not held out."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return fit(documents.join(labels.where(~is_held_out(F.col("doc_id"))), "doc_id"), corpus)
+    return fit(documents, labels.where(~is_held_out(F.col("doc_id"))), corpus)
 
 
 def score_corpus(spark, root: str) -> DataFrame:
