@@ -26,6 +26,11 @@ def line_total(qty: Column | str = "qty", unit_price: Column | str = "unit_price
     return (_c(qty).cast("decimal(20,0)") * _c(unit_price)).cast(AMOUNT)
 
 
+def line_amount(qty: Column | str = "qty", unit_price: Column | str = "unit_price") -> Column:
+    """The same for summing up: wide enough for any quantity at any price."""
+    return (_c(qty).cast("decimal(20,0)") * _c(unit_price)).cast("decimal(28,2)")
+
+
 def tax_of(subtotal: Column | str, rate: Decimal = TAX_RATE) -> Column:
     """Tax on a subtotal, rounded half up to cents once per order."""
     return F.round(_c(subtotal) * F.lit(rate), 2).cast(AMOUNT)

@@ -1,11 +1,10 @@
 """Text keys compared without regard to case or accents.
 
-Folding is built from Spark expressions so it runs inside whole-stage codegen
-on the executors: precomposed letters are mapped to their base letter with one
-``translate`` (the mapping is derived from the Unicode canonical decomposition
-of every code point, not typed in by hand), stray combining marks of already
-decomposed text are removed with a regular expression, and the result is
-lower-cased.
+Folding is built from Spark expressions so it runs on the executors without
+Python: one ``translate`` maps every character to its case-folded base letter
+and drops combining marks, and the few letters that fold to several, such as
+sharp s, are replaced one by one. The mapping is derived from the Unicode data
+of every code point, not typed in.
 """
 
 from __future__ import annotations
@@ -17,42 +16,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@lru_cache(maxsize=1)
-def _accent_table() -> tuple[str, str]:
-    """Precomposed characters and the single base character each decomposes to."""
-    src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
-        ch = chr(cp)
-        decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed == ch:
-            continue
-        base = "".join(c for c in decomposed if not unicodedata.combining(c))
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
-
-
 def fold_python(value: str | None) -> str | None:
-    """Folding in plain Python, used to test the Spark expression."""
+    """Folding in plain Python: case folding and removal of marks, with whole Hangul syllables."""
     if value is None:
         return None
-    decomposed = unicodedata.normalize("NFD", value)
-    return "".join(c for c in decomposed if not unicodedata.combining(c)).lower()
+    plain = "".join(c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c)[0] != "M")
+    folded = unicodedata.normalize("NFD", plain.casefold())
+    return unicodedata.normalize("NFC", "".join(c for c in folded if unicodedata.category(c)[0] != "M"))
+
+
+@lru_cache(maxsize=1)
+def _folding() -> tuple[str, str, dict[str, str]]:
+    """Characters that fold to one other and then those that vanish, what the former fold to, and those that fold to several."""
+    single, gone, several = {}, [], {}
+    for code in range(0x110000):
+        ch = chr(code)
+        if 0xD800 <= code < 0xE000 or (folded := fold_python(ch)) == ch:
+            continue
+        if not folded:
+            gone.append(ch)
+        else:
+            (single if len(folded) == 1 else several)[ch] = folded
+    return "".join([*single, *gone]), "".join(single.values()), several
 
 
 def fold(col: Column | str) -> Column:
     """Case- and accent-insensitive key of a text column; white space counts."""
-    src, dst = _accent_table()
+    source, target, several = _folding()
     c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(F.translate(c, src, dst), r"\p{M}+", "")
-    return F.lower(stripped)
+    folded = F.translate(c, source, target)
+    pattern = "[" + "".join(several) + "]"
+    expanded = folded
+    for letter, letters in several.items():
+        expanded = F.replace(expanded, F.lit(letter), F.lit(letters))
+    return F.when(folded.rlike(pattern), expanded).otherwise(folded)
 
 
 def entrance_key(col: Column | str) -> Column:
     """Entrance name cleaned of edge spaces, inner space runs, case and accents."""
     c = F.col(col) if isinstance(col, str) else col
-    return fold(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return fold(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

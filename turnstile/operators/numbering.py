@@ -74,15 +74,18 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_no",
 
 
 def assign_keys(batch: DataFrame, existing_ids: DataFrame, order_by: Sequence[str],
-                name: str) -> DataFrame:
+                name: str, preview: bool = False) -> DataFrame:
     """Auto-increment: dense ids above the largest existing id, in ``order_by`` order.
 
     ``existing_ids`` has one column of ids already in use; the largest is read
     through a scalar subquery, so no id list reaches the driver. With no
-    existing ids the batch starts at 1.
+    existing ids the batch starts at 1. A ``preview`` numbers a handful of
+    proposed rows in one task and writes nothing.
     """
     id_col = existing_ids.columns[0]
     base = existing_ids.select(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
-    return (number_rows(batch, order_by, name="_nb_rank")
+    numbered = (batch.withColumn("_nb_rank", F.row_number().over(Window.orderBy(*order_by))) if preview
+                else number_rows(batch, order_by, name="_nb_rank"))
+    return (numbered
             .withColumn(name, base + F.col("_nb_rank"))
             .drop("_nb_rank"))

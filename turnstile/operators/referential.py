@@ -96,20 +96,20 @@ def apply_deletes(tables: Frames, closure: Mapping[str, DataFrame]) -> dict[str,
     return out
 
 
-def delete_to_fixpoint(tables: Frames, requests: Mapping[str, DataFrame], max_rounds: int = 20
+def delete_to_fixpoint(tables: Frames, requests: Mapping[str, DataFrame]
                        ) -> tuple[dict[str, DataFrame], dict[str, DataFrame], dict[str, DataFrame]]:
     """Apply a mix of delete requests until nothing more changes.
 
     Each round cascades the surviving requests, then blocks every requested
     key that a row outside the deletion still names through a restricting
-    key. Blocking only removes deletions, so the rounds converge; the round
-    count is bounded by the number of distinct blocked keys. Returns
+    key. Blocking only removes deletions, so the rounds end when none is left
+    to block. Returns
     (new tables, deleted keys per table, blocked keys per table).
     """
     checkpoint_root(next(iter(tables.values())).sparkSession)
     pending = {t: k.select("_key").distinct() for t, k in requests.items()}
     blocked_all = {t: k.limit(0) for t, k in pending.items()}
-    for _ in range(max_rounds):
+    while True:
         closure = cascade_closure(tables, pending)
         newly = {}
         count = 0
@@ -127,7 +127,6 @@ def delete_to_fixpoint(tables: Frames, requests: Mapping[str, DataFrame], max_ro
         for t, hit in newly.items():
             pending[t] = pending[t].join(hit, "_key", "left_anti").checkpoint(eager=True)
             blocked_all[t] = blocked_all[t].unionByName(hit)
-    raise RuntimeError(f"deletes did not settle within {max_rounds} rounds")
 
 
 def update_keys(tables: Frames, table: str, key_map: DataFrame) -> dict[str, DataFrame]:

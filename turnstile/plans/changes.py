@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import ntz
 from turnstile.operators import referential as ref
 from turnstile.schema import RAW_TABLES
-from turnstile.session import scratch_dir
+from turnstile.session import checkpoint_root, scratch_dir
 from turnstile.sources.tables import Tables, read_store, write_table
 
 # Offset added to the id of a renumbered member: far above any id in use.
@@ -34,10 +34,14 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> d
 
 
 def _count_children(child: DataFrame, fk: str, key: str, alias: str, keys: DataFrame) -> DataFrame:
-    """(_key, alias): distinct child ids naming each key."""
+    """(_key, alias): distinct child ids naming each key.
+
+    Children are counted before they meet the keys, so a key with many of them
+    is one row by then.
+    """
     return (child.select(F.col(fk).alias("_key"), F.col(key).alias("_child")).distinct()
-            .join(keys, "_key", "left_semi")
-            .groupBy("_key").agg(F.count(F.lit(1)).alias(alias)))
+            .groupBy("_key").agg(F.count(F.lit(1)).alias(alias))
+            .join(keys, "_key", "left_semi"))
 
 
 def _outcome(requested: DataFrame, blocked: DataFrame) -> DataFrame:
@@ -52,6 +56,7 @@ def delete_members(spark: SparkSession, root: str, out: str | None = None,
     """Delete cancelled members: blocked when they have orders, else with their bookings,
     check-ins and reviews. Visit counts and stock are not restored."""
     db = Tables(spark, root)
+    checkpoint_root(spark)
     out = out or scratch_dir(spark, "delete-members")
     names = ["members", "shop_orders", "class_bookings", "check_ins", "reviews"]
     tables = {n: db[n] for n in names}
@@ -78,6 +83,7 @@ def delete_classes(spark: SparkSession, root: str, out: str | None = None,
                    requested: DataFrame | None = None) -> DataFrame:
     """Delete classes held before ``before``: their bookings go, their reviews lose the class."""
     db = Tables(spark, root)
+    checkpoint_root(spark)
     out = out or scratch_dir(spark, "delete-classes")
     tables = {n: db[n] for n in ["gym_classes", "class_bookings", "reviews"]}
     req = requested if requested is not None else _keys(
@@ -100,6 +106,7 @@ def delete_trainers(spark: SparkSession, root: str, out: str | None = None,
                     requested: DataFrame | None = None) -> DataFrame:
     """Delete trainers with no hire date unless they still teach a class; detach their reviews."""
     db = Tables(spark, root)
+    checkpoint_root(spark)
     out = out or scratch_dir(spark, "delete-trainers")
     tables = {n: db[n] for n in ["trainers", "gym_classes", "reviews"]}
     req = requested if requested is not None else _keys(
@@ -119,6 +126,7 @@ def delete_orders(spark: SparkSession, root: str, out: str | None = None,
                   requested: DataFrame | None = None) -> DataFrame:
     """Delete cancelled orders with their lines; stock and audit records are not restored."""
     db = Tables(spark, root)
+    checkpoint_root(spark)
     out = out or scratch_dir(spark, "delete-orders")
     tables = {n: db[n] for n in ["shop_orders", "order_items"]}
     req = requested if requested is not None else _keys(
@@ -138,6 +146,7 @@ def delete_products(spark: SparkSession, root: str, out: str | None = None,
                     requested: DataFrame | None = None) -> DataFrame:
     """Delete inactive products unless an order line sold them."""
     db = Tables(spark, root)
+    checkpoint_root(spark)
     out = out or scratch_dir(spark, "delete-products")
     tables = {n: db[n] for n in ["products", "order_items"]}
     req = requested if requested is not None else _keys(
@@ -156,6 +165,7 @@ def delete_plans(spark: SparkSession, root: str, out: str | None = None,
                  requested: DataFrame | None = None) -> DataFrame:
     """Delete inactive plans; members on them keep their rows with no plan."""
     db = Tables(spark, root)
+    checkpoint_root(spark)
     out = out or scratch_dir(spark, "delete-plans")
     tables = {n: db[n] for n in ["plans", "members"]}
     req = requested if requested is not None else _keys(db.plans.where(~F.col("is_active")), "plan_id")
@@ -178,6 +188,7 @@ def renumber_members(spark: SparkSession, root: str, out: str | None = None,
     member id. Returns the distinct ids changed per table.
     """
     db = Tables(spark, root)
+    checkpoint_root(spark)
     out = out or scratch_dir(spark, "renumber-members")
     names = ["members", "class_bookings", "check_ins", "shop_orders", "reviews"]
     tables = {n: db[n] for n in names}
@@ -229,6 +240,7 @@ def cascade_deletes_to_fixpoint(spark: SparkSession, root: str, out: str | None
     Returns per table: requested, blocked and deleted keys and rows_after.
     """
     db = Tables(spark, root)
+    checkpoint_root(spark)
     out = out or scratch_dir(spark, "cascade-deletes")
     tables = {n: db[n] for n in RAW_TABLES}
     requests = requests or default_delete_requests(db)

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions import money, ntz
 from turnstile.operators import maintenance as mt
 from turnstile.session import scratch_dir
-from turnstile.sources.tables import Tables, read_store, write_table
+from turnstile.sources.tables import Tables, read_store, read_store_if_present, write_table
 
 
 def _out(spark: SparkSession, out: str | None, label: str) -> str:
@@ -26,7 +26,7 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
 def store_products(df: DataFrame) -> DataFrame:
     """Products in their declared column order and types, for writing."""
     return df.select("product_id", "sku", "product_name", "category", "unit_price", "unit_cost",
-                     F.col("stock_qty").cast("int").alias("stock_qty"), "is_active", "created_at")
+                     F.col("stock_qty").cast("bigint").alias("stock_qty"), "is_active", "created_at")
 
 
 def store_orders(df: DataFrame) -> DataFrame:
@@ -54,21 +54,30 @@ def apply_stock(spark: SparkSession, root: str, out: str | None = None) -> DataF
         "product_id", "sku", F.col("stock_qty").cast("bigint").alias("stock_qty"))
 
 
+def _logged_line() -> Column:
+    return F.get_json_object("details", "$.order_item_id").cast("bigint").alias("order_item_id")
+
+
 def stock_audit(spark: SparkSession, root: str, out: str | None = None,
                 event_time: dt.datetime | None = None, actor: str | None = None) -> DataFrame:
     """Append one audit record per merchandise line to the audit log and return the records.
 
     The records carry the load time and the current user (both may be fixed
-    by the caller for reproducible runs).
+    by the caller for reproducible runs). Lines already in the log are skipped
+    and new log ids continue above the largest one, so a rerun changes nothing.
     """
     db = Tables(spark, root)
     out = _out(spark, out, "stock-audit")
     records = mt.stock_audit(db.order_items, db.products)
+    logged = read_store_if_present(spark, out, "log_events")
+    if logged is not None:
+        records = records.join(logged.select(_logged_line()), "order_item_id", "left_anti")
     when = ntz(event_time) if event_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()
-    write_table(mt.audit_log(records, when, who), out, "log_events", mode="append")
+    log_ids = logged.select("log_id") if logged is not None else None
+    write_table(mt.audit_log(records, when, who, log_ids), out, "log_events", mode="append")
     return (read_store(spark, out, "log_events")
-            .select(F.get_json_object("details", "$.order_item_id").cast("bigint").alias("order_item_id"),
+            .select(_logged_line(),
                     "action", "table_name", "record_id", "details"))
 
 

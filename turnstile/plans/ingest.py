@@ -278,6 +278,18 @@ def split_check_ins(batch: DataFrame, members: DataFrame) -> tuple[DataFrame, Da
     return accepted, quarantined
 
 
+def with_new_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Stored rows and those of the batch whose key the store lacks."""
+    new = batch.join(stored.select(key), key, "left_anti")
+    return stored.unionByName(new.select(*[F.col(c) for c in stored.columns if c in new.columns]), allowMissingColumns=True)
+
+
+def not_stored(spark: SparkSession, out: str, name: str, rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is not in a written table yet, so that a replayed batch adds nothing."""
+    stored = read_store_if_present(spark, out, name)
+    return rows if stored is None else rows.join(stored.select(key).distinct(), key, "left_anti").select(*rows.columns)
+
+
 def record_check_ins(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Take a batch of door check-ins into the store and bring visit counters up to date.
 
@@ -288,8 +300,11 @@ def record_check_ins(spark: SparkSession, root: str, out: str | None = None) ->
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "record-check-ins")
-    members = _base(spark, out, "members", db.members)
+    members = with_new_rows(_base(spark, out, "members", db.members), mt.distinct_by(db.members, "member_id"), "member_id")
     accepted, quarantined = split_check_ins(db.check_ins, members)
+    quarantined = not_stored(spark, out, "check_ins_quarantine", quarantined, "check_in_id")
+    checkpoint_root(spark)
+    quarantined = quarantined.checkpoint(eager=True)  # it reads the members that are written below
     seen = read_store_if_present(spark, out, "check_ins")
     if seen is not None:
         accepted = accepted.join(seen.select("check_in_id"), "check_in_id", "left_anti")
@@ -333,9 +348,12 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
     """
     work = scratch_dir(spark, "book-sales-work")
     orders_ok, orders_bad = q.split(SHOP_ORDERS, orders, {"members": members}, work, ignore=("repeat",))
-    lines_ok, lines_bad = q.split(ORDER_ITEMS, items, {"shop_orders": orders, "products": products}, work,
-                                  ignore=("repeat",))
     booked_orders = read_store_if_present(spark, out, "shop_orders")
+    known_orders = orders.select("order_id")
+    if booked_orders is not None:
+        known_orders = known_orders.unionByName(booked_orders.select("order_id"))
+    lines_ok, lines_bad = q.split(ORDER_ITEMS, items, {"shop_orders": known_orders, "products": products}, work,
+                                  ignore=("repeat",))
     if booked_orders is not None:
         orders_ok = orders_ok.join(booked_orders.select("order_id"), "order_id", "left_anti")
     booked_lines = read_store_if_present(spark, out, "order_items")
@@ -344,11 +362,23 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
     checkpoint_root(spark)
     orders_ok = orders_ok.checkpoint(eager=True)
     order_ids = orders_ok.select("order_id")
+    if booked_orders is not None:  # a later line of an order booked before
+        order_ids = order_ids.unionByName(booked_orders.select("order_id"))
     orphaned = (lines_ok.join(order_ids, "order_id", "left_anti")
                 .withColumn("rules", F.array(F.lit("rejected:order_id"))))
     lines_ok = lines_ok.join(order_ids, "order_id", "left_semi").checkpoint(eager=True)
 
-    subtotals = mt.order_subtotals(lines_ok)
+    all_lines, untouched = lines_ok, None
+    if booked_orders is not None and booked_lines is not None:
+        touched = lines_ok.join(booked_orders, "order_id", "left_semi").select("order_id").distinct().checkpoint(eager=True)
+        if not touched.isEmpty():
+            columns = ["order_item_id", "order_id", "qty", "unit_price"]
+            all_lines = lines_ok.select(*columns).unionByName(
+                booked_lines.join(touched, "order_id", "left_semi").select(*columns))
+            again = booked_orders.join(touched, "order_id", "left_semi")
+            untouched = booked_orders.join(touched, "order_id", "left_anti").checkpoint(eager=True)
+            orders_ok = orders_ok.unionByName(again.select(*orders_ok.columns))
+    subtotals = mt.order_subtotals(all_lines)
     totals = mt.with_amounts(orders_ok, subtotals).join(
         subtotals.select("order_id", "n_lines"), "order_id", "left").checkpoint(eager=True)
     new_products = store_products(mt.apply_stock(products, lines_ok)).checkpoint(eager=True)
@@ -358,11 +388,17 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
     existing_logs = logs.select("log_id") if logs is not None else None
     audit = mt.audit_log(mt.stock_audit(lines_ok, products), clock, who, existing_logs).checkpoint(eager=True)
 
-    write_table(store_orders(totals), out, "shop_orders", mode="append")
+    orders_bad = not_stored(spark, out, "shop_orders_quarantine", orders_bad, "order_id").checkpoint(eager=True)
+    lines_bad = lines_bad.unionByName(orphaned.select(*lines_bad.columns))
+    lines_bad = not_stored(spark, out, "order_items_quarantine", lines_bad, "order_item_id").checkpoint(eager=True)
+
+    if untouched is None:
+        write_table(store_orders(totals), out, "shop_orders", mode="append")
+    else:
+        write_table(untouched.unionByName(store_orders(totals)), out, "shop_orders")
     write_table(_generated("order_items", lines_ok), out, "order_items", mode="append")
     write_table(orders_bad, out, "shop_orders_quarantine", mode="append")
-    write_table(lines_bad.unionByName(orphaned.select(*lines_bad.columns)), out,
-                "order_items_quarantine", mode="append")
+    write_table(lines_bad, out, "order_items_quarantine", mode="append")
     write_table(audit, out, "log_events", mode="append")
     write_table(totals.select("order_id", "member_id",
                               F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),

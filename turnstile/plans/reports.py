@@ -51,7 +51,7 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def _line_revenue_by_product(db: Tables) -> DataFrame:
     return (priced_lines(db, "product_id", "qty", "unit_price")
             .groupBy("product_id")
-            .agg(F.sum(money.line_total()).alias("revenue"), F.sum("qty").alias("units")))
+            .agg(F.sum(money.line_amount()).alias("revenue"), F.sum("qty").alias("units")))
 
 
 def product_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
         "order_id", month_key("order_date").alias("ym"))
     per_product = (lines.join(orders, "order_id")
                    .groupBy("ym", "product_id")
-                   .agg(F.sum(money.line_total()).alias("revenue"), F.sum("qty").alias("units")))
+                   .agg(F.sum(money.line_amount()).alias("revenue"), F.sum("qty").alias("units")))
     products = distinct_by(db.products, "product_id", "category")
     return (per_product.join(products, "product_id")
             .groupBy("ym", category_label().alias("category"))
@@ -184,7 +184,7 @@ def product_margin(spark: SparkSession, root: str) -> DataFrame:
     per_product = (lines.join(orders, "order_id")
                    .groupBy("ym", "product_id")
                    .agg(F.sum("qty").cast("bigint").alias("units"),
-                        money.revenue_sum(money.line_total()).alias("revenue")))
+                        money.revenue_sum(money.line_amount()).alias("revenue")))
     products = distinct_by(db.products, "product_id", "sku", "category", "unit_cost")
     cost = (F.col("units").cast("decimal(20,0)") * F.col("unit_cost")).cast(money.REVENUE)
     return (per_product.join(products, "product_id")

@@ -39,11 +39,12 @@ def preview_sales(db: Tables, headers: DataFrame, lines: DataFrame) -> DataFrame
     """
     products = distinct_by(db.products, "product_id", "unit_price", "category", "stock_qty")
     orders = assign_keys(headers.select("sale_ref", "member_id"),
-                         db.shop_orders.select("order_id"), ["sale_ref"], "order_id")
+                         db.shop_orders.select("order_id"), ["sale_ref"], "order_id", preview=True)
     priced = (lines.select("sale_ref", "line_ref", "product_id", "qty")
               .join(products.select("product_id", "unit_price", "category"), "product_id")
               .join(orders.select("sale_ref", "order_id"), "sale_ref"))
-    keyed = assign_keys(priced, db.order_items.select("order_item_id"), ["order_id", "line_ref"], "order_item_id")
+    keyed = assign_keys(priced, db.order_items.select("order_item_id"), ["order_id", "line_ref"], "order_item_id",
+                        preview=True)
     totals = (keyed.groupBy("order_id").agg(F.sum(money.line_total()).alias("_sub"))
               .select("order_id", F.col("_sub").cast(money.AMOUNT).alias("subtotal"),
                       money.tax_of("_sub").alias("tax_amount")))

@@ -155,7 +155,7 @@ PRODUCTS = Table("products", (
     Col("category", "string", required=True, labels=PRODUCT_CATEGORIES),
     Col("unit_price", MONEY, required=True, non_negative=True),
     Col("unit_cost", MONEY, non_negative=True),
-    Col("stock_qty", "int", required=True, default=0),
+    Col("stock_qty", "bigint", required=True, default=0),
     Col("is_active", "boolean", required=True, default=True),
     Col("created_at", TS, required=True, default=NOW),
 ))

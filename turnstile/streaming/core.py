@@ -57,14 +57,13 @@ def _snapshots(path: str) -> str:
     return f"{path.rstrip('/')}_snapshots"
 
 
-def _latest_snapshot(path: str) -> int | None:
-    """Largest batch id covered by a compacted snapshot of a local changelog, if any."""
-    local = _snapshots(path).removeprefix("file:")
-    if "://" in path and not path.startswith("file:") or not os.path.isdir(local):
-        return None
-    ids = [int(d.split("=", 1)[1]) for d in os.listdir(local)
-           if d.startswith("upto=") and os.path.exists(os.path.join(local, d, "_SUCCESS"))]
-    return max(ids) if ids else None
+def _finished(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots_finished"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Largest batch id that a finished snapshot of a changelog covers, on any filesystem."""
+    return read_sink(spark, _finished(path), "upto bigint").agg(F.max("upto")).first()[0]
 
 
 def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
@@ -82,7 +81,7 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    upto = _latest_snapshot(path)
+    upto = _latest_snapshot(spark, path)
     if upto is not None:
         snap = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(f"{_snapshots(path)}/upto={upto}")
         log = snap.unionByName(log.where(F.col(BATCH) > upto))
@@ -109,6 +108,8 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], value
         return None
     current = latest(spark, path, keys, values, schema).withColumn(BATCH, F.lit(upto).cast("bigint"))
     current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
+    # Recorded last, so that readers never use a snapshot that is only half written.
+    spark.range(1).select(F.lit(upto).cast("bigint").alias("upto")).write.mode("append").parquet(_finished(path))
     return upto
 
 
