@@ -276,17 +276,22 @@ def _vocabulary(path: str) -> Vocabulary:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
     """Packed ids and byte offsets of the tokens of each text."""
-    ids, offsets = [], []
+    found = [_packed(np.zeros(1, np.int64), *[np.zeros(0, np.int64)] * 2)]
     for data, bounds in pieces(texts, 1 << 20):
         starts = slice_starts(data, bounds)
         tokens, sizes = vocabulary.encode(data, starts)
         lengths = vocabulary.lengths[tokens]
         first = np.append(0, np.cumsum(sizes))[np.searchsorted(starts, bounds)]
-        at = np.cumsum(lengths) - lengths - np.repeat(bounds[:-1], np.diff(first))
-        tokens, at, cut = tokens.astype("<u4").tobytes(), at.astype("<u4").tobytes(), (4 * first).tolist()
-        ids += [tokens[a:b] for a, b in zip(cut, cut[1:])]
-        offsets += [at[a:b] for a, b in zip(cut, cut[1:])]
-    return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())], ["ids", "offsets"])
+        found.append(_packed(first, tokens, np.cumsum(lengths) - lengths - np.repeat(bounds[:-1], np.diff(first))))
+    return pa.concat_arrays(found)
+
+
+def _packed(first: np.ndarray, *columns: np.ndarray) -> pa.StructArray:
+    """Numbers of each text, from ``first`` on, as binary values of 32-bit integers."""
+    cut = pa.py_buffer((4 * first).astype(np.int32))
+    return pa.StructArray.from_arrays(
+        [pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, cut, pa.py_buffer(c.astype("<u4"))]) for c in columns],
+        ["ids", "offsets"])
 
 
 def decode_ids(ids: bytes, offsets: bytes, vocabulary: Vocabulary) -> bytes:
@@ -318,8 +323,11 @@ def decode_documents(encoded: DataFrame, ranks_path: str, tokens: str = "tokens"
     """
     def decode(column: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(ranks_path)
-        ids, offsets = (column.field(k).to_pylist() for k in (0, 1))
-        return pa.array([decode_ids(a or b"", b or b"", vocabulary) for a, b in zip(ids, offsets)], pa.binary())
+        parts = [pa.array([], pa.binary())]
+        for at in range(0, len(column), 128):  # few texts at a time are held as Python values
+            ids, offsets = (c.slice(at, 128).to_pylist() for c in column.flatten())
+            parts.append(pa.array([decode_ids(a or b"", b or b"", vocabulary) for a, b in zip(ids, offsets)], pa.binary()))
+        return pa.concat_arrays(parts)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")(F.col(tokens)))
 
