@@ -2,19 +2,18 @@
 
 Both are published as temporary views (``invoice_head`` and
 ``invoice_lines``) so SQL users can read them by name, as they would a
-database view. Line numbers are computed with the skew-safe numbering
-operator, so one very large order is still numbered by many tasks.
+database view. Lines are numbered on their narrow columns, within their order,
+before the catalogue's texts join them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import money
 from turnstile.functions.text import full_name
 from turnstile.operators.maintenance import distinct_by
-from turnstile.operators.numbering import number_rows
 from turnstile.plans.common import members_once, order_totals
 from turnstile.sources.tables import Tables
 
@@ -36,11 +35,10 @@ def invoice_lines_of(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines of existing products, numbered within their order by item id."""
     lines = distinct_by(items, "order_item_id", "order_id", "product_id", "qty", "unit_price")
     catalogue = distinct_by(products, "product_id", "sku", "product_name", "category")
-    joined = lines.join(catalogue, "product_id")
-    numbered = number_rows(joined, ["order_item_id"], name="line_no", within=["order_id"])
-    return numbered.select("order_id", F.col("line_no").cast("int").alias("line_no"), "sku",
-                           "product_name", "category", "qty", "unit_price",
-                           money.line_total().alias("line_total"))
+    sold = lines.join(catalogue.select("product_id"), "product_id", "left_semi")
+    number = F.row_number().over(Window.partitionBy("order_id").orderBy("order_item_id"))
+    return (sold.withColumn("line_no", number).join(catalogue, "product_id")
+            .select(*LINE_COLUMNS[:-1], money.line_total().alias("line_total")))
 
 
 def invoice_head(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +57,13 @@ def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_invoices(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """The k invoice headers with the lowest order ids."""
-    return invoice_head_of(Tables(spark, root)).orderBy("order_id").limit(k)
+    """The k invoice headers with the lowest order ids; only their lines are totalled."""
+    db = Tables(spark, root)
+    first = F.broadcast(db.shop_orders.join(db.members.select("member_id"), "member_id", "left_semi")  # k rows
+                        .select("order_id").distinct().orderBy("order_id").limit(k))
+    picked = db.replace(shop_orders=db.shop_orders.join(first, "order_id", "left_semi"),
+                        order_items=db.order_items.join(first, "order_id", "left_semi"))
+    return invoice_head_of(picked).orderBy("order_id")
 
 
 def invoice_for_order(spark: SparkSession, root: str, order_id: int | None = None) -> DataFrame:
