@@ -104,8 +104,8 @@ def test_mixing_reaches_target_shares(spark):
     weights = spark.createDataFrame([(None, 1.0), ("big", 1.0), ("absent", 5.0)], "source string, weight double")
     mixed = mixing.mix_sources(docs, weights)
     counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
-    rate = {None: 50 / 70, "big": 50 / 70}  # weights of absent sources do not change the others' balance
-    assert abs(counts[None] / counts["big"] - 1) < 0.08 and rate[None] == rate["big"]
+    # Equal weights give equal shares; that of an absent source changes nothing.
+    assert abs(counts[None] / counts["big"] - 1) < 0.08
     assert sorted(mixed.collect()) == sorted(mixing.mix_sources(docs, weights).collect())
     times = Counter(r["count"] for r in mixed.where("source IS NULL").groupBy("doc_id").count().collect())
     mean = counts[None] / 2000
