@@ -6,7 +6,8 @@ forms. Document frequencies come from the whole corpus. An inverted index
 over the examples keeps each term's weights in blocks of examples with the
 largest weight of each block. Blocks are searched in the order of the best
 cosine they can hold, until no other one can reach the nearest examples
-found, so the nearest examples are exact. They vote with their cosine as weight.
+found, so the nearest examples are exact. They vote with their cosine as weight,
+and the vote counts as far as the nearest one resembles the text.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ EVIDENCE = 25.0
 STEMS = 4, 7  # bytes
 BLOCK = 64
 NEIGHBOURS = 15
-# Weight, as a cosine, of the share of toxic texts among those that resemble no example.
-DOUBT = 0.5
 THRESHOLD = 0.3
 
 
@@ -173,9 +172,9 @@ def toxicity(text: Column, index: Index) -> Column:
             name = at.tobytes() + times.tobytes()
             if name not in seen:
                 near, cosines = nearest(at, _weigh(at, times, index.idf), index) if len(at) else (at, np.zeros(0))
-                votes = cosines * index.votes[near]
-                doubt = DOUBT * (index.votes[near].mean() if len(near) else 1)
-                seen[name] = float((votes @ index.toxic[near] + doubt * index.prior) / (votes.sum() + doubt)), index.keys[near]
+                votes, alike = cosines * index.votes[near], min(1.0, cosines.max(initial=0.0))
+                share = votes @ index.toxic[near] / votes.sum() if len(near) else 0.0
+                seen[name] = float(alike * share + (1 - alike) * index.prior), index.keys[near]
             scores.append(seen[name][0])
             evidence.append(seen[name][1])
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
