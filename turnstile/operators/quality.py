@@ -149,6 +149,44 @@ def unique_violations(table: Table, rows: DataFrame, existing: DataFrame | None
     return out.distinct() if out is not None and existing is not None else out
 
 
+def taken_keys(table: Table, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """(id, taken_by) for every batch row whose unique key a stored row or an earlier accepted batch row holds.
+
+    ``batch`` has a boolean ``valid``: whether the row breaks no other rule. Of
+    the valid rows that share a key no stored row has, the one with the lowest
+    id takes it. A valid row has one unique key at most (a review has one target).
+    """
+    def keys(rows: DataFrame, *cols: str) -> DataFrame:
+        return _union([rows.select(F.col(table.key).alias("id"), *cols, F.lit(uk.rule).alias("rule"),
+                                   F.array(*[p.cast("string") for p in uk.parts()]).alias("parts"))
+                       .where(~F.exists("parts", lambda p: p.isNull())) for uk in UNIQUE_KEYS[table.name]])
+
+    claims = keys(batch, "valid")
+    held = keys(stored).select("rule", "parts", F.col("id").alias("old"), F.lit(None).cast("bigint").alias("new"))
+    first = held.unionByName(claims.select("rule", "parts", F.lit(None).cast("bigint").alias("old"),
+                                           F.when(F.col("valid"), F.col("id")).alias("new")))
+    first = first.groupBy("rule", "parts").agg(F.min("old").alias("old"), F.min("new").alias("new"))
+    return (claims.join(first, ["rule", "parts"]).where(F.col("old").isNotNull() | (F.col("new") < F.col("id")))
+            .groupBy(F.col("id").alias(table.key)).agg(F.min(F.coalesce("old", "new")).alias("taken_by")))
+
+
+def judge_additions(table: Table, batch: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct rows of a batch with ``rules``, the sorted rules that keep each out of the stored table, and ``taken_by``.
+
+    Copies of a row count once. ``taken`` stands for a unique key that another row holds.
+    """
+    rows = one_copy(table, batch).withColumn(COPIES, F.lit(1))
+    bad = _union([f for f in (row_violations(table, rows), orphan_violations(table, rows, parents)) if f is not None])
+    broken = bad.groupBy(table.key).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    judged = rows.drop(COPIES).join(broken, table.key, "left").withColumn(
+        "rules", F.coalesce("rules", F.array().cast("array<string>")))
+    if table.name not in UNIQUE_KEYS:
+        return judged.withColumn("taken_by", F.lit(None).cast("bigint"))
+    taken = taken_keys(table, judged.withColumn("valid", F.size("rules") == 0), stored)
+    return judged.join(taken, table.key, "left").withColumn("rules", F.when(
+        F.col("taken_by").isNotNull(), F.array_append("rules", F.lit("taken"))).otherwise(F.col("rules")))
+
+
 def missing_parents(child_values: DataFrame, parent_ids: DataFrame) -> DataFrame:
     """Distinct non-null values of the single column of ``child_values`` no parent id has."""
     col = child_values.columns[0]

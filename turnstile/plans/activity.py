@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import ntz
@@ -229,3 +229,59 @@ def member_churn(spark: SparkSession, root: str) -> DataFrame:
                           .alias("baseline"),
                           F.round(drop, 1).cast("decimal(5,1)").alias("drop_pct"))
             .orderBy("member_id", "ym"))
+
+
+def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Trainers and members who are due in two classes at the same time, one row per person and pair of classes.
+
+    Classes meet on a person's days: the later class of a pair looks, on the
+    day it begins, for those that still run. No pair is found twice, and a person with
+    many classes is spread over their days.
+    """
+    db = Tables(spark, root)
+    classes = distinct_by(db.gym_classes, "class_id", "trainer_id", "start_time", "end_time").where("end_time > start_time")
+    live = F.lower("status").isin("booked", "attended", "no_show")
+    booked = db.class_bookings.where(live).select("class_id", "member_id").distinct().join(classes, "class_id")
+    due = classes.select(F.lit("trainer").alias("role"), F.col("trainer_id").alias("person_id"), "class_id", "start_time", "end_time")
+    due = due.unionByName(booked.select(F.lit("member").alias("role"), F.col("member_id").alias("person_id"),
+                                        "class_id", "start_time", "end_time"))
+    later = due.withColumn("day", F.to_date("start_time"))
+    running = due.select("role", "person_id", F.col("class_id").alias("_class"), F.col("start_time").alias("_start"),
+                         F.col("end_time").alias("_end"),
+                         F.explode(F.sequence(F.to_date("start_time"), F.to_date("end_time"))).alias("day"))
+    before = (F.col("_start") < F.col("start_time")) | ((F.col("_start") == F.col("start_time")) & (F.col("_class") < F.col("class_id")))
+    return (later.join(running, ["role", "person_id", "day"]).where(before & (F.col("start_time") < F.col("_end")))
+            .select("role", "person_id", F.least("class_id", "_class").alias("class_id"),
+                    F.greatest("class_id", "_class").alias("other_class_id"),
+                    F.col("start_time").alias("overlap_start"), F.least("end_time", "_end").alias("overlap_end")))
+
+
+def sold_out_dates(spark: SparkSession, root: str) -> DataFrame:
+    """When each merchandise product ran out of stock, with which order line, and what is left after all lines.
+
+    Stock is followed by day first. Only the lines of the day on which a
+    product can have run out are then put in order, so no task sorts all
+    lines of a best-seller.
+    """
+    db = Tables(spark, root)
+    goods = distinct_by(db.products, "product_id", "sku", "category", "stock_qty").where(is_merch()).drop("category")
+    sold = distinct_by(db.order_items, "order_item_id", "order_id", "product_id", "qty").join(
+        goods.select("product_id"), "product_id", "left_semi")
+    lines = sold.join(distinct_by(db.shop_orders, "order_id", "order_date"), "order_id").withColumn("day", F.to_date("order_date"))
+    # Raw quantities may be negative, so stock can dip within a day and recover.
+    days = lines.groupBy("product_id", "day").agg(F.sum("qty").alias("sold"), F.sum(F.greatest("qty", F.lit(0))).alias("most"))
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    days = (days.join(goods.select("product_id", "stock_qty"), "product_id")
+            .withColumn("left_after", F.col("stock_qty") - F.sum("sold").over(so_far))
+            .withColumn("opening", F.col("left_after") + F.col("sold"))
+            .withColumn("out_on", F.min(F.when(F.col("left_after") <= 0, F.col("day"))).over(Window.partitionBy("product_id"))))
+    totals = days.groupBy("product_id").agg(F.sum("sold").alias("sold"))
+    suspects = days.where((F.col("stock_qty") > 0) & (F.col("opening") <= F.col("most"))
+                          & (F.col("out_on").isNull() | (F.col("day") <= F.col("out_on")))).select("product_id", "day", "opening")
+    in_day = Window.partitionBy("product_id", "day").orderBy("order_date", "order_item_id").rowsBetween(Window.unboundedPreceding, 0)
+    emptied = (lines.join(suspects, ["product_id", "day"]).withColumn("left", F.col("opening") - F.sum("qty").over(in_day))
+               .where("left <= 0").groupBy("product_id").agg(F.min(F.struct("order_date", "order_item_id")).alias("first")))
+    return (goods.join(totals, "product_id", "left").join(emptied, "product_id", "left")
+            .where((F.col("stock_qty") <= 0) | F.col("first").isNotNull())
+            .select("product_id", "sku", F.col("first.order_date").alias("sold_out_at"), F.col("first.order_item_id").alias("order_item_id"),
+                    (F.col("stock_qty") - F.coalesce("sold", F.lit(0))).cast("bigint").alias("stock_left")))

@@ -15,6 +15,7 @@ from turnstile.functions import money
 from turnstile.functions.text import full_name
 from turnstile.operators.maintenance import distinct_by
 from turnstile.plans.common import members_once, order_totals
+from turnstile.session import scratch_dir
 from turnstile.sources.tables import Tables
 
 HEAD_COLUMNS = ["order_id", "order_date", "member_id", "member_name", "member_email",
@@ -78,3 +79,15 @@ def invoice_for_order(spark: SparkSession, root: str, order_id: int | None = Non
                       else items.select(F.min("order_id")).scalar())
     picked = items.where(F.col("order_id") == wanted)
     return invoice_lines_of(picked, db.products).orderBy("line_no")
+
+
+def export_invoices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every invoice as one JSON document a line, its numbered lines inside, and read the documents back."""
+    db = Tables(spark, root)
+    lines = invoice_lines_of(db.order_items, db.products).groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct(*LINE_COLUMNS[1:]))).alias("lines"))
+    documents = invoice_head_of(db).join(lines, "order_id", "left").withColumn("lines", F.coalesce("lines", F.array()))
+    path = f"{out or scratch_dir(spark, 'invoices')}/invoices"
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    documents.write.mode("overwrite").options(ignoreNullFields="false", **exact).json(path)
+    return spark.read.schema(documents.schema).options(**exact).json(path)
