@@ -36,7 +36,7 @@ def test_place_orders_by_sku(spark, tmp_path):
     assert stock == {1: 2, 2: 10}      # merchandise only: 5 - 2 - 1
     logs = read_store(spark, store, "log_events").orderBy("log_id").collect()
     assert [(r.log_id, r.actor) for r in logs] == [(1, "loader"), (2, "clerk")]
-    assert read_store(spark, store, "sales_lookup_quarantine").collect()[0].line_ref == 3
+    assert read_store(spark, store, "sales_lines_quarantine").collect()[0].line_ref == 3
 
 
 def test_append_rows_fills_omitted_columns_only(spark):

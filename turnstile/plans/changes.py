@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions import ntz
+from turnstile.functions.text import fold
 from turnstile.operators import referential as ref
+from turnstile.operators.maintenance import distinct_by
+from turnstile.operators.quality import UNIQUE_KEYS, unique_violations
 from turnstile.schema import RAW_TABLES
-from turnstile.session import checkpoint_root, scratch_dir
+from turnstile.session import checkpoint_root, run_concurrently, scratch_dir
 from turnstile.sources.tables import Tables, read_store, write_table
 
 # Offset added to the id of a renumbered member: far above any id in use.
@@ -271,3 +274,42 @@ def cascade_deletes_to_fixpoint(spark: SparkSession, root: str, out: str | None
     for p in parts[1:]:
         report = report.unionByName(p)
     return report.orderBy("table_name")
+
+
+def merge_duplicate_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge member accounts whose e-mails are equal without regard to case or accents into the oldest one.
+
+    Bookings, check-ins, orders and reviews of the other accounts pass to the
+    one that is kept, and so do their visits. Of its bookings of one class,
+    and of its reviews of one class or trainer, the first stays. Writes the five tables and
+    returns one row per kept account. Merging the result again finds nothing.
+    """
+    db = Tables(spark, root)
+    out = out or scratch_dir(spark, "merge-members")
+    people = distinct_by(db.members, "member_id", "email", "visit_count").withColumn("_email", fold("email"))
+    groups = people.groupBy("_email").agg(F.min("member_id").alias("_keeper"), (F.count("*") - 1).alias("merged"),
+                                          F.sum("visit_count").alias("_visits")).where("merged > 0 AND _email IS NOT NULL")
+    write_table(people.join(groups, "_email").select("member_id", "_keeper", "merged", "_visits"), out, "_merged")
+    merged = read_store(spark, out, "_merged")
+
+    members = db.members.join(merged, "member_id", "left").where("_keeper IS NULL OR member_id = _keeper").withColumn(
+        "visit_count", F.coalesce("_visits", "visit_count").cast("bigint"))
+    write_table(members.select(*db.members.columns), out, "members")
+
+    def moved(name: str) -> None:
+        rows = db[name].join(merged.select("member_id", "_keeper"), "member_id", "left")
+        rows = rows.withColumn("member_id", F.coalesce("_keeper", "member_id"))
+        table = RAW_TABLES[name]
+        if name in UNIQUE_KEYS:
+            second = unique_violations(table, rows.where("_keeper IS NOT NULL").select(*table.column_names).distinct())
+            rows = rows.join(second.select(table.key).distinct(), table.key, "left_anti")
+        write_table(rows.select(*table.column_names), out, name)
+
+    children = {"class_bookings": "bookings", "check_ins": "check_ins", "shop_orders": "orders", "reviews": "reviews"}
+    run_concurrently({name: (lambda n=name: moved(n)) for name in children})
+    kept = merged.where("member_id = _keeper").select("member_id", "merged", F.col("_visits").alias("visit_count"))
+    for name, alias in children.items():
+        counts = _count_children(read_store(spark, out, name), "member_id", RAW_TABLES[name].key, alias, _keys(kept, "member_id"))
+        kept = kept.join(counts.withColumnRenamed("_key", "member_id"), "member_id", "left").withColumn(
+            alias, F.coalesce(alias, F.lit(0)))
+    return kept

@@ -27,8 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions import money, ntz
+from turnstile.functions.text import fold
 from turnstile.operators import maintenance as mt
 from turnstile.operators import quality as q
+from turnstile.operators.defaults import apply_defaults
+from turnstile.operators.numbering import assign_keys
 from turnstile.plans.derived import store_orders, store_products
 from turnstile.schema import CHECK_INS, ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS, Table, foreign_keys, load_levels
 from turnstile.session import checkpoint_root, run_concurrently, scratch_dir
@@ -412,36 +415,36 @@ def place_orders(spark: SparkSession, store: str, headers: DataFrame, lines: Dat
     """Record new sales named by SKU into a store written by :func:`load_gym_store`.
 
     ``headers`` has (sale_ref, member_id) and optionally order_date, status
-    and payment_method; ``lines`` has (sale_ref, line_ref, sku, qty). SKUs
-    are matched to the catalogue without regard to case or accents; a line
-    whose SKU matches no product or more than one is quarantined with rule
-    'lookup:sku'. Orders and lines get dense ids above the store's largest,
-    lines are priced from the catalogue as it stands before the sale, and
-    the sale is booked like :func:`record_sales`. Returns the booked orders.
+    and payment_method; ``lines`` has (sale_ref, line_ref, sku, qty) and optionally a
+    description. ``sale_ref`` and ``line_ref`` are integers. Requests that break a rule of orders go to
+    ``sales_quarantine``; the others get order ids without gaps above the store's
+    largest, by date and reference. SKUs are matched without regard to case or accents. A line goes to
+    ``sales_lines_quarantine`` with rule 'lookup:sku' if its SKU matches no
+    product or several, with 'rejected:sale_ref' if its request was rejected. Other lines are priced from the
+    catalogue and booked like those of :func:`record_sales`. Returns the booked orders with their ``sale_ref``.
     """
-    from turnstile.functions.text import fold
-    from turnstile.operators.defaults import apply_defaults
-    from turnstile.operators.numbering import assign_keys
-
     clock = ntz(load_time) if load_time else F.localtimestamp()
-    products = read_store(spark, store, "products")
-    members = read_store(spark, store, "members")
-    catalogue = products.select(F.col("product_id"), F.col("unit_price"), fold("sku").alias("_sku"))
-    matches = (lines.select("sale_ref", "line_ref", "qty", fold("sku").alias("_sku"))
-               .join(catalogue, "_sku", "left"))
-    resolved = (matches.groupBy("sale_ref", "line_ref", "qty")
-                .agg(F.countDistinct("product_id").alias("_n"), F.min("product_id").alias("product_id"),
-                     F.min("unit_price").alias("unit_price")))
-    priced = resolved.where(F.col("_n") == 1).drop("_n")
-    unknown = resolved.where(F.col("_n") != 1).select("sale_ref", "line_ref", F.lit("lookup:sku").alias("rule"))
-    write_table(unknown, store, "sales_lookup_quarantine", mode="append")
-
-    keyed_orders = assign_keys(headers, read_store(spark, store, "shop_orders").select("order_id"),
-                               ["sale_ref"], "order_id").checkpoint(eager=True)
-    keyed_lines = assign_keys(priced.join(keyed_orders.select("sale_ref", "order_id"), "sale_ref"),
-                              read_store(spark, store, "order_items").select("order_item_id"),
-                              ["order_id", "line_ref"], "order_item_id")
-    orders = apply_defaults(keyed_orders.drop("sale_ref"), SHOP_ORDERS, clock).drop("total_amount")
-    items = apply_defaults(keyed_lines.drop("sale_ref", "line_ref"), ORDER_ITEMS, clock).drop("line_total")
-    return book_sales(spark, store, orders.checkpoint(eager=True), items.checkpoint(eager=True),
-                      members, products, load_time, actor)
+    products, members = read_store(spark, store, "products"), read_store(spark, store, "members")
+    work = scratch_dir(spark, "place-orders")
+    filled = apply_defaults(headers.withColumnRenamed("sale_ref", "order_id"), SHOP_ORDERS, clock).drop("total_amount")
+    write_table(q.judge_additions(SHOP_ORDERS, filled, filled.limit(0), {"members": members})
+                .withColumnRenamed("order_id", "sale_ref").drop("taken_by"), work, "requests")
+    requests = read_store(spark, work, "requests")
+    write_table(requests.where(F.size("rules") > 0), store, "sales_quarantine", mode="append")
+    write_table(assign_keys(requests.where(F.size("rules") == 0).drop("rules"), read_store(spark, store, "shop_orders").select("order_id"),
+                            ["order_date", "sale_ref"], "order_id"), work, "orders")
+    orders = read_store(spark, work, "orders")
+
+    catalogue = products.groupBy(fold("sku").alias("_sku")).agg(
+        F.count("*").alias("_n"), F.min("product_id").alias("product_id"), F.min("unit_price").alias("unit_price"))
+    matched = (lines.withColumn("_sku", fold("sku")).join(catalogue.where("_n = 1"), "_sku", "left")
+               .join(orders.select("sale_ref", "order_id"), "sale_ref", "left").drop("_sku", "_n"))
+    reason = (F.when(F.col("order_id").isNull(), "rejected:sale_ref").when(F.col("product_id").isNull(), "lookup:sku"))
+    write_table(matched.withColumn("rule", reason), work, "lines")
+    matched = read_store(spark, work, "lines")
+    write_table(matched.where("rule IS NOT NULL").select("sale_ref", "line_ref", "sku", "rule"), store, "sales_lines_quarantine", mode="append")
+    write_table(assign_keys(matched.where("rule IS NULL").drop("rule"), read_store(spark, store, "order_items").select("order_item_id"),
+                            ["order_id", "line_ref"], "order_item_id"), work, "items")
+    items = apply_defaults(read_store(spark, work, "items"), ORDER_ITEMS, clock).drop("line_total")
+    booked = book_sales(spark, store, orders.drop("sale_ref"), items, members, products, load_time, actor)
+    return booked.join(orders.select("order_id", "sale_ref"), "order_id")
