@@ -38,11 +38,19 @@ from turnstile.session import checkpoint_root, run_concurrently, scratch_dir
 from turnstile.sources.tables import Tables, read_store, read_store_if_present, rebuild_tables, write_table
 
 
+def _rows_once(db: Tables, table: Table, folder: str) -> DataFrame:
+    """One copy of each raw row, written so that every rule reads only its columns of it."""
+    write_table(q.one_copy(table, db[table.name]), f"{folder}/_distinct", table.name)
+    return read_store(db.spark, f"{folder}/_distinct", table.name)
+
+
 def _validate(spark: SparkSession, root: str, name: str) -> DataFrame:
     db = Tables(spark, root)
     table = RAW_TABLES[name]
     parents = {fk.parent: db[fk.parent] for fk in table.foreign_keys}
-    return q.violations(table, db[name], parents).orderBy(table.key, "rule")
+    several_reads = table.foreign_keys or name in q.UNIQUE_KEYS
+    rows = _rows_once(db, table, scratch_dir(spark, f"validate-{name}")) if several_reads else None
+    return q.violations(table, db[name], parents, rows).orderBy(table.key, "rule")
 
 
 def validate_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -160,10 +168,11 @@ def ingest_strict(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "ingest-strict")
+    rows = run_concurrently({name: (lambda t=table: _rows_once(db, t, out)) for name, table in RAW_TABLES.items()})
     summaries = []
     for name, table in RAW_TABLES.items():
         parents = {fk.parent: db[fk.parent] for fk in table.foreign_keys}
-        bad = q.violations(table, db[name], parents)
+        bad = q.violations(table, db[name], parents, rows[name])
         summaries.append(bad.agg(F.lit(name).alias("table_name"),
                                  F.count(F.lit(1)).alias("violations"),
                                  F.min("rule").alias("first_rule")))
@@ -177,8 +186,7 @@ def ingest_strict(spark: SparkSession, root: str, out: str | None = None) -> Dat
     loaded = [row.table_name for row in report.where(F.col("verdict") == "loaded").select("table_name").collect()]
 
     def load(name: str) -> str:
-        table = RAW_TABLES[name]
-        return write_table(q.canonical_rows(table, q.one_copy(table, db[name])), f"{out}/store", name)
+        return write_table(q.canonical_rows(RAW_TABLES[name], rows[name]), f"{out}/store", name)
 
     run_concurrently({name: (lambda n=name: load(n)) for name in loaded})
     return report.orderBy("table_name")
