@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tests.tables import T0, member, order, line, check_in, write_tables
+from tests.tables import T0, check_in, d, line, member, order, product, write_tables
 from turnstile.plans import additions, changes, ingest
 from turnstile.schema import CLASS_BOOKINGS, MEMBERS, PLANS, RAW_TABLES, REVIEWS, SHOP_ORDERS
 from turnstile.sources.tables import read_store, write_table
@@ -117,3 +117,24 @@ def test_merged_accounts_lose_nothing_and_merge_once(spark, tmp_path):
 def test_raw_rows_are_read_once_for_all_rules(spark, sf0001):
     files = ingest.validate_reviews(spark, sf0001).inputFiles()
     assert not any("/reviews.parquet" in f for f in files)
+
+
+def test_later_batch_of_all_tables_and_the_same_again(spark, tmp_path):
+    raw, later, store, out, again = (str(tmp_path / n) for n in ("raw", "later", "store", "out", "again"))
+    write_tables(spark, raw, {"members": [member(1, "a@example.com")], "products": [product(1, stock=10)], "check_ins": [check_in(1, 1)],
+                              "shop_orders": [order(10, 1)], "order_items": [line(100, 10, 1, qty=2)]})
+    write_tables(spark, later, {
+        "members": [member(1, "a@example.com"), member(2, "A@example.com"), member(3)],   # 2 has the address of 1
+        "check_ins": [check_in(1, 1), check_in(2, 1), check_in(3, 3), check_in(4, 2)], "shop_orders": [order(11, 3), order(12, 2)],
+        "order_items": [line(101, 10, 1), line(102, 11, 1), line(103, 12, 1)]})
+    ingest.load_gym_store(spark, raw, store, T0, "a")
+    batch = {name: read_store(spark, later, name) for name in RAW_TABLES}
+    run = lambda a, b: {r[0]: tuple(r)[1:] for r in additions.update_gym_store(spark, a, batch, b, T0, "a").collect()}
+    got = run(store, out)
+    assert {n: got[n] for n in ("plans", "members", "check_ins", "shop_orders", "order_items", "log_events")} == {
+        "plans": (0, 0, 0), "members": (1, 1, 1), "check_ins": (1, 2, 1), "shop_orders": (1, 1, 1), "order_items": (1, 2, 1), "log_events": (1, 2, 0)}
+    assert {r.member_id: r.visit_count for r in read_store(spark, out, "members").collect()} == {1: 2, 3: 1}
+    assert {r.order_id: r.subtotal for r in read_store(spark, out, "shop_orders").collect()} == {10: d("30.00"), 11: d("10.00")}
+    assert read_store(spark, out, "products").first().stock_qty == 6
+    assert {x[1] for x in run(out, again).values()} == {0}
+    assert _everything(spark, again, *RAW_TABLES, "log_events") == _everything(spark, out, *RAW_TABLES, "log_events")

@@ -1,4 +1,4 @@
-"""Additions to the tables of an existing store: sign-ups, bookings, reviews and orders delivered as text.
+"""Additions to an existing store: sign-ups, bookings, reviews, orders delivered as text, and batches of all tables.
 
 A batch is judged once, by its own rules and against the unique keys of the
 stored rows, and the verdicts are written before anything is added. Rejected rows go
@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions import ntz
+from turnstile.operators import maintenance as mt
 from turnstile.operators import quality as q
-from turnstile.operators.defaults import apply_defaults
+from turnstile.operators.defaults import apply_defaults, with_generated
 from turnstile.operators.numbering import assign_keys
+from turnstile.plans.derived import store_orders, store_products
 from turnstile.plans.ingest import not_stored
-from turnstile.schema import CLASS_BOOKINGS, MEMBERS, REVIEWS, Table
-from turnstile.session import scratch_dir
-from turnstile.sources.tables import read_store, write_table
+from turnstile.schema import ALL_TABLES, CLASS_BOOKINGS, MEMBERS, RAW_TABLES, REVIEWS, Table, load_levels
+from turnstile.session import run_concurrently, scratch_dir
+from turnstile.sources.tables import read_store, rebuild_tables, write_table
 
 
 def _once(rows: DataFrame, label: str) -> DataFrame:
@@ -105,3 +108,51 @@ def load_text(spark: SparkSession, table: Table, text: DataFrame, out: str | Non
     write_table(rows.where(F.size("failed") == 0).select(*typed), out, table.name)
     write_table(rows.where(F.size("failed") > 0).select("text.*", "failed"), out, f"{table.name}_quarantine")
     return rows.drop("text")
+
+
+def update_gym_store(spark: SparkSession, store: str, batch: Mapping[str, DataFrame], out: str | None = None,
+                     load_time: dt.datetime | None = None, actor: str | None = None) -> DataFrame:
+    """Add a later batch of all raw tables to a loaded store, giving a new store under ``out``.
+
+    Batch rows whose id is stored already are skipped. Others are judged with parents first, against
+    the rows that the store and the batch accept. New check-ins, order lines and audit records then move visit
+    counters, stock and the totals of the orders that they touch. The old store is
+    only read, so a run that stopped is simply repeated, and the same batch on the new store adds
+    nothing. Rejected rows go to ``out/<table>_quarantine``. Returns (table_name, rows_before, rows_added, rows_rejected).
+    """
+    out = out or scratch_dir(spark, "updated-store")
+    old = {name: read_store(spark, store, name) for name in ALL_TABLES}
+    new, judged, known = {}, {}, {}
+
+    def judge(name: str) -> None:
+        table = RAW_TABLES[name]
+        fresh = batch[name].join(old[name].select(table.key), table.key, "left_anti")
+        judged[name] = _once(q.judge_additions(table, fresh, old[name], {fk.parent: known[fk.parent] for fk in table.foreign_keys}),
+                             f"judged-{name}")
+        new[name] = q.canonical_rows(table, judged[name].where(F.size("rules") == 0))
+        known[name] = old[name].select(table.key).unionByName(new[name].select(table.key))
+
+    for level in load_levels():
+        run_concurrently({name: (lambda n=name: judge(n)) for name in level})
+
+    every = {name: old[name].unionByName(with_generated(new[name], RAW_TABLES[name])) for name in RAW_TABLES}
+    lines = new["order_items"]
+    records = mt.audit_log(mt.stock_audit(lines, every["products"]), ntz(load_time) if load_time else F.localtimestamp(),
+                           F.lit(actor) if actor is not None else F.current_user(), old["log_events"].select("log_id"))
+    new["log_events"] = _once(records, "new-log-events")
+    rebuild_tables(every | {
+        "members": mt.apply_check_ins(every["members"], new["check_ins"]),
+        "products": store_products(mt.apply_stock(every["products"], lines)),
+        "shop_orders": store_orders(mt.recompute_selected(every["shop_orders"], every["order_items"], lines.select("order_id"))),
+        "log_events": old["log_events"].unionByName(new["log_events"]),
+    } | {f"{name}_quarantine": rows.where(F.size("rules") > 0) for name, rows in judged.items()}, out)
+
+    def count(name: str, rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), F.lit(column).alias("what"))
+
+    marks = [count(name, rows, what) for what, tables in (("before", old), ("added", new)) for name, rows in tables.items()]
+    marks += [count(name, rows.where(F.size("rules") > 0), "rejected") for name, rows in judged.items()]
+    names = spark.createDataFrame([(name,) for name in ALL_TABLES], "table_name string")
+    counted = reduce(DataFrame.unionByName, marks).groupBy("table_name").agg(
+        *[F.count_if(F.col("what") == what).alias(f"rows_{what}") for what in ("before", "added", "rejected")])
+    return names.join(counted, "table_name", "left").na.fill(0)
