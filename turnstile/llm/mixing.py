@@ -69,20 +69,23 @@ def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = SEED,
     maybe never. Rows that are equal in key and text are drawn alike. Documents of a
     null source form a source of their own, null and empty texts count as one
     byte, and an empty table stays empty. The order is by file and position.
+    A row's place in the input is part of what it is ordered by, so that a key repeated in
+    many rows is spread over all files; ``documents`` should be read from files, where places stay the same.
     """
     rates = written(repetition_rates(documents, weights, source, text), "rates")
     table = broadcast_if_small(_with_distribution(rates.where("rate > 0")).select(
         F.struct("source", "draws", "below").alias("_mix")))
     row = documents.select(F.struct("*").alias("_row"), F.col(source).alias("_source"),
-                           F.xxhash64(F.lit(seed), F.col(key), F.when(F.col(key).isNull(), F.col(text))).alias("_id"))
+                           F.xxhash64(F.lit(seed), F.col(key), F.when(F.col(key).isNull(), F.col(text))).alias("_id"),
+                           F.monotonically_increasing_id().alias("_at"))
     joined = row.join(table, F.col("_source").eqNullSafe(F.col("_mix.source")))
-    draws = joined.select("_row", "_id", "_mix.below", F.explode(F.sequence(F.lit(1), F.col("_mix.draws"))).alias("_draw"))
+    draws = joined.select("_row", "_id", "_at", "_mix.below", F.explode(F.sequence(F.lit(1), F.col("_mix.draws"))).alias("_draw"))
     uniform = F.shiftrightunsigned(F.xxhash64("_id", "_draw"), 11) / F.lit(float(1 << 53))
     copies = draws.withColumn("_uniform", uniform).withColumn(
         "_copies", F.size(F.filter("below", lambda p: p <= F.col("_uniform"))))
     shuffled = copies.where("_copies > 0").select(
-        "_row", "_id", "_draw", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    return (shuffled.select("_row", F.xxhash64("_id", "_draw", "_copy", F.lit("order")).alias("_order"))
+        "_row", "_id", "_at", "_draw", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    return (shuffled.select("_row", F.xxhash64("_id", "_at", "_draw", "_copy", F.lit("order")).alias("_order"))
             .repartition("_order").sortWithinPartitions("_order").select("_row.*"))
 
 
