@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm import bpe, embeddings, host_rules, language_model, licenses, mixing, quality, simhash, toxicity, url_filter
 from turnstile.llm.components import connected_components
+from turnstile.llm.staging import labelled_texts
 
 SCHEMA = "doc_id bigint, text string, source string, ids string"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -113,6 +114,22 @@ def test_mixing_reaches_target_shares(spark):
     assert mixed.columns == docs.columns
 
 
+def test_mixing_spreads_a_repeated_key(spark):
+    rows = [(i if i % 3 else 7, f"text {i}", "s", "") for i in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    weights = spark.createDataFrame([("s", 1.0)], "source string, weight double")
+    draws = ([r.doc_id == 7 for r in mixing.mix_sources(docs, weights, seed).collect()] for seed in range(20))
+    repeated = next(hits for hits in draws if any(hits))  # other seeds leave the key out
+    assert sum(a != b for a, b in zip(repeated, repeated[1:])) > 500
+
+
+def test_repeated_examples_count_once(spark):
+    texts = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "c")] + [(4, "d")] * 50, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, None), (4, 1), (4, 1)], "doc_id bigint, label int")
+    rows = labelled_texts(texts, labels, "label", 10).collect()
+    assert sorted((r.key, r.text, r.label) for r in rows) == [(1, "b", 1), (2, None, 0), (4, "d", 1)]
+
+
 def test_language_model_base_is_exact_and_the_model_is_normalised(docs):
     model = language_model.fit(docs)
     counts, end = Counter(), object()

@@ -29,9 +29,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: in
     """Texts of at most ``most`` labelled documents, chosen by a hash of their keys: columns ``key``, ``text``, ``label``.
 
     Keys are chosen before texts are read, so the documents are scanned once
-    and never shuffled. Null labels are left out; of different labels for a key the largest counts.
+    and only the chosen ones are shuffled. Null labels are left out. Of different labels or
+    texts for a key the largest counts, so a key gives one row however often it is repeated.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
               .agg(F.max(label).alias("label")).orderBy(F.xxhash64("_key"), "_key").limit(most))
-    return documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(
-        F.broadcast(chosen), F.col("key") == F.col("_key")).drop("_key")
+    texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("key") == F.col("_key")).groupBy("key").agg(
+        F.max("text").alias("text"), F.first("label").alias("label"))

@@ -54,14 +54,21 @@ class Index(NamedTuple):
     prior: float                # share of toxic texts among those without a term
 
 
+def _find(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the known terms, and the position there of each that is."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    hits = np.flatnonzero(known[at] == hashes)
+    return hits, at[hits]
+
+
 def vectors(column: pa.Array, known: np.ndarray):
     """For each text, the positions in ``known`` of the terms that it holds and how often."""
     for piece in pieces(column):
         hashes, first = terms(*piece)
-        at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-        hits = np.flatnonzero(known[at] == hashes) if len(known) else np.zeros(0, np.int64)
+        hits, found = _find(hashes, known)
         cut = np.searchsorted(hits, first).tolist()
-        found = at[hits]
         for a, b in zip(cut, cut[1:]):
             yield np.unique(found[a:b], return_counts=True) if b > a else (found[a:b], found[a:b])
 
@@ -95,21 +102,26 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
     left out. Without examples of both classes every score is the share of toxic ones.
     """
     def distinct(texts: pa.Array) -> pa.Array:
-        found = []
+        found, times = [], []
         for piece in pieces(texts):
             hashes, first = terms(*piece)
-            found += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first, first[1:])]
-        return pa.array(found, pa.list_(pa.int64()))
+            for a, b in zip(first, first[1:]):
+                own, n = np.unique(hashes[a:b], return_counts=True)
+                found.append(own.view(np.int64))
+                times.append(n)
+        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))], ["hashes", "times"])
 
     is_toxic = F.col(label) > 0
     sizes = labels.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
     chosen = labels.where(~is_toxic).orderBy(F.xxhash64(key)).limit(EXAMPLES).unionByName(
         labels.where(is_toxic).orderBy(F.xxhash64(key)).limit(EXAMPLES))
     examples = labelled_texts(documents, chosen, label, 2 * EXAMPLES, key, text).select(
-        F.col("key").cast("bigint"), (F.col("label") > 0).alias("toxic"), "text",
-        F.arrow_udf(distinct, "array<bigint>")("text").alias("terms")).toArrow().sort_by("key")
+        F.col("key").cast("bigint"), (F.col("label") > 0).alias("toxic"),
+        F.arrow_udf(distinct, "hashes array<bigint>, times array<bigint>")("text").alias("terms")).select(
+        "key", "toxic", "terms.*").toArrow().sort_by("key")
     toxic = examples["toxic"].to_numpy().astype(bool)
-    known = _telling_terms([np.asarray(t.values).view(np.uint64) for t in examples["terms"]], toxic)
+    own_terms = [np.asarray(t.values).view(np.uint64) for t in examples["hashes"]]
+    known = _telling_terms(own_terms, toxic)
 
     def count(batches):
         n = np.zeros(len(known) + 1, np.int64)
@@ -124,7 +136,10 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
     n[counts.iloc[:, 0].to_numpy(np.int64)] = counts.iloc[:, 1]
     idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 1e-3
 
-    found = list(vectors(examples["text"], known))
+    found = []
+    for hashes, times in zip(own_terms, examples["times"]):
+        hits, at = _find(hashes, known)
+        found.append((at, np.asarray(times.values)[hits]))
     stands = np.array([sizes[int(t)] / max(1, np.sum(toxic == t)) for t in toxic])
     without = np.array([not len(at) for at, _ in found], bool)
     prior = (stands[without & toxic].sum() + 0.01) / (stands[without].sum() + 1)
