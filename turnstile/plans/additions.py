@@ -21,10 +21,10 @@ from turnstile.operators import quality as q
 from turnstile.operators.defaults import apply_defaults, with_generated
 from turnstile.operators.numbering import assign_keys
 from turnstile.plans.derived import store_orders, store_products
-from turnstile.plans.ingest import not_stored
 from turnstile.schema import ALL_TABLES, CLASS_BOOKINGS, MEMBERS, RAW_TABLES, REVIEWS, Table, load_levels
 from turnstile.session import run_concurrently, scratch_dir
-from turnstile.sources.tables import read_store, rebuild_tables, write_table
+from turnstile.sources.batches import finish_batch, not_stored
+from turnstile.sources.tables import read_store, read_store_if_present, rebuild_tables, write_table
 
 
 def _once(rows: DataFrame, label: str) -> DataFrame:
@@ -35,6 +35,7 @@ def _once(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _add(spark: SparkSession, store: str, table: Table, batch: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    finish_batch(spark, store)
     stored = read_store(spark, store, table.name)
     # Rows of this batch that an earlier run added do not stand in their own way.
     others = stored.join(batch.select(table.key), table.key, "left_anti")
@@ -77,6 +78,7 @@ def record_members(spark: SparkSession, store: str, signups: DataFrame, plans: D
     accents, is refused; so the same sign-ups again add nobody. Returns
     (signup_id, verdict, member_id, status, visit_count).
     """
+    finish_batch(spark, store)
     clock = ntz(load_time) if load_time else F.localtimestamp()
     stored = read_store(spark, store, "members")
     filled = apply_defaults(signups.withColumnRenamed("signup_id", "member_id"), MEMBERS, clock)
@@ -116,11 +118,13 @@ def update_gym_store(spark: SparkSession, store: str, batch: Mapping[str, DataFr
 
     Batch rows whose id is stored already are skipped. Others are judged with parents first, against
     the rows that the store and the batch accept. New check-ins, order lines and audit records then move visit
-    counters, stock and the totals of the orders that they touch. The old store is
-    only read, so a run that stopped is simply repeated, and the same batch on the new store adds
+    counters, stock and the totals of the orders that they touch. Once an interrupted change to it
+    is finished, the old store is only read, so a run that stopped is simply repeated, and the same batch on the new store adds
     nothing. Rejected rows go to ``out/<table>_quarantine``. Returns (table_name, rows_before, rows_added, rows_rejected).
     """
     out = out or scratch_dir(spark, "updated-store")
+    finish_batch(spark, store)
+    placed = read_store_if_present(spark, store, "placed_sales")
     old = {name: read_store(spark, store, name) for name in ALL_TABLES}
     new, judged, known = {}, {}, {}
 
@@ -145,7 +149,8 @@ def update_gym_store(spark: SparkSession, store: str, batch: Mapping[str, DataFr
         "products": store_products(mt.apply_stock(every["products"], lines)),
         "shop_orders": store_orders(mt.recompute_selected(every["shop_orders"], every["order_items"], lines.select("order_id"))),
         "log_events": old["log_events"].unionByName(new["log_events"]),
-    } | {f"{name}_quarantine": rows.where(F.size("rules") > 0) for name, rows in judged.items()}, out)
+    } | {f"{name}_quarantine": rows.where(F.size("rules") > 0) for name, rows in judged.items()}
+      | ({"placed_sales": placed} if placed is not None else {}), out)
 
     def count(name: str, rows: DataFrame, column: str) -> DataFrame:
         return rows.select(F.lit(name).alias("table_name"), F.lit(column).alias("what"))

@@ -35,6 +35,7 @@ from turnstile.operators.numbering import assign_keys
 from turnstile.plans.derived import store_orders, store_products
 from turnstile.schema import CHECK_INS, ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS, Table, foreign_keys, load_levels
 from turnstile.session import checkpoint_root, run_concurrently, scratch_dir
+from turnstile.sources.batches import finish_batch, not_stored, write_batch
 from turnstile.sources.tables import Tables, read_store, read_store_if_present, rebuild_tables, write_table
 
 
@@ -295,36 +296,28 @@ def with_new_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.unionByName(new.select(*[F.col(c) for c in stored.columns if c in new.columns]), allowMissingColumns=True)
 
 
-def not_stored(spark: SparkSession, out: str, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is not in a written table yet, so that a replayed batch adds nothing."""
-    stored = read_store_if_present(spark, out, name)
-    return rows if stored is None else rows.join(stored.select(key).distinct(), key, "left_anti").select(*rows.columns)
-
-
 def record_check_ins(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Take a batch of door check-ins into the store and bring visit counters up to date.
 
     Accepted check-ins are appended to ``out/check_ins``; rejected ones go to
     ``out/check_ins_quarantine`` with their rules; ``out/members`` gets the
     new counts. Check-ins already in the store are skipped, so a replayed
-    batch is not counted twice.
+    batch is not counted twice. If a run stops half-way, the next one finishes its changes first.
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "record-check-ins")
+    finish_batch(spark, out)
     members = with_new_rows(_base(spark, out, "members", db.members), mt.distinct_by(db.members, "member_id"), "member_id")
     accepted, quarantined = split_check_ins(db.check_ins, members)
     quarantined = not_stored(spark, out, "check_ins_quarantine", quarantined, "check_in_id")
-    checkpoint_root(spark)
-    quarantined = quarantined.checkpoint(eager=True)  # it reads the members that are written below
     seen = read_store_if_present(spark, out, "check_ins")
     if seen is not None:
         accepted = accepted.join(seen.select("check_in_id"), "check_in_id", "left_anti")
     checkpoint_root(spark)
     accepted = accepted.checkpoint(eager=True)
-    updated = mt.apply_check_ins(members, accepted).checkpoint(eager=True)
-    write_table(accepted.select(*CHECK_INS.column_names), out, "check_ins", mode="append")
-    write_table(quarantined, out, "check_ins_quarantine", mode="append")
-    write_table(updated, out, "members")
+    write_batch(spark, out, {"members": mt.apply_check_ins(members, accepted)}, {
+        "check_ins": (accepted.select(*CHECK_INS.column_names), ["check_in_id"]),
+        "check_ins_quarantine": (quarantined, ["check_in_id"])})
     return read_store(spark, out, "members").select("member_id", "visit_count").orderBy("member_id")
 
 
@@ -339,14 +332,15 @@ def record_sales(spark: SparkSession, root: str, out: str | None = None,
     """
     db = Tables(spark, root)
     out = out or scratch_dir(spark, "record-sales")
+    finish_batch(spark, out)
     return book_sales(spark, out, db.shop_orders, db.order_items,
                       _base(spark, out, "members", db.members), _base(spark, out, "products", db.products),
                       load_time, actor)
 
 
 def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFrame, members: DataFrame,
-               products: DataFrame, load_time: dt.datetime | None = None, actor: str | None = None
-               ) -> DataFrame:
+               products: DataFrame, load_time: dt.datetime | None = None, actor: str | None = None,
+               requests: DataFrame | None = None, quarantines: dict | None = None) -> DataFrame:
     """Validate and book order headers and lines into the store at ``out``.
 
     Orders and lines already in the store are skipped, so a replayed batch
@@ -354,8 +348,8 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
     line total, orders with recomputed amounts), rejected ones go to the
     quarantine tables with their rules, merchandise stock is reduced, and one
     audit record per merchandise line is appended with log ids above the
-    existing ones. The products table is rewritten last, from a checkpointed
-    copy, so no write replaces a table another step still reads.
+    existing ones. All tables change as one batch (see :mod:`turnstile.sources.batches`), together with
+    ``placed_sales``, if ``requests`` gives the ``sale_ref`` of each order, and with further ``quarantines``.
     """
     work = scratch_dir(spark, "book-sales-work")
     orders_ok, orders_bad = q.split(SHOP_ORDERS, orders, {"members": members}, work, ignore=("repeat",))
@@ -387,34 +381,37 @@ def book_sales(spark: SparkSession, out: str, orders: DataFrame, items: DataFram
             all_lines = lines_ok.select(*columns).unionByName(
                 booked_lines.join(touched, "order_id", "left_semi").select(*columns))
             again = booked_orders.join(touched, "order_id", "left_semi")
-            untouched = booked_orders.join(touched, "order_id", "left_anti").checkpoint(eager=True)
+            untouched = booked_orders.join(touched, "order_id", "left_anti")
             orders_ok = orders_ok.unionByName(again.select(*orders_ok.columns))
     subtotals = mt.order_subtotals(all_lines)
     totals = mt.with_amounts(orders_ok, subtotals).join(
         subtotals.select("order_id", "n_lines"), "order_id", "left").checkpoint(eager=True)
-    new_products = store_products(mt.apply_stock(products, lines_ok)).checkpoint(eager=True)
+    new_products = store_products(mt.apply_stock(products, lines_ok))
     clock = ntz(load_time) if load_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()
     logs = read_store_if_present(spark, out, "log_events")
     existing_logs = logs.select("log_id") if logs is not None else None
-    audit = mt.audit_log(mt.stock_audit(lines_ok, products), clock, who, existing_logs).checkpoint(eager=True)
+    audit = mt.audit_log(mt.stock_audit(lines_ok, products), clock, who, existing_logs)
 
-    orders_bad = not_stored(spark, out, "shop_orders_quarantine", orders_bad, "order_id").checkpoint(eager=True)
+    orders_bad = not_stored(spark, out, "shop_orders_quarantine", orders_bad, "order_id")
     lines_bad = lines_bad.unionByName(orphaned.select(*lines_bad.columns))
-    lines_bad = not_stored(spark, out, "order_items_quarantine", lines_bad, "order_item_id").checkpoint(eager=True)
-
+    lines_bad = not_stored(spark, out, "order_items_quarantine", lines_bad, "order_item_id")
+    report = totals.select("order_id", "member_id", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+                           "subtotal", "tax_amount", "total_amount")
+
+    replaced = {"_sales_report": report, "products": new_products}
+    appended = {
+        "order_items": (_generated("order_items", lines_ok), ["order_item_id"]),
+        "shop_orders_quarantine": (orders_bad, ["order_id"]),
+        "order_items_quarantine": (lines_bad, ["order_item_id"]),
+        "log_events": (audit, ["log_id"])} | (quarantines or {})
     if untouched is None:
-        write_table(store_orders(totals), out, "shop_orders", mode="append")
+        appended["shop_orders"] = store_orders(totals), ["order_id"]
     else:
-        write_table(untouched.unionByName(store_orders(totals)), out, "shop_orders")
-    write_table(_generated("order_items", lines_ok), out, "order_items", mode="append")
-    write_table(orders_bad, out, "shop_orders_quarantine", mode="append")
-    write_table(lines_bad, out, "order_items_quarantine", mode="append")
-    write_table(audit, out, "log_events", mode="append")
-    write_table(totals.select("order_id", "member_id",
-                              F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-                              "subtotal", "tax_amount", "total_amount"), out, "_sales_report")
-    write_table(new_products, out, "products")
+        replaced["shop_orders"] = untouched.unionByName(store_orders(totals))
+    if requests is not None:
+        appended["placed_sales"] = report.join(requests.select("order_id", "sale_ref"), "order_id"), ["sale_ref"]
+    write_batch(spark, out, replaced, appended)
     return read_store(spark, out, "_sales_report").orderBy("order_id")
 
 
@@ -429,8 +426,14 @@ def place_orders(spark: SparkSession, store: str, headers: DataFrame, lines: Dat
     largest, by date and reference. SKUs are matched without regard to case or accents. A line goes to
     ``sales_lines_quarantine`` with rule 'lookup:sku' if its SKU matches no
     product or several, with 'rejected:sale_ref' if its request was rejected. Other lines are priced from the
-    catalogue and booked like those of :func:`record_sales`. Returns the booked orders with their ``sale_ref``.
+    catalogue and booked like those of :func:`record_sales`. Requests placed before are skipped with their lines, so the
+    same ones again change nothing. Returns the orders of all accepted requests with their ``sale_ref``.
     """
+    finish_batch(spark, store)
+    headers = headers.withColumn("sale_ref", F.col("sale_ref").cast("bigint"))
+    lines = lines.withColumns({ref: F.col(ref).cast("bigint") for ref in ("sale_ref", "line_ref")})
+    asked = headers.select("sale_ref").distinct()
+    headers, lines = (not_stored(spark, store, "placed_sales", rows, "sale_ref") for rows in (headers, lines))
     clock = ntz(load_time) if load_time else F.localtimestamp()
     products, members = read_store(spark, store, "products"), read_store(spark, store, "members")
     work = scratch_dir(spark, "place-orders")
@@ -438,7 +441,7 @@ def place_orders(spark: SparkSession, store: str, headers: DataFrame, lines: Dat
     write_table(q.judge_additions(SHOP_ORDERS, filled, filled.limit(0), {"members": members})
                 .withColumnRenamed("order_id", "sale_ref").drop("taken_by"), work, "requests")
     requests = read_store(spark, work, "requests")
-    write_table(requests.where(F.size("rules") > 0), store, "sales_quarantine", mode="append")
+    refused = not_stored(spark, store, "sales_quarantine", requests.where(F.size("rules") > 0), "sale_ref")
     write_table(assign_keys(requests.where(F.size("rules") == 0).drop("rules"), read_store(spark, store, "shop_orders").select("order_id"),
                             ["order_date", "sale_ref"], "order_id"), work, "orders")
     orders = read_store(spark, work, "orders")
@@ -450,9 +453,11 @@ def place_orders(spark: SparkSession, store: str, headers: DataFrame, lines: Dat
     reason = (F.when(F.col("order_id").isNull(), "rejected:sale_ref").when(F.col("product_id").isNull(), "lookup:sku"))
     write_table(matched.withColumn("rule", reason), work, "lines")
     matched = read_store(spark, work, "lines")
-    write_table(matched.where("rule IS NOT NULL").select("sale_ref", "line_ref", "sku", "rule"), store, "sales_lines_quarantine", mode="append")
+    refused_lines = not_stored(spark, store, "sales_lines_quarantine", matched.where("rule IS NOT NULL").select(
+        "sale_ref", "line_ref", "sku", "rule"), "sale_ref", "line_ref")
     write_table(assign_keys(matched.where("rule IS NULL").drop("rule"), read_store(spark, store, "order_items").select("order_item_id"),
                             ["order_id", "line_ref"], "order_item_id"), work, "items")
     items = apply_defaults(read_store(spark, work, "items"), ORDER_ITEMS, clock).drop("line_total")
-    booked = book_sales(spark, store, orders.drop("sale_ref"), items, members, products, load_time, actor)
-    return booked.join(orders.select("order_id", "sale_ref"), "order_id")
+    book_sales(spark, store, orders.drop("sale_ref"), items, members, products, load_time, actor, orders, {
+        "sales_quarantine": (refused, ["sale_ref"]), "sales_lines_quarantine": (refused_lines, ["sale_ref", "line_ref"])})
+    return read_store(spark, store, "placed_sales").join(asked, "sale_ref", "left_semi")

@@ -12,6 +12,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from turnstile.schema import ALL_TABLES, Table
 
@@ -100,10 +101,13 @@ def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
-def read_store_if_present(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """A store table, or None when it has not been written yet (on any filesystem)."""
+def read_store_if_present(spark: SparkSession, root: str, name: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """A store table, or None when it has not been written yet (on any filesystem).
+
+    With a schema, a folder whose first write never finished reads as an empty table.
+    """
     try:
-        return read_store(spark, root, name)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(f"{root.rstrip('/')}/{name}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
