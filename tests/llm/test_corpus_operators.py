@@ -173,14 +173,31 @@ def test_classifiers_separate_held_out_texts(spark, kind):
 def test_nearest_examples_are_exact():
     rnd = np.random.default_rng(2)
     weights = np.where(rnd.random((40, 256)) < 0.1, rnd.random((40, 256)), 0).astype(np.float32)
-    slot = np.arange(1, 161).reshape(40, 4)
-    pool = np.vstack([np.zeros((1, 64), np.float32), weights.reshape(160, 64)])
-    index = toxicity.Index(None, None, pool.max(1)[slot], slot, pool, None, None, None, 0.0)
-    for _ in range(50):
-        at, q = np.sort(rnd.choice(40, 5, replace=False)), rnd.random(5)
-        best, cosines = toxicity.nearest(at, q, index)
-        every = np.sort((q @ weights[at])[q @ weights[at] > 0])[::-1][:toxicity.NEIGHBOURS]
-        assert np.allclose(cosines, every)
+    weights[20:, 50:] = 0  # half of the terms are rare
+    at, example = np.nonzero(weights)
+    index = toxicity.arrange(example, at, weights[at, example], 256, 40)
+    assert 0 < len(index.matrix) < 40
+    held = np.stack([np.sort(rnd.choice(40, 5, replace=False)) for _ in range(50)])
+    q = rnd.random((50, 5))
+    best, cosines = toxicity.nearest(50, np.repeat(np.arange(50), 5), held.ravel(), q.ravel(), index)
+    for i in range(50):
+        every = q[i] @ weights[held[i]]
+        assert np.allclose(cosines[i][cosines[i] > 0], np.sort(every[every > 0])[::-1][:toxicity.NEIGHBOURS], atol=2e-6)
+        assert np.allclose(every[best[i]], cosines[i])
+
+
+def test_a_toxic_word_of_few_examples_is_found(spark):
+    """Two labelled texts hold a made-up toxic word; a copy of one and a new text with the word resemble them."""
+    rnd = random.Random(5)
+    filler = lambda: " ".join(rnd.choices([f"w{i}" for i in range(200)], k=20))
+    rows = [(i, filler() + " grumpf" * (i % 5 == 0), int(i % 5 == 0)) for i in range(200)]
+    rows += [(200, "zarnok " + filler(), 1), (201, filler() + " zarnok", 1), (202, "brelliq vostam", 1)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    index = toxicity.fit(labelled, labelled, labelled, label="label")
+    texts = spark.createDataFrame([(rows[200][1],), ("brelliq vostam",), (filler(),)], "text string")
+    copy, rare, clean = (r.t for r in texts.select(toxicity.toxicity(F.col("text"), index).alias("t")).collect())
+    assert copy.evidence[0] == 200 and rare.evidence[0] == 202
+    assert min(copy.score, rare.score) >= toxicity.THRESHOLD > clean.score
 
 
 def test_license_notices_with_changes_and_spans(spark):

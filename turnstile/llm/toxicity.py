@@ -1,13 +1,13 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell toxic examples from clean
-ones: whole words, and the first bytes of words, which catch their inflected
-forms. Document frequencies come from the whole corpus. An inverted index
-over the examples keeps each term's weights in blocks of examples with the
-largest weight of each block. Blocks are searched in the order of the best
-cosine they can hold, until no other one can reach the nearest examples
-found, so the nearest examples are exact. They vote with their cosine as weight,
-and the vote counts as far as the nearest one resembles the text.
+Texts are TF-IDF vectors over all terms of the examples: whole words, and the
+first bytes of words, which catch their inflected forms. Document frequencies
+come from the whole corpus. Each term also weighs as much as it tells toxic
+examples from clean ones, so a rare toxic word counts for more than many common
+ones. Cosines with all examples are computed for many texts at once: terms that many
+examples hold are rows of a matrix, the others lists of the examples that hold
+them. The nearest examples vote with their cosine as weight, and the vote counts as
+far as the nearest one resembles the text.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from turnstile.llm.staging import labelled_texts
 from turnstile.llm.words import WITH_PUNCTUATION, find_words, hash_spans, pieces
 
-# Labelled examples of each class in the index, and terms that tell them apart, at most.
+# Labelled examples of each class in the index, at most.
 EXAMPLES = 1_500
-TERMS = 2_000
-# Least log-likelihood ratio by which a term must tell the classes apart.
-EVIDENCE = 25.0
+# Weight of a term that tells nothing about the classes, as a log-likelihood ratio.
+NO_EVIDENCE = 1e-3
 STEMS = 4, 7  # bytes
-BLOCK = 64
+# A term is a row of the matrix if at least one in so many examples holds it.
+SPARSE = 32
+TOGETHER = 128  # texts
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 
@@ -40,14 +41,22 @@ def terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.stack([words, *(h + np.uint64(n) for h, n in zip(stems, STEMS))], 1).ravel(), (1 + len(STEMS)) * found.first
 
 
+class Weights(NamedTuple):
+    """Weights of terms in examples: rows of a matrix for frequent terms, lists for the others."""
+
+    row: np.ndarray             # by term, its row in the matrix or -1
+    matrix: np.ndarray
+    first: np.ndarray           # by term, where its list begins; one more entry than terms
+    examples: np.ndarray
+    listed: np.ndarray
+
+
 class Index(NamedTuple):
-    """Terms by hash with their inverse document frequencies, and the blocks of the examples' weights."""
+    """Terms by hash with what they weigh, and the examples' weights, votes, classes and keys."""
 
     terms: np.ndarray           # sorted hashes
-    idf: np.ndarray
-    largest: np.ndarray         # by term and block
-    slot: np.ndarray            # by term and block, the row in weights; row 0 holds zeros
-    weights: np.ndarray
+    scale: np.ndarray           # inverse document frequency times evidence
+    entries: tuple[np.ndarray, np.ndarray, np.ndarray]  # example, term and weight, by term
     votes: np.ndarray           # by example, how many texts of its class it stands for
     toxic: np.ndarray
     keys: np.ndarray
@@ -64,34 +73,41 @@ def _find(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def vectors(column: pa.Array, known: np.ndarray):
-    """For each text, the positions in ``known`` of the terms that it holds and how often."""
+    """For each piece, how many texts it has, and the text, position in ``known`` and count of each term they hold."""
     for piece in pieces(column):
         hashes, first = terms(*piece)
         hits, found = _find(hashes, known)
-        cut = np.searchsorted(hits, first).tolist()
-        for a, b in zip(cut, cut[1:]):
-            yield np.unique(found[a:b], return_counts=True) if b > a else (found[a:b], found[a:b])
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))[hits]
+        held, times = np.unique(text * len(known) + found, return_counts=True)
+        yield len(first) - 1, *np.divmod(held, max(1, len(known))), times
 
 
-def _weigh(at: np.ndarray, times: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(times)) * idf[at]
-    return weights / np.sqrt(weights @ weights)
+def _weigh(text: np.ndarray, at: np.ndarray, times: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Weights of the terms of each text, as a vector of length one."""
+    weights = (1 + np.log(times)) * scale[at]
+    return weights / np.sqrt(np.bincount(text, weights * weights))[text]
 
 
-def _telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Hashes of the terms whose presence tells toxic from clean examples best."""
-    if not len(texts) or toxic.all() or not toxic.any():
-        return np.zeros(0, np.uint64)
-    hashes, at = np.unique(np.concatenate(texts), return_inverse=True)
-    label = np.repeat(toxic, [len(t) for t in texts])
-    n = np.stack([np.bincount(at[~label], minlength=len(hashes)), np.bincount(at[label], minlength=len(hashes))])
+def _evidence(example: np.ndarray, at: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio by which the presence of each term tells toxic from clean examples."""
+    label = toxic[example]
+    n = np.stack([np.bincount(at[~label], minlength=at.max() + 1), np.bincount(at[label], minlength=at.max() + 1)])
     size = np.array([[np.sum(~toxic)], [np.sum(toxic)]])
     total, ratio = size.sum(), 0
     for seen, all_seen in ((n, n.sum(0)), (size - n, total - n.sum(0))):
         expected = size * all_seen / total
         ratio = ratio + 2 * (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))).sum(0)
-    best = np.argsort(-ratio, kind="stable")[:TERMS]
-    return np.sort(hashes[best[ratio[best] >= EVIDENCE]])
+    return np.maximum(ratio, 0) + NO_EVIDENCE
+
+
+def arrange(example: np.ndarray, at: np.ndarray, weights: np.ndarray, examples: int, known: int) -> Weights:
+    """Put the weights of terms in examples, given in the order of ``at``, into a matrix and lists."""
+    often = np.bincount(at, minlength=known) * SPARSE >= max(1, examples)
+    row = np.where(often, np.cumsum(often) - 1, -1)
+    matrix = np.zeros((often.sum(), examples), np.float32)
+    frequent = often[at]
+    matrix[row[at[frequent]], example[frequent]] = weights[frequent]
+    return Weights(row, matrix, np.searchsorted(at[~frequent], np.arange(known + 1, dtype=at.dtype)), example[~frequent], weights[~frequent])
 
 
 def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str = "text", label: str = "toxic",
@@ -109,7 +125,7 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
                 own, n = np.unique(hashes[a:b], return_counts=True)
                 found.append(own.view(np.int64))
                 times.append(n)
-        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))], ["hashes", "times"])
+        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32()))], ["hashes", "times"])
 
     is_toxic = F.col(label) > 0
     sizes = labels.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
@@ -117,63 +133,62 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
         labels.where(is_toxic).orderBy(F.xxhash64(key)).limit(EXAMPLES))
     examples = labelled_texts(documents, chosen, label, 2 * EXAMPLES, key, text).select(
         F.col("key").cast("bigint"), (F.col("label") > 0).alias("toxic"),
-        F.arrow_udf(distinct, "hashes array<bigint>, times array<bigint>")("text").alias("terms")).select(
+        F.arrow_udf(distinct, "hashes array<bigint>, times array<int>")("text").alias("terms")).select(
         "key", "toxic", "terms.*").toArrow().sort_by("key")
     toxic = examples["toxic"].to_numpy().astype(bool)
-    own_terms = [np.asarray(t.values).view(np.uint64) for t in examples["hashes"]]
-    known = _telling_terms(own_terms, toxic)
+    sets = examples["hashes"].combine_chunks()
+    example = np.repeat(np.arange(len(toxic)), sets.value_lengths().to_numpy().astype(np.int64))
+    hashes, times = sets.flatten().to_numpy().view(np.uint64), examples["times"].combine_chunks().flatten().to_numpy()
+    if toxic.all() or not toxic.any():
+        example, hashes, times = example[:0], hashes[:0], times[:0]
+    known, at = np.unique(hashes, return_inverse=True)
 
     def count(batches):
         n = np.zeros(len(known) + 1, np.int64)
         for batch in batches:
             n[-1] += batch.num_rows
-            for at, _ in vectors(batch.column(0), known):
-                n[at] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], ["term", "n"])
+            for _, _, held, _ in vectors(batch.column(0), known):
+                n[:-1] += np.bincount(held, minlength=len(known))
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], ["term", "n"])
 
     counts = corpus.select(F.col(text).cast("string")).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n")).toPandas()
     n = np.zeros(len(known) + 1)
     n[counts.iloc[:, 0].to_numpy(np.int64)] = counts.iloc[:, 1]
-    idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 1e-3
+    scale = np.log((1 + n[-1]) / (1 + n[:-1])) + 1e-3
+    if len(known):
+        scale *= _evidence(example, at, toxic)
 
-    found = []
-    for hashes, times in zip(own_terms, examples["times"]):
-        hits, at = _find(hashes, known)
-        found.append((at, np.asarray(times.values)[hits]))
     stands = np.array([sizes[int(t)] / max(1, np.sum(toxic == t)) for t in toxic])
-    without = np.array([not len(at) for at, _ in found], bool)
+    without = np.bincount(example, minlength=len(toxic)) == 0
     prior = (stands[without & toxic].sum() + 0.01) / (stands[without].sum() + 1)
-    # Examples with the same terms side by side make blocks whose largest weights say more.
-    use = sorted(np.flatnonzero(~without), key=lambda i: found[i][0].tolist())
-    blocks = -(-len(use) // BLOCK)
-    slot, pool = np.zeros((len(known), blocks), np.int32), [np.zeros(BLOCK, np.float32)]
-    for place, i in enumerate(use):
-        at, times = found[i]
-        for t, w in zip(at, _weigh(at, times, idf)):
-            if not slot[t, place // BLOCK]:
-                slot[t, place // BLOCK] = len(pool)
-                pool.append(np.zeros(BLOCK, np.float32))
-            pool[slot[t, place // BLOCK]][place % BLOCK] = w
-    weights = np.array(pool)
-    pad = blocks * BLOCK - len(use)
-    use = np.array(use, np.int64)
-    return Index(known, idf, weights.max(1)[slot], slot, weights, np.pad(stands[use], (0, pad)), np.pad(toxic[use], (0, pad)),
-                 np.pad(examples["key"].to_numpy()[use], (0, pad)), float(prior))
-
-
-def nearest(at: np.ndarray, weights: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and cosines of the nearest examples, nearest first; the first ones of equal cosine."""
-    bounds = weights @ index.largest[at]
-    best, cosines = np.zeros(0, np.int64), np.zeros(0)
-    for block in np.argsort(-bounds, kind="stable"):
-        if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-6:
-            break
-        own = weights @ index.weights[index.slot[at, block]]
-        hits = np.flatnonzero(own > 0)
-        best, cosines = np.append(best, block * BLOCK + hits), np.append(cosines, own[hits])
-        order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-        best, cosines = best[order], cosines[order]
-    return best, cosines
+    use = np.flatnonzero(~without)
+    example = np.searchsorted(use, example)
+    weights, order = _weigh(example, at, times, scale), np.argsort(at, kind="stable")
+    entries = example[order].astype(np.int32), at[order].astype(np.int32), weights[order].astype(np.float32)
+    return Index(known, scale, entries, stands[use], toxic[use], examples["key"].to_numpy()[use], float(prior))
+
+
+def nearest(texts: int, text: np.ndarray, at: np.ndarray, weights: np.ndarray, index: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and cosines of the examples nearest to each text, nearest first; the first ones of equal cosine.
+
+    ``text``, ``at`` and ``weights`` give the terms of all texts.
+    """
+    examples = index.matrix.shape[1]
+    row = index.row[at]
+    frequent = row >= 0
+    rows = np.zeros((texts, len(index.matrix)), np.float32)
+    rows[text[frequent], row[frequent]] = weights[frequent]
+    text, at, weights = text[~frequent], at[~frequent], weights[~frequent]
+    n = index.first[at + 1] - index.first[at]
+    entry = np.arange(n.sum()) + np.repeat(index.first[at] - np.cumsum(n) + n, n)
+    cosines = rows @ index.matrix + np.bincount(
+        np.repeat(text * examples, n) + index.examples[entry], np.repeat(weights, n) * index.listed[entry], texts * examples).reshape(texts, examples)
+    # Cosines that differ only by rounding are equal; the position then decides.
+    order = np.arange(examples) - np.rint(cosines * 1e6).astype(np.int64) * examples
+    best = np.argpartition(order, NEIGHBOURS - 1, 1)[:, :NEIGHBOURS] if examples > NEIGHBOURS else np.tile(np.arange(examples), (texts, 1))
+    best = np.take_along_axis(best, np.argsort(np.take_along_axis(order, best, 1), 1), 1)
+    return best, np.take_along_axis(cosines, best, 1)
 
 
 def toxicity(text: Column, index: Index) -> Column:
@@ -182,16 +197,17 @@ def toxicity(text: Column, index: Index) -> Column:
     A text that resembles no example, such as a null or empty one, gets the share of toxic texts among such.
     """
     def score(texts: pa.Array) -> pa.Array:
-        scores, evidence, seen = [], [], {}
-        for at, times in vectors(texts, index.terms):
-            name = at.tobytes() + times.tobytes()
-            if name not in seen:
-                near, cosines = nearest(at, _weigh(at, times, index.idf), index) if len(at) else (at, np.zeros(0))
-                votes, alike = cosines * index.votes[near], min(1.0, cosines.max(initial=0.0))
-                share = votes @ index.toxic[near] / votes.sum() if len(near) else 0.0
-                seen[name] = float(alike * share + (1 - alike) * index.prior), index.keys[near]
-            scores.append(seen[name][0])
-            evidence.append(seen[name][1])
+        # Made here because the matrix is several times as large as the entries that travel.
+        scores, evidence, arranged = [], [], arrange(*index.entries, len(index.keys), len(index.terms))
+        for n, text, at, times in vectors(texts, index.terms):
+            weights = _weigh(text, at, times, index.scale)
+            for low in range(0, n, TOGETHER):
+                a, b = np.searchsorted(text, [low, low + TOGETHER])
+                near, cosines = nearest(min(TOGETHER, n - low), text[a:b] - low, at[a:b], weights[a:b], arranged)
+                votes, alike = cosines * index.votes[near], np.minimum(1.0, cosines.max(1, initial=0.0))
+                share = (votes * index.toxic[near]).sum(1) / np.maximum(votes.sum(1), 1e-30)
+                scores.extend((alike * share + (1 - alike) * index.prior).tolist())
+                evidence.extend(index.keys[own[c > 0]] for own, c in zip(near, cosines))
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 
     return F.arrow_udf(score, "score double, evidence array<bigint>")(text.cast("string"))
