@@ -200,6 +200,16 @@ def test_a_toxic_word_of_few_examples_is_found(spark):
     assert min(copy.score, rare.score) >= toxicity.THRESHOLD > clean.score
 
 
+def test_repeated_labels_leave_room_for_other_examples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "EXAMPLES", 20)
+    texts = spark.createDataFrame([(i, f"word{i} {'bad' if i % 2 else 'good'}") for i in range(40)], "doc_id bigint, text string")
+    labels = texts.select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    often = labels.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(10)))).drop("n").union(
+        spark.range(50).select(F.lit(None).cast("bigint"), F.col("id") % 2))
+    index = toxicity.fit(texts, often, texts, label="label")
+    assert sorted(index.keys) == list(range(40)) and set(index.votes) == {1.0}
+
+
 def test_license_notices_with_changes_and_spans(spark):
     long = licenses.NOTICES["MIT"][2]
     changed = long.replace("free of charge", "gratis").replace("Software", "Program", 1).upper()

@@ -114,7 +114,7 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
         key: str = "doc_id") -> Index:
     """Index labelled documents, at most ``EXAMPLES`` of each class, with document frequencies from the whole corpus.
 
-    Examples are chosen by a hash of their keys. Rows with a null label are
+    Examples are chosen by a hash of their keys. Rows with a null key or label are
     left out. Without examples of both classes every score is the share of toxic ones.
     """
     def distinct(texts: pa.Array) -> pa.Array:
@@ -127,10 +127,12 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
                 times.append(n)
         return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32()))], ["hashes", "times"])
 
+    # A key counts once however often it is repeated, and as toxic if any of its rows says so.
+    labels = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias(label))
     is_toxic = F.col(label) > 0
     sizes = labels.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
-    chosen = labels.where(~is_toxic).orderBy(F.xxhash64(key)).limit(EXAMPLES).unionByName(
-        labels.where(is_toxic).orderBy(F.xxhash64(key)).limit(EXAMPLES))
+    chosen = labels.where(~is_toxic).orderBy(F.xxhash64(key), key).limit(EXAMPLES).unionByName(
+        labels.where(is_toxic).orderBy(F.xxhash64(key), key).limit(EXAMPLES))
     examples = labelled_texts(documents, chosen, label, 2 * EXAMPLES, key, text).select(
         F.col("key").cast("bigint"), (F.col("label") > 0).alias("toxic"),
         F.arrow_udf(distinct, "hashes array<bigint>, times array<int>")("text").alias("terms")).select(
