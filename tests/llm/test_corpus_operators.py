@@ -12,6 +12,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -223,6 +224,12 @@ def test_license_notices_with_changes_and_spans(spark):
     assert [r.n for r in rows[2:]] == [[], [], []]
 
 
+def test_short_notices_are_found():
+    texts = ["(c) Some Name. ALL RIGHTS RESERVED.", "all rights are reserved seats", "All rights"]
+    found = licenses.find_notices(pa.array(texts), licenses.index_templates(licenses.NOTICES), licenses.MIN_COVERAGE)
+    assert [[texts[i][n["start"]:n["end"]] for n in own] for i, own in enumerate(found)] == [["ALL RIGHTS RESERVED"], [], []]
+
+
 def test_similar_embeddings_equal_all_pairs(spark):
     rnd = np.random.default_rng(4)
     centres = rnd.normal(size=(12, 16))

@@ -1,6 +1,6 @@
 """License notices in texts: which license, how much of its notice, and where.
 
-Templates are cut into runs of five words; winnowing keeps the run with the
+Templates are cut into runs of five words, or one run if they are shorter; winnowing keeps the run with the
 smallest hash of every few, as an inverted index from hash to place. Runs of a
 text that the index knows pick candidate regions. Each region is
 aligned with its template word by word within a band around the places where
@@ -47,6 +47,7 @@ NOTICES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "All-Rights-Reserved": ["All rights reserved."],
 }
 
 # Words are letters and digits; punctuation only separates them.
@@ -56,38 +57,39 @@ _KINDS = np.where(WITH_PUNCTUATION == 2, 0, PLAIN).astype(np.uint8)
 class Templates(NamedTuple):
     licenses: list[str]
     words: list[np.ndarray]
+    lengths: list[int]          # of the runs, in words
     runs: np.ndarray            # sorted hashes of the kept runs
     template: np.ndarray        # template of each
     place: np.ndarray           # word where it begins there
 
 
-def _runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each run of words that lies within one text, and where it begins."""
-    n = len(words) - RUN + 1
+def _runs(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each run of ``length`` words that lies within one text, and where it begins."""
+    n = len(words) - length + 1
     if n < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     hashes = words[:n].copy()
-    for k in range(1, RUN):
+    for k in range(1, length):
         hashes = mix(hashes * np.uint64(3) + words[k:n + k])
     text = np.searchsorted(first, np.arange(len(words)), "right")
-    inside = np.flatnonzero(text[:n] == text[RUN - 1:])
+    inside = np.flatnonzero(text[:n] == text[length - 1:])
     return hashes[inside], inside
 
 
 def index_templates(notices: dict[str, list[str]]) -> Templates:
-    """Index the notices of each license; a notice needs at least five words."""
+    """Index the notices of each license; a notice needs at least one word."""
     licenses, texts = zip(*((name, text) for name, own in notices.items() for text in own))
     words, kept = [], {}
     for t, text in enumerate(texts):
         data = np.frombuffer(text.encode(), np.uint8)
         found = find_words(data, np.array([0, len(data)]), _KINDS)
         words.append(hash_spans(data, found.starts, found.ends)[0])
-        hashes, places = _runs(words[-1], found.first)
+        hashes, places = _runs(words[-1], found.first, min(RUN, len(words[-1])))
         for i in range(max(1, len(hashes) - WINDOW + 1)):
             least = i + int(np.argmin(hashes[i:i + WINDOW]))
             kept[int(hashes[least]), t, int(places[least])] = None
     runs, template, place = zip(*sorted(kept))
-    return Templates(list(licenses), words, np.array(runs, np.uint64), np.array(template), np.array(place))
+    return Templates(list(licenses), words, sorted({min(RUN, len(w)) for w in words}), np.array(runs, np.uint64), np.array(template), np.array(place))
 
 
 def align(template: np.ndarray, region: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -109,34 +111,50 @@ def align(template: np.ndarray, region: np.ndarray, shift: int) -> tuple[int, in
     return int(best[-1] // unit), int(best[-1] % unit), int(np.argmax(best == best[-1])) - 1
 
 
+def _copies(template: np.ndarray, words: np.ndarray, seeds: list[tuple[int, int]], low: int, high: int, least: float):
+    """Copies of a template between two places: how many of its words it has, and its first and last place.
+
+    ``seeds`` are the places of known runs, in order, and where the template would begin for each.
+    """
+    todo = [(0, len(seeds), low, high)]
+    while todo:
+        i, j, low, high = todo.pop()
+        if i >= j:
+            continue
+        begin = seeds[i][1]
+        start = max(low, begin - BAND)
+        n, a, b = align(template, words[start:max(start, min(high, begin + len(template) + BAND))], begin - start)
+        if n and n >= least * len(template):
+            yield n, start + a, start + b
+        while i < j and seeds[i][1] - begin <= BAND:  # later runs of the same region
+            i += 1
+        todo.append((i, j, low, high))
+
+
 def find_notices(texts: pa.Array, templates: Templates, least: float) -> list[list[dict]]:
     """Notices in each text with at least a share ``least`` of their words, in order; where several overlap, the fullest."""
     result = []
     for data, bounds in pieces(texts):
         found = find_words(data, bounds, _KINDS)
         words, = hash_spans(data, found.starts, found.ends)
-        runs, places = _runs(words, found.first)
-        hits = places[np.isin(runs, templates.runs)]
-        row = np.searchsorted(found.first, hits, "right") - 1
-        regions: dict[tuple, list] = {}
-        for place, text in zip(hits.tolist(), row.tolist()):
-            run = runs[np.searchsorted(places, place)]
+        hits = []
+        for length in templates.lengths:
+            runs, places = _runs(words, found.first, length)
+            known = np.isin(runs, templates.runs)
+            hits.append((places[known], runs[known]))
+        places, runs = (np.concatenate(x) for x in zip(*hits))
+        row = np.searchsorted(found.first, places, "right") - 1
+        seeds: dict[tuple, list] = {}
+        for place, text, run in zip(places.tolist(), row.tolist(), runs):
             for k in range(np.searchsorted(templates.runs, run), np.searchsorted(templates.runs, run, "right")):
-                t, begin = int(templates.template[k]), place - int(templates.place[k])
-                own = regions.setdefault((text, t), [])
-                if not own or begin - own[-1] > BAND:  # else a later run of the same notice
-                    own.append(begin)
+                t = int(templates.template[k])
+                seeds.setdefault((text, t), []).append((place, place - int(templates.place[k])))
         notices = [[] for _ in range(len(bounds) - 1)]
-        for (text, t), begins in regions.items():
-            template = templates.words[t]
-            for begin in begins:
-                low = max(int(found.first[text]), begin - BAND)
-                high = min(int(found.first[text + 1]), begin + len(template) + BAND)
-                n, a, b = align(template, words[low:high], begin - low)
-                if n >= least * len(template):
-                    notices[text].append({
-                        "license": templates.licenses[t], "coverage": n / len(template), "words": n,
-                        "start": int(found.starts[low + a] - bounds[text]), "end": int(found.ends[low + b] - bounds[text])})
+        for (text, t), own in seeds.items():
+            for n, a, b in _copies(templates.words[t], words, sorted(own), int(found.first[text]), int(found.first[text + 1]), least):
+                notices[text].append({
+                    "license": templates.licenses[t], "coverage": n / len(templates.words[t]), "words": n,
+                    "start": int(found.starts[a] - bounds[text]), "end": int(found.ends[b] - bounds[text])})
         for own in notices:
             chosen: list[dict] = []
             for x in sorted(own, key=lambda x: (-x["words"] * x["coverage"], x["start"], x["license"])):
