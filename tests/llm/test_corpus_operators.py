@@ -262,6 +262,15 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     assert [i for i, blocked in sorted(got.items()) if blocked] == [1, 3, 4] and len(got) == len(urls) + 1
 
 
+def test_captures_without_a_key_keep_their_own_verdicts(spark):
+    day = dt.datetime(2024, 1, 3)
+    events = spark.createDataFrame([("bad.com", dt.datetime(2024, 1, 1), True)], "entry string, at timestamp, listed boolean")
+    rows = spark.createDataFrame([(None, "http://bad.com/x", day), (None, "http://ok.com", day), (None, None, None), (1, "http://ok.com", day),
+                                  (1, "http://a.bad.com", day)], "page_id bigint, url string, fetched_at timestamp")
+    got = [(r.page_id, r.blocked) for r in url_filter.judge_captures(rows, events).collect()]
+    assert sorted(got, key=str) == [(1, False), (1, True), (None, False), (None, False), (None, True)]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

@@ -51,12 +51,13 @@ def judge_captures(captures: DataFrame, events: DataFrame, key: str = "page_id",
                    fetched_at: str = "fetched_at") -> DataFrame:
     """Verdict on every capture: columns ``key``, ``fetched_at``, ``blocked`` and ``entries``, those that held and covered it.
 
-    Captures without a URL or a fetch time are not blocked. Repeated rows give one verdict.
+    Captures without a URL or a fetch time are not blocked. Every row gives one verdict, also if its key is null or repeated.
     """
-    seen = captures.select(F.col(key).alias(key), F.col(url).alias("_url"), F.col(fetched_at).alias("fetched_at"))
-    named = seen.select(key, "fetched_at", F.explode_outer(url_keys(F.col("_url"))).alias("_key"))
+    seen = captures.select(F.col(key).alias(key), F.col(url).alias("_url"), F.col(fetched_at).alias("fetched_at"),
+                           F.monotonically_increasing_id().alias("_row"))
+    named = seen.select("_row", key, "fetched_at", F.explode_outer(url_keys(F.col("_url"))).alias("_key"))
     held = validity_intervals(events)
     joined = named.join(held, (F.col("_key") == F.col("entry")) & (F.col("fetched_at") >= F.col("since"))
                         & (F.col("fetched_at") < F.col("until")), "left")
-    return joined.groupBy(key, "fetched_at").agg(F.sort_array(F.collect_set("entry")).alias("entries")).select(
+    return joined.groupBy("_row", key, "fetched_at").agg(F.sort_array(F.collect_set("entry")).alias("entries")).select(
         key, "fetched_at", (F.size("entries") > 0).alias("blocked"), "entries")
