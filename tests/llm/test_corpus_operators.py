@@ -230,6 +230,15 @@ def test_short_notices_are_found():
     assert [[texts[i][n["start"]:n["end"]] for n in own] for i, own in enumerate(found)] == [["ALL RIGHTS RESERVED"], [], []]
 
 
+@pytest.mark.parametrize("notice", ["Released under the MIT License", "All rights reserved"])
+def test_each_of_adjacent_notices_is_found(notice):
+    for copies in (2, 3, 7, 40):
+        text = "before it\n" + f"{notice}.\n" * copies + "after it"
+        own, = licenses.find_notices(pa.array([text]), licenses.index_templates(licenses.NOTICES), licenses.MIN_COVERAGE)
+        assert [n["start"] for n in own] == [10 + i * (len(notice) + 2) for i in range(copies)]
+        assert {text[n["start"]:n["end"]] for n in own} == {notice}
+
+
 def test_similar_embeddings_equal_all_pairs(spark):
     rnd = np.random.default_rng(4)
     centres = rnd.normal(size=(12, 16))

@@ -9,6 +9,7 @@ they met, which tolerates changed, missing and added words.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from typing import NamedTuple
 
 import numpy as np
@@ -112,7 +113,7 @@ def align(template: np.ndarray, region: np.ndarray, shift: int) -> tuple[int, in
 
 
 def _copies(template: np.ndarray, words: np.ndarray, seeds: list[tuple[int, int]], low: int, high: int, least: float):
-    """Copies of a template between two places: how many of its words it has, and its first and last place.
+    """Every copy of a template between two places: how many of its words it has, and its first and last place.
 
     ``seeds`` are the places of known runs, in order, and where the template would begin for each.
     """
@@ -125,10 +126,14 @@ def _copies(template: np.ndarray, words: np.ndarray, seeds: list[tuple[int, int]
         start = max(low, begin - BAND)
         n, a, b = align(template, words[start:max(start, min(high, begin + len(template) + BAND))], begin - start)
         if n and n >= least * len(template):
-            yield n, start + a, start + b
-        while i < j and seeds[i][1] - begin <= BAND:  # later runs of the same region
-            i += 1
-        todo.append((i, j, low, high))
+            a, b = start + a, start + b
+            yield n, a, b
+            # Other copies may stand right before and after this one.
+            todo += [(i, bisect_left(seeds, (a,), i, j), low, a), (bisect_left(seeds, (b + 1,), i, j), j, b + 1, high)]
+        else:
+            while i < j and seeds[i][1] - begin <= BAND:  # later runs of the same region
+                i += 1
+            todo.append((i, j, low, high))
 
 
 def find_notices(texts: pa.Array, templates: Templates, least: float) -> list[list[dict]]:
