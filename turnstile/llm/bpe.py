@@ -30,6 +30,10 @@ from turnstile.llm.words import hash_spans, pieces
 
 # Code points that count as white space between slices.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+# Letters and numbers that Unicode 16 added, which Python's own character data may not know yet.
+NEW_LETTERS = ("1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B 1138E 11390-113B5 "
+               "113B7 113D1 113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C 18CFF 1E5D0-1E5ED 1E5F0")
+NEW_NUMBERS = "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA"
 # English endings cut off after an apostrophe.
 SHORT_ENDINGS = "stmd"
 LONG_ENDINGS = ("re", "ve", "ll")
@@ -74,6 +78,10 @@ def _tables() -> tuple[np.ndarray, ...]:
         kind = unicodedata.category(chr(code))[0]
         if kind in "LN":
             classes[code] = LETTER if kind == "L" else NUMBER
+    for added, kind in ((NEW_LETTERS, LETTER), (NEW_NUMBERS, NUMBER)):
+        for span in added.split():
+            low, _, high = span.partition("-")
+            classes[int(low, 16):int(high or low, 16) + 1] = kind
     classes[[ord(c) for c in WHITE_SPACE]] = BLANK
     classes[ord(" ")], classes[ord("'")] = SPACE, APOSTROPHE
     functions = [tuple(_step(s, state)[0] for state in STATES) for s in SYMBOLS]
@@ -270,7 +278,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @cache
-def _vocabulary(path: str) -> Vocabulary:
+def load_vocabulary(path: str) -> Vocabulary:
+    """Vocabulary of a file of ranks, read once by each worker."""
     return Vocabulary(read_ranks(path))
 
 
@@ -311,7 +320,7 @@ def encode_documents(documents: DataFrame, ranks_path: str, text: str = "text")
     null text is encoded as an empty one, which has no tokens. Every row stays,
     repeated ones too; an input column named ``tokens`` is replaced.
     """
-    encode = F.arrow_udf(lambda texts: encode_texts(texts, _vocabulary(ranks_path)), "ids binary, offsets binary")
+    encode = F.arrow_udf(lambda texts: encode_texts(texts, load_vocabulary(ranks_path)), "ids binary, offsets binary")
     return documents.withColumn("tokens", encode(F.col(text).cast("string")))
 
 
@@ -322,7 +331,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str, tokens: str = "tokens"
     Null tokens decode to no bytes.
     """
     def decode(column: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(ranks_path)
+        vocabulary = load_vocabulary(ranks_path)
         parts = [pa.array([], pa.binary())]
         for at in range(0, len(column), 128):  # few texts at a time are held as Python values
             ids, offsets = (c.slice(at, 128).to_pylist() for c in column.flatten())
