@@ -45,7 +45,7 @@ def brute_force(rows: list[tuple], least: int, best: int) -> set[tuple]:
 @pytest.mark.parametrize("least,best,shard", [(30, 2_000, 2_000_000), (3, 20, 500)])
 def test_collocations_equal_counting_every_phrase(spark, monkeypatch, least, best, shard):
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard)
-    monkeypatch.setattr(phrases, "LEAST", least)
+    monkeypatch.setattr(phrases, "INDEX_WORDS", shard // 3)
     rows = some_rows()
     texts = spark.createDataFrame(rows, "lang string, text string, n int").repartition(3)
     expected = brute_force(rows, least, best)

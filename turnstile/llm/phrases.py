@@ -6,7 +6,8 @@ Texts are gathered in shards of bounded size, and each shard gets an FM-index
 over the ids of its frequent words, for the text and for its reverse. All
 phrases of a length are intervals of the index; extending all intervals by one
 word, to the left or to the right, gives all phrases that are a word longer,
-with their counts. Counts of phrases are then summed over the shards.
+with their counts. Counts are then summed over the shards, first those of pairs:
+only phrases all of whose pairs are frequent can be frequent themselves.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ from turnstile.operators.numbering import number_rows
 LONGEST = 4                  # words
 LEAST = 30                   # occurrences
 BEST = 2_000                 # phrases reported for each language
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 4_000_000      # words that share one list of words
+INDEX_WORDS = 1_000_000      # words in one index
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _KINDS = np.ones(256, np.uint8)
@@ -123,7 +126,12 @@ def read_shards(documents: DataFrame, text: str = "text", lang: str = "lang") ->
             ids, count = np.unique(every, return_counts=True)  # 0, the break, comes first
             keys, first = np.unique(known, return_index=True)
             langs, words = zip(*(spelled[i] for i in first)) if len(keys) else ((), ())
-            yield rows_of(sequence=[np.searchsorted(ids, every).astype("<i4").tobytes()])
+            local = np.searchsorted(ids, every).astype("<i4")
+            breaks, low = np.append(np.flatnonzero(local == 0), len(local)), 0
+            while low < len(local):  # each index begins with a break
+                high = breaks[min(np.searchsorted(breaks, low + INDEX_WORDS), len(breaks) - 1)]
+                yield rows_of(sequence=[local[low:high].tobytes()])
+                low = high
             yield rows_of(lang=langs, word=words, local=np.arange(1, len(words) + 1), n=count[1:])
 
         for batch in batches:
@@ -156,17 +164,18 @@ def read_shards(documents: DataFrame, text: str = "text", lang: str = "lang") ->
     return written(rows.mapInArrow(run, "shard bigint, lang string, word string, local int, n bigint, sequence binary"), "word-shards")
 
 
-def count_phrases(shards: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Phrases of two to ``LONGEST`` frequent words in all shards: the ids of their words, 0 for none, and their count."""
+def count_phrases(shards: DataFrame, frequent: DataFrame, least: int = LEAST) -> DataFrame:
+    """Phrases of two to four frequent words that occur ``least`` times in all shards: their words' ids, 0 for none, and count."""
     own = shards.where("local IS NOT NULL").select("shard", "lang", "word", "local").join(frequent.select("lang", "word", "id"), ["lang", "word"])
     names = [f"w{i}" for i in range(1, LONGEST + 1)]
 
     def mine(sequences: pa.Table, words: pa.Table) -> pa.Table:
+        known, size = words["local"].to_numpy(), pc.max(words["local"]).as_py() or 0
         tables = [pa.table({c: pa.array([], pa.int64() if c == "n" else pa.int32()) for c in [*names, "n"]})]
         for sequence in sequences["sequence"].to_pylist():
             local = np.frombuffer(sequence, "<i4")
-            ids = np.zeros(int(local.max()) + 1, np.int64)
-            ids[words["local"].to_numpy()] = words["id"].to_numpy()
+            ids = np.zeros(max(size, int(local.max())) + 1, np.int64)
+            ids[known] = words["id"].to_numpy()
             kept = np.where(ids[local] > 0, local, 0)
             kept = kept[np.append(True, (kept[1:] > 0) | (kept[:-1] > 0))]
             for found in PhraseIndex(kept).phrases():
@@ -175,9 +184,14 @@ def count_phrases(shards: DataFrame, frequent: DataFrame) -> DataFrame:
         return pa.concat_tables(tables)
 
     sequences = shards.where("sequence IS NOT NULL").select(F.col("shard").alias("of"), "sequence")
-    found = sequences.groupBy("of").cogroup(own.select("shard", "local", "id").groupBy("shard")).applyInArrow(
-        mine, ", ".join(f"{w} int" for w in names) + ", n bigint")
-    return found.groupBy(*names).agg(F.sum("n").alias("n"))
+    found = written(sequences.groupBy("of").cogroup(own.select("shard", "local", "id").groupBy("shard")).applyInArrow(
+        mine, ", ".join(f"{w} int" for w in names) + ", n bigint"), "phrases")
+    pairs = written(found.where("w3 = 0").groupBy("w1", "w2").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-pairs")
+    # A longer phrase is no more frequent than the pairs in it.
+    longer, first, second = found.where("w3 > 0"), pairs.select("w1", "w2"), pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"))
+    longer = longer.join(first, ["w1", "w2"], "left_semi").join(second, ["w2", "w3"], "left_semi")
+    longer = longer.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return longer.unionByName(pairs.select("w1", "w2", F.lit(0).alias("w3"), F.lit(0).alias("w4"), "n"))
 
 
 def _phrase(*words: Column | str) -> Column:
@@ -200,7 +214,7 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", l
     counted = shards.where("local IS NOT NULL")
     words = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     words = written(number_rows(words, ["lang", "word"], "id").withColumn("id", F.col("id").cast("int")), "frequent-words")
-    phrases = written(count_phrases(shards, words).where(F.col("n") >= least), "frequent-phrases")
+    phrases = written(count_phrases(shards, words, least), "frequent-phrases")
     w1, w2, w3, w4 = (F.col(f"w{i}") for i in range(1, 5))
 
     # Only phrases that are one word longer matter: a still longer one is no more frequent than these.
