@@ -8,14 +8,14 @@ from decimal import Decimal
 
 import duckdb
 
-from turnstile.schema import RAW_TABLES
+from turnstile.schema import LOG_ARCHIVE, PRICE_CHANGES, RAW_TABLES, REVIEW_CHANGES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """In-process DuckDB with every raw table of ``root`` as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in [*RAW_TABLES, *(t.name for t in (REVIEW_CHANGES, PRICE_CHANGES, LOG_ARCHIVE))]:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

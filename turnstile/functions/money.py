@@ -31,9 +31,9 @@ def line_amount(qty: Column | str = "qty", unit_price: Column | str = "unit_pric
     return (_c(qty).cast("decimal(20,0)") * _c(unit_price)).cast("decimal(28,2)")
 
 
-def tax_of(subtotal: Column | str, rate: Decimal = TAX_RATE) -> Column:
+def tax_of(subtotal: Column | str, rate: Decimal = TAX_RATE, amount: str = AMOUNT) -> Column:
     """Tax on a subtotal, rounded half up to cents once per order."""
-    return F.round(_c(subtotal) * F.lit(rate), 2).cast(AMOUNT)
+    return F.round(_c(subtotal) * F.lit(rate), 2).cast(amount)
 
 
 def revenue_sum(col: Column | str) -> Column:

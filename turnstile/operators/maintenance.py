@@ -129,31 +129,32 @@ def order_subtotals(items: DataFrame) -> DataFrame:
     """
     lines = distinct_by(items, "order_item_id", "order_id", "qty", "unit_price")
     return (lines.groupBy("order_id")
-            .agg(F.sum(money.line_total()).alias("line_subtotal"),
+            .agg(F.sum(money.line_amount()).alias("line_subtotal"),
                  F.count(F.lit(1)).alias("n_lines")))
 
 
-def with_amounts(orders: DataFrame, subtotals: DataFrame, rate: Decimal = TAX_RATE) -> DataFrame:
+def with_amounts(orders: DataFrame, subtotals: DataFrame, rate: Decimal = TAX_RATE, amount: str = money.AMOUNT) -> DataFrame:
     """Orders with subtotal, tax_amount and total_amount recomputed from their lines.
 
     An order with at least one priced line gets the sum of its line totals and
     the tax on it, rounded half up once per order; any other order keeps its
-    stored amounts. ``total_amount`` is always subtotal plus tax.
+    stored amounts. ``total_amount`` is always subtotal plus tax. Amounts have
+    the type ``amount``; reports take a wide one, which no raw line exceeds.
     """
     joined = orders.join(subtotals.select("order_id", "line_subtotal"), "order_id", "left")
     has_lines = F.col("line_subtotal").isNotNull()
     return (joined
-            .withColumn("subtotal", F.when(has_lines, F.col("line_subtotal").cast(money.AMOUNT))
+            .withColumn("subtotal", F.when(has_lines, F.col("line_subtotal").cast(amount))
                         .otherwise(F.col("subtotal")))
-            .withColumn("tax_amount", F.when(has_lines, money.tax_of("line_subtotal", rate))
+            .withColumn("tax_amount", F.when(has_lines, money.tax_of("line_subtotal", rate, amount))
                         .otherwise(F.col("tax_amount")))
-            .withColumn("total_amount", (F.col("subtotal") + F.col("tax_amount")).cast(money.AMOUNT))
+            .withColumn("total_amount", (F.col("subtotal") + F.col("tax_amount")).cast(amount))
             .drop("line_subtotal"))
 
 
-def recompute_totals(orders: DataFrame, items: DataFrame, rate: Decimal = TAX_RATE) -> DataFrame:
+def recompute_totals(orders: DataFrame, items: DataFrame, rate: Decimal = TAX_RATE, amount: str = money.AMOUNT) -> DataFrame:
     """Every distinct order with amounts recomputed from its distinct lines (idempotent)."""
-    return with_amounts(distinct_by(orders, "order_id"), order_subtotals(items), rate)
+    return with_amounts(distinct_by(orders, "order_id"), order_subtotals(items), rate, amount)
 
 
 def recompute_selected(orders: DataFrame, items: DataFrame, chosen: DataFrame,

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions import money
 from turnstile.functions.text import canonical_label
 from turnstile.operators.maintenance import distinct_by, recompute_totals
 from turnstile.schema import PRODUCT_CATEGORIES
 from turnstile.sources.tables import Tables
 
 
-def order_totals(db: Tables) -> DataFrame:
+def order_totals(db: Tables, amount: str = money.REVENUE) -> DataFrame:
     """Every distinct order with recomputed subtotal, tax_amount and total_amount."""
-    return recompute_totals(db.shop_orders, db.order_items)
+    return recompute_totals(db.shop_orders, db.order_items, amount=amount)
 
 
 def month_key(col: Column | str) -> Column:

@@ -25,7 +25,7 @@ LINE_COLUMNS = ["order_id", "line_no", "sku", "product_name", "category", "qty",
 
 def invoice_head_of(db: Tables) -> DataFrame:
     members = members_once(db, "first_name", "last_name", "email")
-    return (order_totals(db).join(members, "member_id")
+    return (order_totals(db, money.AMOUNT).join(members, "member_id")
             .select("order_id", "order_date", "member_id",
                     full_name("first_name", "last_name").alias("member_name"),
                     F.col("email").alias("member_email"),

@@ -209,6 +209,28 @@ LOG_EVENTS = Table("log_events", (
     Col("details", "string"),
 ))
 
+# What arrives beside the tables of the store: edits of stored reviews, the catalogue's price history,
+# and the log of the application used before.
+REVIEW_CHANGES = Table("review_changes", (
+    Col("change_id", "bigint", required=True),
+    Col("review_id", "bigint", required=True),
+    Col("changed_at", TS, required=True),
+    Col("target_type", "string", required=True, labels=REVIEW_TARGETS),
+    Col("class_id", "bigint"),
+    Col("trainer_id", "bigint"),
+    Col("rating", "smallint", required=True),
+    Col("comment", "string", max_len=400),
+))
+
+PRICE_CHANGES = Table("price_changes", (
+    Col("price_change_id", "bigint", required=True),
+    Col("product_id", "bigint", required=True),
+    Col("valid_from", TS, required=True),
+    Col("unit_price", MONEY),
+))
+
+LOG_ARCHIVE = Table("log_archive", LOG_EVENTS.columns)
+
 # Raw tables in foreign-key order: every parent precedes its children.
 RAW_TABLES: dict[str, Table] = {t.name: t for t in (
     PLANS, PRODUCTS, TRAINERS, MEMBERS, GYM_CLASSES, CLASS_BOOKINGS, CHECK_INS,

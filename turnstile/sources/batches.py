@@ -18,7 +18,7 @@ from turnstile.session import scratch_dir
 from turnstile.sources.tables import read_store, read_store_if_present, write_table
 
 OPEN_BATCH = "_open_batch"
-# An empty key means that the rows replace the table; others are appended.
+# An empty key means that the rows replace the table, a null one that they replace the months they hold; others are appended.
 STEPS = "folder string, table_name string, key array<string>"
 
 
@@ -33,19 +33,21 @@ def not_stored(spark: SparkSession, store: str, name: str, rows: DataFrame, *key
 
 
 def write_batch(spark: SparkSession, store: str, replaced: Mapping[str, DataFrame],
-                appended: Mapping[str, tuple[DataFrame, list[str]]]) -> None:
+                appended: Mapping[str, tuple[DataFrame, list[str]]], months: Mapping[str, DataFrame] | None = None) -> None:
     """Replace some tables of a store and append to others, given new rows and the key that tells them apart.
 
+    Tables in ``months`` lie in folders by their column ``ym``; only folders of months that the new rows hold are replaced.
     The rows may be computed from the tables that they change.
     """
     folder = scratch_dir(spark, "batch")
     changes = {name: (rows, []) for name, rows in replaced.items()} | dict(appended)
+    changes |= {name: (rows, None) for name, rows in (months or {}).items()}
     for name, (rows, _) in changes.items():
         write_table(rows, folder, name)
     steps = [(folder, name, key) for name, (_, key) in changes.items()]
     write_table(spark.createDataFrame(steps, STEPS).coalesce(1), store, OPEN_BATCH)
     for _, name, key in steps:
-        write_table(read_store(spark, folder, name), store, name, mode="append" if key else "overwrite")
+        _change(read_store(spark, folder, name), store, name, key)
     _close(spark, store)
 
 
@@ -55,13 +57,22 @@ def finish_batch(spark: SparkSession, store: str) -> None:
     open_steps: Iterable = steps.collect() if steps is not None else []  # one row for each table
     for folder, name, key in open_steps:
         rows = read_store(spark, folder, name)
-        if key:
-            write_table(not_stored(spark, store, name, rows, *key), store, name, mode="append")
-        else:
-            write_table(rows, store, name)
+        _change(not_stored(spark, store, name, rows, *key) if key else rows, store, name, key)
     if open_steps:
         _close(spark, store)
 
 
+def _change(rows: DataFrame, store: str, name: str, key: list[str] | None) -> None:
+    if key is None:
+        write_months(rows, store, name)
+    else:
+        write_table(rows, store, name, mode="append" if key else "overwrite")
+
+
+def write_months(rows: DataFrame, store: str, name: str) -> None:
+    """Write rows in folders by ``ym``, replacing only the months that they hold."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ym").parquet(f"{store.rstrip('/')}/{name}")
+
+
 def _close(spark: SparkSession, store: str) -> None:
     write_table(spark.createDataFrame([], STEPS), store, OPEN_BATCH)

@@ -16,9 +16,12 @@ which let a reader skip every row group that cannot hold the member.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions import money
 from turnstile.operators.maintenance import distinct_by
 from turnstile.schema import CHECK_INS, RAW_TABLES, SHOP_ORDERS
 from turnstile.session import scratch_dir
@@ -104,3 +107,29 @@ def write_store_layout(spark: SparkSession, root: str, out: str | None = None) -
             paths[name] = write_sorted(distinct_by(db[name], RAW_TABLES[name].key), f"{out}/{name}",
                                        [RAW_TABLES[name].key])
     return paths
+
+
+def write_buckets(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Write rows as a catalogue table of ``buckets`` files by a hash of ``key``, and return the table.
+
+    Tables written with the same number of buckets join and group by the key without moving rows.
+    """
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
+def store_sales_by_order(spark: SparkSession, root: str, out: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Store distinct orders and order lines laid out alike by order, and total every order from the stored tables.
+
+    The tables are named like their folder, with ``_shop_orders`` and ``_order_items`` added. Choose ``buckets`` so that
+    one of them, which a task reads whole, fits its memory; by default there are as many as shuffle partitions.
+    """
+    db = Tables(spark, root)
+    out = out or scratch_dir(spark, "sales-by-order")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prefix = re.sub(r"\W", "_", out.rstrip("/").rsplit("/", 1)[-1])
+    orders, items = (write_buckets(distinct_by(db[name], key), f"{out}/{name}", f"{prefix}_{name}", "order_id", buckets)
+                     for name, key in (("shop_orders", "order_id"), ("order_items", "order_item_id")))
+    lines = items.groupBy("order_id").agg(F.count("*").alias("n_lines"), F.sum(money.line_amount()).cast(money.REVENUE).alias("lines_total"))
+    return orders.join(lines, "order_id", "left").select(
+        "order_id", "member_id", "order_date", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "lines_total")
