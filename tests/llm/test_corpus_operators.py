@@ -177,10 +177,10 @@ def test_nearest_examples_are_exact():
     weights[20:, 50:] = 0  # half of the terms are rare
     at, example = np.nonzero(weights)
     index = toxicity.arrange(example, at, weights[at, example], 256, 40)
-    assert 0 < len(index.matrix) < 40
+    assert 0 < index.matrices.shape[1] < 40
     held = np.stack([np.sort(rnd.choice(40, 5, replace=False)) for _ in range(50)])
     q = rnd.random((50, 5))
-    best, cosines = toxicity.nearest(50, np.repeat(np.arange(50), 5), held.ravel(), q.ravel(), index)
+    best, cosines = toxicity.nearest(50, np.repeat(np.arange(50), 5), held.ravel(), q.ravel(), index, 256)
     for i in range(50):
         every = q[i] @ weights[held[i]]
         assert np.allclose(cosines[i][cosines[i] > 0], np.sort(every[every > 0])[::-1][:toxicity.NEIGHBOURS], atol=2e-6)

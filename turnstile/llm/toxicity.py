@@ -4,10 +4,13 @@ Texts are TF-IDF vectors over all terms of the examples: whole words, and the
 first bytes of words, which catch their inflected forms. Document frequencies
 come from the whole corpus. Each term also weighs as much as it tells toxic
 examples from clean ones, so a rare toxic word counts for more than many common
-ones. Cosines with all examples are computed for many texts at once: terms that many
-examples hold are rows of a matrix, the others lists of the examples that hold
-them. The nearest examples vote with their cosine as weight, and the vote counts as
-far as the nearest one resembles the text.
+ones.
+
+The nearest examples are found exactly, with an inverted index in blocks of similar examples. For each term
+a block knows its largest weight, which bounds the cosines of a text with all examples of the block. A
+block is only scored for texts for which its bound reaches the cosines found before. The nearest examples vote with
+their cosine as weight, as far as the nearest one resembles the text. A logistic curve, fitted to
+what the votes say about each example when it is left out, turns them into probabilities.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.staging import labelled_texts
@@ -24,6 +27,9 @@ from turnstile.llm.words import WITH_PUNCTUATION, find_words, hash_spans, pieces
 
 # Labelled examples of each class in the index, at most.
 EXAMPLES = 1_500
+# Bytes of their texts, at most; texts are added while the sum stays below.
+EXAMPLE_BYTES = 1 << 25
+BLOCK = 64  # examples
 # Weight of a term that tells nothing about the classes, as a log-likelihood ratio.
 NO_EVIDENCE = 1e-3
 STEMS = 4, 7  # bytes
@@ -42,10 +48,11 @@ def terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Weights(NamedTuple):
-    """Weights of terms in examples: rows of a matrix for frequent terms, lists for the others."""
+    """Weights of terms in examples: matrices by block for frequent terms, lists for the others."""
 
-    row: np.ndarray             # by term, its row in the matrix or -1
-    matrix: np.ndarray
+    row: np.ndarray             # by term, its row in the matrices or -1
+    matrices: np.ndarray        # block x frequent term x example
+    highest: np.ndarray         # frequent term x block
     first: np.ndarray           # by term, where its list begins; one more entry than terms
     examples: np.ndarray
     listed: np.ndarray
@@ -61,6 +68,7 @@ class Index(NamedTuple):
     toxic: np.ndarray
     keys: np.ndarray
     prior: float                # share of toxic texts among those without a term
+    curve: tuple[float, float]  # offset and slope that turn the votes' log-odds into those of the score
 
 
 def _find(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,15 +112,17 @@ def arrange(example: np.ndarray, at: np.ndarray, weights: np.ndarray, examples:
     """Put the weights of terms in examples, given in the order of ``at``, into a matrix and lists."""
     often = np.bincount(at, minlength=known) * SPARSE >= max(1, examples)
     row = np.where(often, np.cumsum(often) - 1, -1)
-    matrix = np.zeros((often.sum(), examples), np.float32)
+    blocks = -(-examples // BLOCK)
+    matrices = np.zeros((blocks, often.sum(), BLOCK), np.float32)
     frequent = often[at]
-    matrix[row[at[frequent]], example[frequent]] = weights[frequent]
-    return Weights(row, matrix, np.searchsorted(at[~frequent], np.arange(known + 1, dtype=at.dtype)), example[~frequent], weights[~frequent])
+    matrices[example[frequent] // BLOCK, row[at[frequent]], example[frequent] % BLOCK] = weights[frequent]
+    return Weights(row, matrices, matrices.max(2, initial=0).T.copy(), np.searchsorted(at[~frequent], np.arange(known + 1, dtype=at.dtype)),
+                   example[~frequent], weights[~frequent])
 
 
 def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str = "text", label: str = "toxic",
         key: str = "doc_id") -> Index:
-    """Index labelled documents, at most ``EXAMPLES`` of each class, with document frequencies from the whole corpus.
+    """Index labelled documents, at most ``EXAMPLES`` of each class and ``EXAMPLE_BYTES`` of text, with document frequencies from the whole corpus.
 
     Examples are chosen by a hash of their keys. Rows with a null key or label are
     left out. Without examples of both classes every score is the share of toxic ones.
@@ -133,7 +143,10 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
     sizes = labels.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
     chosen = labels.where(~is_toxic).orderBy(F.xxhash64(key), key).limit(EXAMPLES).unionByName(
         labels.where(is_toxic).orderBy(F.xxhash64(key), key).limit(EXAMPLES))
-    examples = labelled_texts(documents, chosen, label, 2 * EXAMPLES, key, text).select(
+    texts = labelled_texts(documents, chosen, label, 2 * EXAMPLES, key, text)
+    # A window over a few thousand rows.
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("key"), "key"))
+    examples = texts.withColumn("so_far", so_far).where(F.coalesce(F.col("so_far"), F.lit(0)) <= EXAMPLE_BYTES).select(
         F.col("key").cast("bigint"), (F.col("label") > 0).alias("toxic"),
         F.arrow_udf(distinct, "hashes array<bigint>, times array<int>")("text").alias("terms")).select(
         "key", "toxic", "terms.*").toArrow().sort_by("key")
@@ -164,33 +177,93 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
     stands = np.array([sizes[int(t)] / max(1, np.sum(toxic == t)) for t in toxic])
     without = np.bincount(example, minlength=len(toxic)) == 0
     prior = (stands[without & toxic].sum() + 0.01) / (stands[without].sum() + 1)
-    use = np.flatnonzero(~without)
-    example = np.searchsorted(use, example)
-    weights, order = _weigh(example, at, times, scale), np.argsort(at, kind="stable")
+    # Blocks hold examples of one class that share their heaviest term.
+    weights, heaviest = _weigh(example, at, times, scale), np.full(len(toxic), -1)
+    order = np.argsort(weights, kind="stable")
+    heaviest[example[order]] = at[order]
+    use = np.lexsort((np.arange(len(toxic)), heaviest, toxic))
+    use = use[~without[use]]
+    place = np.zeros(len(toxic), np.int64)
+    place[use] = np.arange(len(use))
+    example, order = place[example], np.argsort(at, kind="stable")
     entries = example[order].astype(np.int32), at[order].astype(np.int32), weights[order].astype(np.float32)
-    return Index(known, scale, entries, stands[use], toxic[use], examples["key"].to_numpy()[use], float(prior))
+    index = Index(known, scale, entries, stands[use], toxic[use], examples["key"].to_numpy()[use], float(prior), (0.0, 1.0))
+    return index._replace(curve=_left_out(index, example, at, weights)) if len(use) else index
+
+
+def _left_out(index: Index, example: np.ndarray, at: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Calibration of the votes on each example by those of all others."""
+    arranged, order = arrange(*index.entries, len(index.keys), len(index.terms)), np.argsort(example, kind="stable")
+    example, at, weights, shares = example[order], at[order], weights[order], []
+    for low in range(0, len(index.keys), TOGETHER):
+        own = np.arange(low, min(low + TOGETHER, len(index.keys)))
+        a, b = np.searchsorted(example, [low, own[-1] + 1])
+        near, cosines = nearest(len(own), example[a:b] - low, at[a:b], weights[a:b], arranged, len(index.keys), NEIGHBOURS + 1)
+        shares.append(_vote(near, np.where(near == own[:, None], 0, cosines), index.votes, index.toxic, index.prior))
+    return calibrate(np.concatenate(shares), index.toxic, index.votes)
 
 
-def nearest(texts: int, text: np.ndarray, at: np.ndarray, weights: np.ndarray, index: Weights) -> tuple[np.ndarray, np.ndarray]:
+def nearest(texts: int, text: np.ndarray, at: np.ndarray, weights: np.ndarray, index: Weights, examples: int,
+            most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
     """Positions and cosines of the examples nearest to each text, nearest first; the first ones of equal cosine.
 
     ``text``, ``at`` and ``weights`` give the terms of all texts.
     """
-    examples = index.matrix.shape[1]
+    blocks = len(index.matrices)
     row = index.row[at]
     frequent = row >= 0
-    rows = np.zeros((texts, len(index.matrix)), np.float32)
+    rows = np.zeros((texts, index.matrices.shape[1]), np.float32)
     rows[text[frequent], row[frequent]] = weights[frequent]
     text, at, weights = text[~frequent], at[~frequent], weights[~frequent]
     n = index.first[at + 1] - index.first[at]
     entry = np.arange(n.sum()) + np.repeat(index.first[at] - np.cumsum(n) + n, n)
-    cosines = rows @ index.matrix + np.bincount(
-        np.repeat(text * examples, n) + index.examples[entry], np.repeat(weights, n) * index.listed[entry], texts * examples).reshape(texts, examples)
+    cosines = np.bincount(np.repeat(text * blocks * BLOCK, n) + index.examples[entry], np.repeat(weights, n) * index.listed[entry],
+                          texts * blocks * BLOCK).astype(np.float32).reshape(texts, blocks, BLOCK)
+    bounds = rows @ index.highest + cosines.max(2, initial=0)
+
+    scored = np.zeros((texts, blocks), bool)
+    def score(block: int, which: np.ndarray) -> None:
+        cosines[which, block] += rows[which] @ index.matrices[block]
+        scored[which, block] = True
+
+    best = bounds.argmax(1) if blocks else np.zeros(texts, np.int64)
+    for block in np.unique(best[:blocks * texts]):
+        score(block, np.flatnonzero(best == block))
+    found = cosines[np.arange(texts), best] if blocks else np.zeros((texts, BLOCK), np.float32)
+    reached = np.partition(found, BLOCK - most, 1)[:, BLOCK - most]
+    for block in range(blocks):
+        which = np.flatnonzero((bounds[:, block] >= reached - 1e-5) & (best != block))
+        if len(which):
+            score(block, which)
+    cosines[~scored] = -1
+    cosines = cosines.reshape(texts, blocks * BLOCK)[:, :examples]
     # Cosines that differ only by rounding are equal; the position then decides.
     order = np.arange(examples) - np.rint(cosines * 1e6).astype(np.int64) * examples
-    best = np.argpartition(order, NEIGHBOURS - 1, 1)[:, :NEIGHBOURS] if examples > NEIGHBOURS else np.tile(np.arange(examples), (texts, 1))
+    best = np.argpartition(order, most - 1, 1)[:, :most] if examples > most else np.tile(np.arange(examples), (texts, 1))
     best = np.take_along_axis(best, np.argsort(np.take_along_axis(order, best, 1), 1), 1)
-    return best, np.take_along_axis(cosines, best, 1)
+    return best, np.maximum(np.take_along_axis(cosines, best, 1), 0)
+
+
+def _vote(near: np.ndarray, cosines: np.ndarray, votes: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
+    """Share of toxic votes among the nearest examples, drawn to the prior as far as the nearest is unlike the text."""
+    weighed, alike = cosines * votes[near], np.minimum(1.0, cosines.max(1, initial=0.0))
+    return alike * (weighed * toxic[near]).sum(1) / np.maximum(weighed.sum(1), 1e-30) + (1 - alike) * prior
+
+
+def _log_odds(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 1e-3, 1 - 1e-3)
+    return np.log(share / (1 - share))
+
+
+def calibrate(share: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Offset and slope of the logistic curve from the votes' log-odds to toxicity, by Newton's method."""
+    x = np.stack([np.ones(len(share)), _log_odds(share)], 1)
+    curve, pull = np.array([0.0, 1.0]), np.array([1e-2, 1.0])  # towards leaving the votes as they are
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ curve))
+        slope = x.T @ (weight * (toxic - p)) - pull * (curve - [0, 1])
+        curve = curve + np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(pull), slope)
+    return float(curve[0]), max(0.0, float(curve[1]))
 
 
 def toxicity(text: Column, index: Index) -> Column:
@@ -205,10 +278,9 @@ def toxicity(text: Column, index: Index) -> Column:
             weights = _weigh(text, at, times, index.scale)
             for low in range(0, n, TOGETHER):
                 a, b = np.searchsorted(text, [low, low + TOGETHER])
-                near, cosines = nearest(min(TOGETHER, n - low), text[a:b] - low, at[a:b], weights[a:b], arranged)
-                votes, alike = cosines * index.votes[near], np.minimum(1.0, cosines.max(1, initial=0.0))
-                share = (votes * index.toxic[near]).sum(1) / np.maximum(votes.sum(1), 1e-30)
-                scores.extend((alike * share + (1 - alike) * index.prior).tolist())
+                near, cosines = nearest(min(TOGETHER, n - low), text[a:b] - low, at[a:b], weights[a:b], arranged, len(index.keys))
+                share = _vote(near, cosines, index.votes, index.toxic, index.prior)
+                scores.extend((1 / (1 + np.exp(-index.curve[0] - index.curve[1] * _log_odds(share)))).tolist())
                 evidence.extend(index.keys[own[c > 0]] for own, c in zip(near, cosines))
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 
