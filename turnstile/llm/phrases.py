@@ -99,10 +99,10 @@ class PhraseIndex:
         both = (word[:, None], phrases.words[owner]) if left else (phrases.words[owner], word[:, None])
         return Intervals(np.concatenate(both, 1), *((own, other) if left else (other, own)), count)
 
-    def phrases(self) -> Iterator[Intervals]:
-        """All phrases of two words, then of three, and so on."""
+    def phrases(self, most: int = LONGEST) -> Iterator[Intervals]:
+        """All phrases of two words, then of three, and so on up to ``most``."""
         found = self.single()
-        for length in range(2, LONGEST + 1):
+        for length in range(2, most + 1):
             found = self.extend(found, left=length % 2 == 0)
             yield found
 
@@ -164,33 +164,44 @@ def read_shards(documents: DataFrame, text: str = "text", lang: str = "lang") ->
     return written(rows.mapInArrow(run, "shard bigint, lang string, word string, local int, n bigint, sequence binary"), "word-shards")
 
 
-def count_phrases(shards: DataFrame, frequent: DataFrame, least: int = LEAST) -> DataFrame:
-    """Phrases of two to four frequent words that occur ``least`` times in all shards: their words' ids, 0 for none, and count."""
+WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
+
+
+def shard_phrases(shards: DataFrame, frequent: DataFrame, least: int, most: int) -> DataFrame:
+    """Phrases of ``least`` to ``most`` frequent words in each index: the ids of their words, 0 for none, and their count."""
     own = shards.where("local IS NOT NULL").select("shard", "lang", "word", "local").join(frequent.select("lang", "word", "id"), ["lang", "word"])
-    names = [f"w{i}" for i in range(1, LONGEST + 1)]
 
     def mine(sequences: pa.Table, words: pa.Table) -> pa.Table:
         known, size = words["local"].to_numpy(), pc.max(words["local"]).as_py() or 0
-        tables = [pa.table({c: pa.array([], pa.int64() if c == "n" else pa.int32()) for c in [*names, "n"]})]
+        tables = [pa.table({c: pa.array([], pa.int64() if c == "n" else pa.int32()) for c in [*WORDS, "n"]})]
         for sequence in sequences["sequence"].to_pylist():
             local = np.frombuffer(sequence, "<i4")
             ids = np.zeros(max(size, int(local.max())) + 1, np.int64)
             ids[known] = words["id"].to_numpy()
             kept = np.where(ids[local] > 0, local, 0)
             kept = kept[np.append(True, (kept[1:] > 0) | (kept[:-1] > 0))]
-            for found in PhraseIndex(kept).phrases():
-                columns = dict.fromkeys(names, np.zeros(len(found.count), np.int32)) | dict(zip(names, ids[found.words].T.astype(np.int32)))
-                tables.append(pa.table({**columns, "n": found.count.astype(np.int64)}))
+            for found in PhraseIndex(kept).phrases(most):
+                if found.words.shape[1] >= least:
+                    columns = dict.fromkeys(WORDS, np.zeros(len(found.count), np.int32)) | dict(zip(WORDS, ids[found.words].T.astype(np.int32)))
+                    tables.append(pa.table({**columns, "n": found.count.astype(np.int64)}))
         return pa.concat_tables(tables)
 
     sequences = shards.where("sequence IS NOT NULL").select(F.col("shard").alias("of"), "sequence")
-    found = written(sequences.groupBy("of").cogroup(own.select("shard", "local", "id").groupBy("shard")).applyInArrow(
-        mine, ", ".join(f"{w} int" for w in names) + ", n bigint"), "phrases")
-    pairs = written(found.where("w3 = 0").groupBy("w1", "w2").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-pairs")
-    # A longer phrase is no more frequent than the pairs in it.
-    longer, first, second = found.where("w3 > 0"), pairs.select("w1", "w2"), pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"))
-    longer = longer.join(first, ["w1", "w2"], "left_semi").join(second, ["w2", "w3"], "left_semi")
-    longer = longer.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return sequences.groupBy("of").cogroup(own.select("shard", "local", "id").groupBy("shard")).applyInArrow(
+        mine, ", ".join(f"{w} int" for w in WORDS) + ", n bigint")
+
+
+def count_phrases(shards: DataFrame, frequent: DataFrame, least: int = LEAST) -> DataFrame:
+    """Phrases of two to four frequent words that occur ``least`` times in all shards: their words' ids, 0 for none, and count.
+
+    Pairs come first. A longer phrase is no more frequent than the pairs in it, so most
+    are dropped before they are moved. The indexes are built again for them, which costs less than keeping all phrases.
+    """
+    often = F.col("n") >= least
+    pairs = written(shard_phrases(shards, frequent, 2, 2).groupBy("w1", "w2").agg(F.sum("n").alias("n")).where(often), "frequent-pairs")
+    first, second = pairs.select("w1", "w2"), pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"))
+    longer = shard_phrases(shards, frequent, 3, LONGEST).join(first, ["w1", "w2"], "left_semi").join(second, ["w2", "w3"], "left_semi")
+    longer = longer.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(often)
     return longer.unionByName(pairs.select("w1", "w2", F.lit(0).alias("w3"), F.lit(0).alias("w4"), "n"))
 
 
