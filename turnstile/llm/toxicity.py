@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.staging import labelled_texts
@@ -27,8 +27,8 @@ from turnstile.llm.words import WITH_PUNCTUATION, find_words, hash_spans, pieces
 
 # Labelled examples of each class in the index, at most.
 EXAMPLES = 1_500
-# Bytes of their texts, at most; texts are added while the sum stays below.
-EXAMPLE_BYTES = 1 << 25
+# Bytes of an example's text, at most; longer ones are not learned from, so that the index has a known size.
+EXAMPLE_BYTES = 1 << 14
 BLOCK = 64  # examples
 # Weight of a term that tells nothing about the classes, as a log-likelihood ratio.
 NO_EVIDENCE = 1e-3
@@ -92,8 +92,8 @@ def vectors(column: pa.Array, known: np.ndarray):
 
 def _weigh(text: np.ndarray, at: np.ndarray, times: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Weights of the terms of each text, as a vector of length one."""
-    weights = (1 + np.log(times)) * scale[at]
-    return weights / np.sqrt(np.bincount(text, weights * weights))[text]
+    weights = (1 + np.log(times, dtype=np.float32)) * scale[at]
+    return weights / np.sqrt(np.bincount(text, weights * weights)).astype(np.float32)[text]
 
 
 def _evidence(example: np.ndarray, at: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -122,7 +122,7 @@ def arrange(example: np.ndarray, at: np.ndarray, weights: np.ndarray, examples:
 
 def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str = "text", label: str = "toxic",
         key: str = "doc_id") -> Index:
-    """Index labelled documents, at most ``EXAMPLES`` of each class and ``EXAMPLE_BYTES`` of text, with document frequencies from the whole corpus.
+    """Index labelled documents, at most ``EXAMPLES`` of each class with texts of up to ``EXAMPLE_BYTES``, with document frequencies from the whole corpus.
 
     Examples are chosen by a hash of their keys. Rows with a null key or label are
     left out. Without examples of both classes every score is the share of toxic ones.
@@ -144,19 +144,25 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
     chosen = labels.where(~is_toxic).orderBy(F.xxhash64(key), key).limit(EXAMPLES).unionByName(
         labels.where(is_toxic).orderBy(F.xxhash64(key), key).limit(EXAMPLES))
     texts = labelled_texts(documents, chosen, label, 2 * EXAMPLES, key, text)
-    # A window over a few thousand rows.
-    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("key"), "key"))
-    examples = texts.withColumn("so_far", so_far).where(F.coalesce(F.col("so_far"), F.lit(0)) <= EXAMPLE_BYTES).select(
+    examples = texts.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= EXAMPLE_BYTES).select(
         F.col("key").cast("bigint"), (F.col("label") > 0).alias("toxic"),
         F.arrow_udf(distinct, "hashes array<bigint>, times array<int>")("text").alias("terms")).select(
         "key", "toxic", "terms.*").toArrow().sort_by("key")
     toxic = examples["toxic"].to_numpy().astype(bool)
     sets = examples["hashes"].combine_chunks()
-    example = np.repeat(np.arange(len(toxic)), sets.value_lengths().to_numpy().astype(np.int64))
+    example = np.repeat(np.arange(len(toxic), dtype=np.int32), sets.value_lengths().to_numpy().astype(np.int64))
     hashes, times = sets.flatten().to_numpy().view(np.uint64), examples["times"].combine_chunks().flatten().to_numpy()
     if toxic.all() or not toxic.any():
         example, hashes, times = example[:0], hashes[:0], times[:0]
-    known, at = np.unique(hashes, return_inverse=True)
+    keys = examples["key"].to_numpy()
+    del examples, sets
+    # Sorted in place, with the hashes' order kept in few bytes: all this is held by the driver.
+    order = np.argsort(hashes).astype(np.int32)
+    hashes = hashes[order]
+    first = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+    known, at = hashes[first], np.empty(len(hashes), np.int32)
+    at[order] = np.cumsum(first, dtype=np.int32) - 1
+    del hashes, order, first
 
     def count(batches):
         n = np.zeros(len(known) + 1, np.int64)
@@ -167,12 +173,13 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
         seen = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], ["term", "n"])
 
-    counts = corpus.select(F.col(text).cast("string")).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n")).toPandas()
+    counts = corpus.select(F.col(text).cast("string")).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(len(known) + 1)
-    n[counts.iloc[:, 0].to_numpy(np.int64)] = counts.iloc[:, 1]
+    n[counts["term"].to_numpy()] = counts["n"].to_numpy()
     scale = np.log((1 + n[-1]) / (1 + n[:-1])) + 1e-3
     if len(known):
         scale *= _evidence(example, at, toxic)
+    scale = scale.astype(np.float32)
 
     stands = np.array([sizes[int(t)] / max(1, np.sum(toxic == t)) for t in toxic])
     without = np.bincount(example, minlength=len(toxic)) == 0
@@ -183,11 +190,11 @@ def fit(documents: DataFrame, labels: DataFrame, corpus: DataFrame, text: str =
     heaviest[example[order]] = at[order]
     use = np.lexsort((np.arange(len(toxic)), heaviest, toxic))
     use = use[~without[use]]
-    place = np.zeros(len(toxic), np.int64)
+    place = np.zeros(len(toxic), np.int32)
     place[use] = np.arange(len(use))
     example, order = place[example], np.argsort(at, kind="stable")
-    entries = example[order].astype(np.int32), at[order].astype(np.int32), weights[order].astype(np.float32)
-    index = Index(known, scale, entries, stands[use], toxic[use], examples["key"].to_numpy()[use], float(prior), (0.0, 1.0))
+    entries = example[order], at[order], weights[order]
+    index = Index(known, scale, entries, stands[use], toxic[use], keys[use], float(prior), (0.0, 1.0))
     return index._replace(curve=_left_out(index, example, at, weights)) if len(use) else index
 
 
