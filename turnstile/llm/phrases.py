@@ -12,7 +12,7 @@ only phrases all of whose pairs are frequent can be frequent themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,11 @@ BEST = 2_000                 # phrases reported for each language
 SHARD_WORDS = 4_000_000      # words that share one list of words
 INDEX_WORDS = 1_000_000      # words in one index
 
+# Bits of the filter of frequent pairs. It has this size however many pairs there are; the fuller it is,
+# the more phrases are counted in vain.
+FILTER_BITS = 1 << 26
+_BUCKET = 32_768  # bits of one of Spark's bitmaps
+
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _KINDS = np.ones(256, np.uint8)
 _KINDS[list(BREAKS + b" \t")] = 0
@@ -99,11 +104,14 @@ class PhraseIndex:
         both = (word[:, None], phrases.words[owner]) if left else (phrases.words[owner], word[:, None])
         return Intervals(np.concatenate(both, 1), *((own, other) if left else (other, own)), count)
 
-    def phrases(self, most: int = LONGEST) -> Iterator[Intervals]:
-        """All phrases of two words, then of three, and so on up to ``most``."""
+    def phrases(self, most: int = LONGEST, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Intervals]:
+        """All phrases of two words, then of three, and so on up to ``most``; only those that ``keep`` finds worth it go on."""
         found = self.single()
         for length in range(2, most + 1):
             found = self.extend(found, left=length % 2 == 0)
+            if keep is not None:
+                kept = keep(found.words)
+                found = Intervals(*(column[kept] for column in found))
             yield found
 
 
@@ -167,8 +175,26 @@ def read_shards(documents: DataFrame, text: str = "text", lang: str = "lang") ->
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
-def shard_phrases(shards: DataFrame, frequent: DataFrame, least: int, most: int) -> DataFrame:
-    """Phrases of ``least`` to ``most`` frequent words in each index: the ids of their words, 0 for none, and their count."""
+def _bit(first, second):
+    """Place of a pair of ids in the filter, for columns and arrays alike."""
+    return (first * 1_000_003 + second) % FILTER_BITS
+
+
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """Filter with the bit of each pair set, as bytes."""
+    at = _bit(F.col("w1").cast("bigint"), F.col("w2")) + 1
+    buckets = pairs.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    bits = np.zeros((FILTER_BITS // _BUCKET, _BUCKET // 8), np.uint8)
+    for row in buckets.collect():  # as many rows as the filter has buckets, at most
+        bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+def shard_phrases(shards: DataFrame, frequent: DataFrame, least: int, most: int, pairs: np.ndarray | None = None) -> DataFrame:
+    """Phrases of ``least`` to ``most`` frequent words in each index: the ids of their words, 0 for none, and their count.
+
+    With a filter of ``pairs``, phrases with a pair that is not in it are left out.
+    """
     own = shards.where("local IS NOT NULL").select("shard", "lang", "word", "local").join(frequent.select("lang", "word", "id"), ["lang", "word"])
 
     def mine(sequences: pa.Table, words: pa.Table) -> pa.Table:
@@ -180,7 +206,12 @@ def shard_phrases(shards: DataFrame, frequent: DataFrame, least: int, most: int)
             ids[known] = words["id"].to_numpy()
             kept = np.where(ids[local] > 0, local, 0)
             kept = kept[np.append(True, (kept[1:] > 0) | (kept[:-1] > 0))]
-            for found in PhraseIndex(kept).phrases(most):
+
+            def hopeful(words: np.ndarray) -> np.ndarray:
+                at = _bit(ids[words[:, :-1]], ids[words[:, 1:]])
+                return (pairs[at >> 3] >> (at & 7).astype(np.uint8) & 1).all(1)
+
+            for found in PhraseIndex(kept).phrases(most, None if pairs is None else hopeful):
                 if found.words.shape[1] >= least:
                     columns = dict.fromkeys(WORDS, np.zeros(len(found.count), np.int32)) | dict(zip(WORDS, ids[found.words].T.astype(np.int32)))
                     tables.append(pa.table({**columns, "n": found.count.astype(np.int64)}))
@@ -194,13 +225,12 @@ def shard_phrases(shards: DataFrame, frequent: DataFrame, least: int, most: int)
 def count_phrases(shards: DataFrame, frequent: DataFrame, least: int = LEAST) -> DataFrame:
     """Phrases of two to four frequent words that occur ``least`` times in all shards: their words' ids, 0 for none, and count.
 
-    Pairs come first. A longer phrase is no more frequent than the pairs in it, so most
-    are dropped before they are moved. The indexes are built again for them, which costs less than keeping all phrases.
+    Pairs come first. A longer phrase is no more frequent than the pairs in it, so the indexes, built
+    again, are only searched for phrases of pairs that pass a filter of the frequent ones.
     """
     often = F.col("n") >= least
     pairs = written(shard_phrases(shards, frequent, 2, 2).groupBy("w1", "w2").agg(F.sum("n").alias("n")).where(often), "frequent-pairs")
-    first, second = pairs.select("w1", "w2"), pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"))
-    longer = shard_phrases(shards, frequent, 3, LONGEST).join(first, ["w1", "w2"], "left_semi").join(second, ["w2", "w3"], "left_semi")
+    longer = shard_phrases(shards, frequent, 3, LONGEST, pair_filter(pairs))
     longer = longer.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(often)
     return longer.unionByName(pairs.select("w1", "w2", F.lit(0).alias("w3"), F.lit(0).alias("w4"), "n"))
 
