@@ -29,8 +29,8 @@ from turnstile.operators.numbering import number_rows
 LONGEST = 4                  # words
 LEAST = 30                   # occurrences
 BEST = 2_000                 # phrases reported for each language
-SHARD_WORDS = 4_000_000      # words that share one list of words
-INDEX_WORDS = 1_000_000      # words in one index
+SHARD_WORDS = 2_000_000      # words that share one list of words
+INDEX_WORDS = 400_000        # words in one index
 
 # Bits of the filter of frequent pairs. It has this size however many pairs there are; the fuller it is,
 # the more phrases are counted in vain.
