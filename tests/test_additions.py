@@ -88,8 +88,9 @@ def test_signups_get_defaults_and_ids(spark, tmp_path):
     got = sorted(map(tuple, additions.record_members(spark, store, signups, none, T0).collect()))
     no = ("rejected", None, None, None)
     assert got == [(1, *no), (2, *no), (3, "added", 8, "active", 0), (4, *no), (5, "added", 9, "active", 0)]
-    again = additions.record_members(spark, store, signups, none, T0)
-    assert {r.verdict for r in again.collect()} == {"rejected"} and read_store(spark, store, "members").count() == 3
+    before = _everything(spark, store, "members", "signups_quarantine")
+    assert sorted(map(tuple, additions.record_members(spark, store, signups, none, T0).collect())) == got
+    assert _everything(spark, store, "members", "signups_quarantine") == before and len(before["members"]) == 3
 
 
 def test_text_that_is_no_value_is_set_aside(spark, tmp_path):

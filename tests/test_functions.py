@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import unicodedata
 from decimal import Decimal
@@ -83,3 +84,17 @@ def test_timestamp_literals_ignore_the_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert value == dt.datetime(2025, 10, 3)
     assert before == after
+
+
+def test_paths_without_a_scheme_are_on_the_default_filesystem(spark, tmp_path):
+    plans = [(1, "Basic", 10, None, True, dt.datetime(2025, 1, 1))]
+    spark.createDataFrame(plans, "plan_id bigint, plan_name string, monthly_fee int, description string, is_active boolean, created_at timestamp_ntz"
+                          ).withColumn("monthly_fee", F.col("monthly_fee").cast("decimal(10,2)")).write.parquet(f"{tmp_path}/plans.parquet")
+    settings = {"fs.defaultFS": "viewfs://gym/", "fs.viewfs.mounttable.gym.link./mounted": f"file://{tmp_path}"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert [r.plan_name for r in read_table(spark, "/mounted", "plans").collect()] == ["Basic"]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

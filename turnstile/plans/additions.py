@@ -23,7 +23,7 @@ from turnstile.operators.numbering import assign_keys
 from turnstile.plans.derived import store_orders, store_products
 from turnstile.schema import ALL_TABLES, CLASS_BOOKINGS, MEMBERS, RAW_TABLES, REVIEWS, Table, load_levels
 from turnstile.session import run_concurrently, scratch_dir
-from turnstile.sources.batches import finish_batch, not_stored
+from turnstile.sources.batches import finish_batch, not_stored, write_batch
 from turnstile.sources.tables import read_store, read_store_if_present, rebuild_tables, write_table
 
 
@@ -75,21 +75,25 @@ def record_members(spark: SparkSession, store: str, signups: DataFrame, plans: D
     ``signups`` has a ``signup_id`` and any columns of the members but
     ``member_id``, which accepted ones get without gaps above the largest stored one. An
     e-mail address that a member or an earlier sign-up has, whatever its case or
-    accents, is refused; so the same sign-ups again add nobody. Returns
-    (signup_id, verdict, member_id, status, visit_count).
+    accents, is refused. ``recorded_signups`` keeps who became which member, so the same sign-ups
+    again add nobody and get the same verdicts. Returns (signup_id, verdict, member_id, status, visit_count).
     """
     finish_batch(spark, store)
     clock = ntz(load_time) if load_time else F.localtimestamp()
     stored = read_store(spark, store, "members")
-    filled = apply_defaults(signups.withColumnRenamed("signup_id", "member_id"), MEMBERS, clock)
+    new = not_stored(spark, store, "recorded_signups", signups, "signup_id")
+    filled = apply_defaults(new.withColumnRenamed("signup_id", "member_id"), MEMBERS, clock)
     judged = _once(q.judge_additions(MEMBERS, filled, stored, {"plans": plans})
                    .withColumnRenamed("member_id", "signup_id").drop("taken_by"), "judged-signups")
     rejected = judged.where(F.size("rules") > 0)
     added = _once(assign_keys(judged.where(F.size("rules") == 0), stored.select("member_id"), ["signup_id"], "member_id"), "new-members")
-    write_table(not_stored(spark, store, "signups_quarantine", rejected, "signup_id"), store, "signups_quarantine", mode="append")
-    write_table(q.canonical_rows(MEMBERS, added), store, "members", mode="append")
+    write_batch(spark, store, {}, {
+        "signups_quarantine": (not_stored(spark, store, "signups_quarantine", rejected, "signup_id"), ["signup_id"]),
+        "members": (q.canonical_rows(MEMBERS, added), ["member_id"]),
+        "recorded_signups": (added.select("signup_id", "member_id", "status", "visit_count"), ["signup_id"])})
+    recorded = read_store(spark, store, "recorded_signups").join(signups.select("signup_id"), "signup_id", "left_semi")
     nothing = [F.lit(None).cast(t).alias(c) for c, t in (("member_id", "bigint"), ("status", "string"), ("visit_count", "bigint"))]
-    return added.select("signup_id", F.lit("added").alias("verdict"), "member_id", "status", "visit_count").unionByName(
+    return recorded.select("signup_id", F.lit("added").alias("verdict"), "member_id", "status", "visit_count").unionByName(
         rejected.select("signup_id", F.lit("rejected").alias("verdict"), *nothing))
 
 
@@ -124,7 +128,7 @@ def update_gym_store(spark: SparkSession, store: str, batch: Mapping[str, DataFr
     """
     out = out or scratch_dir(spark, "updated-store")
     finish_batch(spark, store)
-    placed = read_store_if_present(spark, store, "placed_sales")
+    receipts = {name: read_store_if_present(spark, store, name) for name in ("placed_sales", "recorded_signups")}
     old = {name: read_store(spark, store, name) for name in ALL_TABLES}
     new, judged, known = {}, {}, {}
 
@@ -150,7 +154,7 @@ def update_gym_store(spark: SparkSession, store: str, batch: Mapping[str, DataFr
         "shop_orders": store_orders(mt.recompute_selected(every["shop_orders"], every["order_items"], lines.select("order_id"))),
         "log_events": old["log_events"].unionByName(new["log_events"]),
     } | {f"{name}_quarantine": rows.where(F.size("rules") > 0) for name, rows in judged.items()}
-      | ({"placed_sales": placed} if placed is not None else {}), out)
+      | {name: rows for name, rows in receipts.items() if rows is not None}, out)
 
     def count(name: str, rows: DataFrame, column: str) -> DataFrame:
         return rows.select(F.lit(name).alias("table_name"), F.lit(column).alias("what"))

@@ -77,7 +77,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     root = checkpoint_root(spark)
     path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 

@@ -8,8 +8,6 @@ into reports, and Parquet column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,34 +15,15 @@ from pyspark.sql.types import StructType
 from turnstile.schema import ALL_TABLES, Table
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a local table under a root: ``name.parquet`` if present, else ``name``."""
-    root = root.rstrip("/")
-    if os.path.exists(f"{root.removeprefix('file:')}/{name}.parquet"):
-        return f"{root}/{name}.parquet"
-    return f"{root}/{name}"
-
-
-def _is_local(root: str) -> bool:
-    return "://" not in root or root.startswith("file:")
-
-
 def read_table(spark: SparkSession, root: str, name: str, spec: Table | None = None) -> DataFrame:
     """Scan one table under its declared schema (extra columns in the files are ignored).
 
-    The table is the file ``root/name.parquet`` or the folder ``root/name``;
-    on remote storage the file is tried first and the folder second.
+    The table is ``root/name.parquet`` if there is one, else the folder ``root/name``, on
+    the filesystem that Spark finds the root on.
     """
     spec = spec or ALL_TABLES[name]
-    reader = spark.read.schema(spec.ddl)
-    if _is_local(root):
-        return reader.parquet(table_path(root, name))
-    try:
-        return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return reader.parquet(f"{root.rstrip('/')}/{name}")
-        raise
+    found = read_store_if_present(spark, root, f"{name}.parquet", spec.ddl)
+    return found if found is not None else spark.read.schema(spec.ddl).parquet(f"{root.rstrip('/')}/{name}")
 
 
 class Tables:
@@ -76,8 +55,7 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
     """Write one store table as Parquet under ``root/name`` and return its path.
 
-    Callers never write to a path they are reading in the same job: every
-    change yields a new store folder.
+    Callers never write to a path they are reading in the same job.
     """
     path = f"{root.rstrip('/')}/{name}"
     writer = df.write.mode(mode)

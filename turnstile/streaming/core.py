@@ -15,7 +15,6 @@ checkpoint folder, so a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnstile.schema import ALL_TABLES
+from turnstile.sources.tables import read_store_if_present
 
 BATCH = "batch"
 
@@ -32,16 +32,18 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one table under its declared schema.
 
-    ``root/name`` as a folder of Parquet files, or the file
+    These are in the folder ``root/name.parquet`` or ``root/name``, or the table is the one file
     ``root/name.parquet`` among other tables' files.
     """
     reader = spark.readStream.schema(ALL_TABLES[name].ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = root.removeprefix("file:")
-    if ("://" not in root or root.startswith("file:")) and os.path.isfile(f"{local}/{name}.parquet"):
+    found = read_store_if_present(spark, root, f"{name}.parquet", ALL_TABLES[name].ddl)
+    if found is None:
+        return reader.parquet(f"{root.rstrip('/')}/{name}")
+    if any(file.endswith(f"/{name}.parquet") for file in found.inputFiles()):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(f"{root.rstrip('/')}/{name}")
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None
