@@ -136,22 +136,26 @@ def group_similar(embeddings: DataFrame, key: str = "vec_id", vector: str = "emb
     ``n_links`` counts the other rows with a cosine of at least ``least``;
     linked rows form a group, named by its smallest key, whose row is kept. Vectors
     that are null, zero or hold null or non-finite numbers link with nothing.
-    Keys are integers; a table without rows gives none.
+    Keys are integers. A repeated key gives one row each time, with the links of that row's vector. A row without a key
+    counts as a link, and is kept only if no row of its group has a key. A table without rows gives none.
     """
     # Two independent hashes stand for a vector.
     rows = written(embeddings.select(F.col(key).cast("bigint").alias("key"), F.when(_usable(F.col(vector)), F.struct(
         F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))).alias("same"), F.col(vector).alias("vector")), "vectors")
     distinct = written(rows.where("same IS NOT NULL").groupBy("same").agg(
-        F.min("key").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
+        F.min("key").alias("smallest"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("id", F.monotonically_increasing_id()), "distinct")
     links = written(link_vectors(distinct.select("id", "vector", "copies"), least), "similar")
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     groups = connected_components(links.where("other IS NOT NULL").select("id", "other"))
-    verdicts = distinct.select("same", "id", "copies").join(counts, "id", "left").join(groups, "id", "left").select(
-        "same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    names = groups.join(distinct.select("id", "smallest"), "id").groupBy("component").agg(F.min("smallest").alias("name"))
+    groups = groups.join(names, "component").select("id", "name")
+    verdicts = distinct.select("same", "id", "copies", "smallest").join(counts, "id", "left").join(groups, "id", "left").select(
+        "same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("name", "smallest").alias("component"))
     component = F.coalesce("component", "key")
     return rows.select("key", "same").join(verdicts, "same", "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        component.alias("component"), (F.col("key") == component).alias("kept"))
+        component.alias("component"), F.col("key").eqNullSafe(component).alias("kept"))
 
 
 def similar_embeddings(spark, root: str) -> DataFrame:

@@ -110,15 +110,18 @@ def group_near_duplicates(rows: DataFrame, key: str = "doc_id", radius: int = MA
     with the smallest key is kept, any one of them if it is repeated; null
     keys come last. An empty table gives no rows.
     """
-    rows = written(rows.withColumn("_at", F.monotonically_increasing_id()), "prints")
-    first = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("_at").alias("at"))
+    # Names that no column of the rows has.
+    longest = max(map(len, rows.columns))
+    at, own_print, chosen_first = (name.ljust(longest + 1, "_") for name in ("_at", "_print", "_first"))
+    rows = written(rows.withColumn(at, F.monotonically_increasing_id()), "prints")
+    first = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col(at).alias("at"))
     firsts = written(rows.groupBy(F.col("fingerprint").alias("_print")).agg(F.min(first).alias("first")), "firsts")
     groups = connected_components(link_fingerprints(firsts.select("_print"), radius))
     firsts = firsts.join(groups, F.col("_print") == F.col("id"), "left").withColumn("_group", F.coalesce("component", "_print"))
     chosen = firsts.groupBy("_group").agg(F.min("first").alias("_first"))
-    chosen = firsts.join(chosen, "_group").select("_print", "_first")
-    return rows.join(chosen, F.col("fingerprint") == F.col("_print")).withColumns(
-        {"component": F.col("_first.key"), "kept": F.col("_at") == F.col("_first.at")}).drop("_at", "_print", "_first")
+    chosen = firsts.join(chosen, "_group").select(F.col("_print").alias(own_print), F.col("_first").alias(chosen_first))
+    return rows.join(chosen, F.col("fingerprint") == F.col(own_print)).withColumns(
+        {"component": F.col(f"{chosen_first}.key"), "kept": F.col(at) == F.col(f"{chosen_first}.at")}).drop(at, own_print, chosen_first)
 
 
 def near_duplicate_components(spark, root: str) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 _FOREVER = "9999-12-31 00:00:00"
 
 
-def url_keys(url: Column) -> Column:
+def url_keys(url: Column, deepest: int | None = None) -> Column:
     """What a list entry may name to cover a URL: its host, each parent domain, and each leading part of its path.
 
-    ``http://a.b.com/x/y?q`` gives a.b.com, b.com, com, a.b.com/x and a.b.com/x/y.
+    ``http://a.b.com/x/y?q`` gives a.b.com, b.com, com, a.b.com/x and a.b.com/x/y. Parts of the path
+    with more than ``deepest`` steps are left out, for lists whose entries have no more.
     Hosts are compared in lower case without user, port or final dot.
     """
     rest = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://|^//", "")
@@ -27,6 +28,8 @@ def url_keys(url: Column) -> Column:
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     steps = F.filter(F.split(F.regexp_extract(rest, r"^[^/]*/([\s\S]*)$", 1), "/"), lambda s: s != "")
+    if deepest is not None:
+        steps = F.slice(steps, F.lit(1), deepest)
     paths = F.when(F.size(steps) > 0, F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat_ws(
         "/", host, F.array_join(F.slice(steps, F.lit(1), i), "/")))).otherwise(F.array().cast("array<string>"))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
@@ -53,9 +56,11 @@ def judge_captures(captures: DataFrame, events: DataFrame, key: str = "page_id",
 
     Captures without a URL or a fetch time are not blocked. Every row gives one verdict, also if its key is null or repeated.
     """
+    # Without this bound, the keys of a URL would grow with the square of its depth.
+    deepest = events.select(F.coalesce(F.max(F.size(F.split("entry", "/")) - 1), F.lit(0))).first()[0]
     seen = captures.select(F.col(key).alias(key), F.col(url).alias("_url"), F.col(fetched_at).alias("fetched_at"),
                            F.monotonically_increasing_id().alias("_row"))
-    named = seen.select("_row", key, "fetched_at", F.explode_outer(url_keys(F.col("_url"))).alias("_key"))
+    named = seen.select("_row", key, "fetched_at", F.explode_outer(url_keys(F.col("_url"), deepest)).alias("_key"))
     held = validity_intervals(events)
     joined = named.join(held, (F.col("_key") == F.col("entry")) & (F.col("fetched_at") >= F.col("since"))
                         & (F.col("fetched_at") < F.col("until")), "left")
