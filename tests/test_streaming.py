@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_matches_sql
+from tests.tables import check_in, member, write_tables
 from turnstile.plans import expected_sql
+from turnstile.schema import CHECK_INS
 from turnstile.sources.tables import read_table
 from turnstile.streaming import jobs
 
@@ -77,3 +79,19 @@ def test_running_stream_picks_up_new_files(spark, odd, tmp_path):
         query.stop()
     final = jobs.stream_stock_audit(spark, odd, out=out, source=source)
     assert_matches_sql(final, odd, expected_sql("stock_audit"))
+
+
+def test_ids_are_kept_in_files_and_a_replayed_micro_batch_counts_once(spark, tmp_path):
+    root, out = write_tables(spark, str(tmp_path / "raw"), {"members": [member(1), member(2, visits=5)]}), tmp_path / "out"
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, CHECK_INS.ddl).coalesce(1).write.mode("append").parquet(str(tmp_path / "source/check_ins"))
+        return sorted(map(tuple, jobs.stream_visit_counts(spark, root, str(out), str(tmp_path / "source")).collect()))
+
+    assert arrive(check_in(10, 1), check_in(10, 1), check_in(12, 2)) == [(1, 1), (2, 6)]
+    assert arrive(check_in(10, 1), check_in(11, 1), check_in(9, 3)) == [(1, 2), (2, 6)]
+    checkpoint = out / "_checkpoints/visit_counts"
+    (checkpoint / "commits/1").unlink()  # as if the job had stopped before the second micro-batch was committed
+    (checkpoint / "commits/.1.crc").unlink(missing_ok=True)
+    assert arrive(check_in(12, 2), check_in(13, 2)) == [(1, 2), (2, 7)]
+    assert not (checkpoint / "state").exists()

@@ -4,12 +4,12 @@ Sources are Parquet file streams: a folder of files that grows as batches
 land (``maxFilesPerTrigger`` bounds each micro-batch), or a single
 ``name.parquet`` file in a folder of tables.
 
-Stateful aggregates run in update mode and write through a *changelog
-sink*: each micro-batch's updated rows go to ``<sink>/batch=<id>``, written
-with overwrite, so a micro-batch replayed after a failure replaces its own
-output instead of adding to it. The current value of a key is the one from
-its latest batch. Stateless streams append to a file sink, whose commit log
-makes every file visible exactly once. Checkpoints live in the shared
+Each micro-batch is worked off like a batch job and writes its rows to
+``<sink>/batch=<id>`` with overwrite, so a micro-batch replayed after a
+failure replaces its own output instead of adding to it. Totals write the
+rows that they update (a *changelog*): the current value of a key is the one
+from its latest batch. Ids that came before are found in the same way, in
+files that earlier micro-batches wrote. Checkpoints live in the shared
 checkpoint folder, so a restarted query resumes where it stopped.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -124,34 +124,55 @@ def start_stream(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**trigger).start()
 
 
-def run_update(df: DataFrame, sink: str, checkpoint: str, name: str,
-               transform: Callable[[DataFrame], DataFrame] | None = None,
-               trigger: dict | None = None) -> StreamingQuery:
-    """Run a stateful aggregate, logging each micro-batch's updates to ``sink``.
+def first_arrivals(batch: DataFrame, log: str, key: str, batch_id: int) -> DataFrame:
+    """Rows of a micro-batch whose id came in no earlier one, one copy each.
+
+    They are kept in ``log/batch=<id>``, which later micro-batches are compared with. A replayed
+    micro-batch looks at those before it only, so it gives the same rows again.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates([key])
+    if batch_id:
+        # Ids mostly rise with time, so their range lets the reader skip most of the older files.
+        low, high = batch.agg(F.min(key), F.max(key)).first()
+        seen = spark.read.schema(f"{key} bigint, {BATCH} bigint").parquet(log).where(
+            (F.col(BATCH) < batch_id) & F.col(key).between(low, high))
+        rows = rows.join(seen.select(key), key, "left_anti")
+    rows.write.mode("overwrite").parquet(f"{log}/{BATCH}={batch_id}")
+    return spark.read.schema(batch.schema).parquet(f"{log}/{BATCH}={batch_id}")
+
+
+def run_batches(arrivals: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Hand each micro-batch and its id to ``write``.
 
     Without ``trigger`` the query processes everything available and stops;
     with one (for example ``{"processingTime": "1 minute"}``) it keeps running.
     """
-    writer = (df.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(sink, transform))
-              .option("checkpointLocation", checkpoint)
-              .queryName(name))
-    return start_stream(writer, trigger)
+    return start_stream(arrivals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).queryName(name), trigger)
+
+
+def run_totals(arrivals: DataFrame, key: str, by: Sequence[str], total: str, amount: Column, sink: str, checkpoint: str, name: str,
+               transform: Callable[[DataFrame], DataFrame] | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``total``, the sum of ``amount`` over a stream's distinct rows, for each group, logging updates to ``sink``.
+
+    ``key`` tells rows apart and ``by`` names the groups. What each micro-batch adds is kept in
+    ``<sink>_added``; groups that it touches are summed up from there.
+    """
+    log_updates = changelog_writer(sink, transform)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(batch, f"{sink}_arrivals", key, batch_id)
+        new.groupBy(*by).agg(F.sum(amount).alias(total)).write.mode("overwrite").parquet(f"{sink}_added/{BATCH}={batch_id}")
+        added = batch.sparkSession.read.parquet(f"{sink}_added").where(F.col(BATCH) <= batch_id)
+        now = added.groupBy(*by).agg(F.sum(total).cast(added.schema[total].dataType).alias(total), F.max(BATCH).alias(BATCH))
+        log_updates(now.where(F.col(BATCH) == batch_id).drop(BATCH), batch_id)
 
-def run_append(df: DataFrame, sink: str, checkpoint: str, name: str,
-               partition_by: Sequence[str] = (), trigger: dict | None = None) -> StreamingQuery:
-    """Run a stateless stream into a Parquet file sink (see :func:`run_update` for ``trigger``)."""
-    writer = (df.writeStream.outputMode("append").format("parquet")
-              .option("path", sink).option("checkpointLocation", checkpoint)
-              .queryName(name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return start_stream(writer, trigger)
+    return run_batches(arrivals, write, checkpoint, name, trigger)
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Committed rows of a file sink; empty before its first micro-batch commits."""
+    """Rows that all micro-batches wrote to a sink; empty before the first one."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
