@@ -15,8 +15,8 @@ How the work is laid out:
 * Unique keys group the folded key values and keep the lowest id; only
   groups of two or more are joined back.
 * Foreign keys first reduce the child column to its distinct values, find
-  the values no parent has, and only then pick the child rows holding them,
-  so the hot keys of a fact table never meet the parent in one task.
+  the values no parent has, write those, and only then pick the child rows holding
+  them, so the rows of a hot key never meet in one task.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.text import canonical_label, fold, is_label
 from turnstile.schema import AMOUNT_12_2_MAX, UNSIGNED_MAX, Table
+from turnstile.session import scratch_dir
 
 COPIES = "_copies"
+SENT_IDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -188,12 +190,22 @@ def judge_additions(table: Table, batch: DataFrame, stored: DataFrame, parents:
 
 
 def missing_parents(child_values: DataFrame, parent_ids: DataFrame) -> DataFrame:
-    """Distinct non-null values of the single column of ``child_values`` no parent id has."""
+    """Distinct non-null values of the single column of ``child_values`` no parent id has.
+
+    They are written once and read back. Up to ``SENT_IDS`` of them are marked to be sent to every task, so that
+    child rows joined with them are not moved. A join with more shuffles both sides and nothing else,
+    which lets adaptive execution split the partition of a parent with very many child rows.
+    """
+    from turnstile.sources.tables import read_store, write_table
+
     col = child_values.columns[0]
     parent_col = parent_ids.columns[0]
     distinct = child_values.where(F.col(col).isNotNull()).distinct()
     parents = parent_ids.select(F.col(parent_col).alias(col)).distinct()
-    return distinct.join(parents, col, "left_anti")
+    spark, folder = child_values.sparkSession, scratch_dir(child_values.sparkSession, "missing-parents")
+    write_table(distinct.join(parents, col, "left_anti"), folder, "ids")
+    missing = read_store(spark, folder, "ids")
+    return F.broadcast(missing) if missing.count() <= SENT_IDS else missing
 
 
 def orphan_violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
