@@ -110,18 +110,17 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     Returns (table_name, column_name, row_id, missing_id); copies of a child
     row give one row. Each key is checked by reducing the child column to
     its distinct values, finding those no parent has, and only then picking
-    the child rows that hold them.
+    the child rows that hold them. Copies are merged last, over all keys at
+    once, so that no key's join has to keep its rows together.
     """
     db = Tables(spark, root)
-    frames = []
-    for child, fk in foreign_keys():
-        key = RAW_TABLES[child].key
-        rows = db[child].select(key, fk.column)
-        missing = q.missing_parents(rows.select(fk.column), db[fk.parent].select(fk.parent_column))
-        frames.append(rows.join(missing, fk.column, "left_semi").distinct()
-                      .select(F.lit(child).alias("table_name"), F.lit(fk.column).alias("column_name"),
-                              F.col(key).alias("row_id"), F.col(fk.column).alias("missing_id")))
-    return _union_all(frames).orderBy("table_name", "column_name", "row_id")
+    keys = {(child, fk.column): fk for child, fk in foreign_keys()}
+    missing = run_concurrently({(child, column): (lambda c=child, k=fk: q.missing_parents(
+        db[c].select(k.column), db[k.parent].select(k.parent_column))) for (child, column), fk in keys.items()})
+    frames = [db[child].join(ids, column, "left_semi").select(
+        F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
+        F.col(RAW_TABLES[child].key).alias("row_id"), F.col(column).alias("missing_id")) for (child, column), ids in missing.items()]
+    return _union_all(frames).distinct().orderBy("table_name", "column_name", "row_id")
 
 
 def _tagged(table: Table, bad: DataFrame) -> DataFrame:
