@@ -279,7 +279,7 @@ def split_check_ins(batch: DataFrame, members: DataFrame) -> tuple[DataFrame, Da
     first, so the check-ins themselves only meet that small set.
     """
     rows = q.one_copy(CHECK_INS, batch).drop(q.COPIES)
-    missing = (q.missing_parents(rows.select("member_id"), members.select("member_id"))
+    missing = (q.missing_parents(batch.select("member_id"), members.select("member_id"))
                .withColumn("_orphan", F.lit(True)))
     flagged = rows.join(missing, "member_id", "left")
     flags = [F.when(broken, F.lit(rule)) for rule, broken in check_in_rules()]
