@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.tables import check_in, member, write_tables
+from turnstile.operators import maintenance as mt
 from turnstile.operators import quality as q
 from turnstile.schema import CHECK_INS
 from turnstile.sources.tables import Tables
@@ -31,3 +32,10 @@ def test_accepted_rows_are_not_moved_to_drop_rejected_ones(db, tmp_path):
     assert {r.check_in_id for r in accepted.collect()} == {1, 2, 3, 4, 5}
     assert {r.check_in_id: r.rules for r in rejected.collect()} == {
         7: ["orphan:member_id"], 8: ["repeat"], 9: ["null:member_id"]}
+
+
+def test_stored_check_ins_are_counted_where_they_are(db):
+    counted = mt.apply_check_ins(db.members, db.check_ins.distinct(), once=True)
+    assert "hashpartitioning(check_in_id#" not in plan(mt.apply_check_ins(db.members, db.check_ins, once=True))
+    before = {r.member_id: r.visit_count for r in db.members.collect()}
+    assert {r.member_id: r.visit_count - before[r.member_id] for r in counted.collect()} == {1: 6, 2: 0}

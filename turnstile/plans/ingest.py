@@ -230,11 +230,11 @@ def load_gym_store(spark: SparkSession, root: str, out: str | None = None,
     clock = ntz(load_time) if load_time else F.localtimestamp()
     who = F.lit(actor) if actor is not None else F.current_user()
     final = {
-        "members": mt.apply_check_ins(st["members"], read_store(spark, out, "check_ins")),
-        "products": store_products(mt.apply_stock(st["products"], st["order_items"])),
-        "shop_orders": store_orders(mt.recompute_totals(st["shop_orders"], st["order_items"])),
+        "members": mt.apply_check_ins(st["members"], read_store(spark, out, "check_ins"), once=True),
+        "products": store_products(mt.apply_stock(st["products"], st["order_items"], once=True)),
+        "shop_orders": store_orders(mt.recompute_totals(st["shop_orders"], st["order_items"], once=True)),
         "order_items": _generated("order_items", st["order_items"]),
-        "log_events": mt.audit_log(mt.stock_audit(st["order_items"], st["products"]), clock, who),
+        "log_events": mt.audit_log(mt.stock_audit(st["order_items"], st["products"], once=True), clock, who),
     }
     rebuild_tables(final, out)
 
