@@ -39,3 +39,9 @@ def test_stored_check_ins_are_counted_where_they_are(db):
     assert "hashpartitioning(check_in_id#" not in plan(mt.apply_check_ins(db.members, db.check_ins, once=True))
     before = {r.member_id: r.visit_count for r in db.members.collect()}
     assert {r.member_id: r.visit_count - before[r.member_id] for r in counted.collect()} == {1: 6, 2: 0}
+
+
+def test_additions_are_judged_where_they_are(db):
+    judged = q.judge_additions(CHECK_INS, db.check_ins, db.check_ins.limit(0), {"members": db.members})
+    assert "hashpartitioning" not in plan(judged)
+    assert {r.check_in_id: r.rules for r in judged.collect() if r.rules} == {7: ["orphan:member_id"], 9: ["null:member_id"]}

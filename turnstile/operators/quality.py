@@ -177,13 +177,14 @@ def taken_keys(table: Table, batch: DataFrame, stored: DataFrame) -> DataFrame:
 def judge_additions(table: Table, batch: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct rows of a batch with ``rules``, the sorted rules that keep each out of the stored table, and ``taken_by``.
 
-    Copies of a row count once. ``taken`` stands for a unique key that another row holds.
+    Copies of a row count once. ``taken`` stands for a unique key that another row holds. The
+    batch is written once, so that it is not worked out again for every rule.
     """
-    rows = one_copy(table, batch).withColumn(COPIES, F.lit(1))
-    bad = _union([f for f in (row_violations(table, rows), orphan_violations(table, rows, parents)) if f is not None])
-    broken = bad.groupBy(table.key).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    judged = rows.drop(COPIES).join(broken, table.key, "left").withColumn(
-        "rules", F.coalesce("rules", F.array().cast("array<string>")))
+    from turnstile.sources.tables import read_store, write_table
+
+    folder = scratch_dir(batch.sparkSession, f"additions-{table.name}")
+    write_table(one_copy(table, batch), folder, "rows")
+    judged = with_rules(table, read_store(batch.sparkSession, folder, "rows"), parents, ignore=("repeat",)).drop(COPIES)
     if table.name not in UNIQUE_KEYS:
         return judged.withColumn("taken_by", F.lit(None).cast("bigint"))
     taken = taken_keys(table, judged.withColumn("valid", F.size("rules") == 0), stored)

@@ -145,13 +145,13 @@ def update_gym_store(spark: SparkSession, store: str, batch: Mapping[str, DataFr
 
     every = {name: old[name].unionByName(with_generated(new[name], RAW_TABLES[name])) for name in RAW_TABLES}
     lines = new["order_items"]
-    records = mt.audit_log(mt.stock_audit(lines, every["products"]), ntz(load_time) if load_time else F.localtimestamp(),
+    records = mt.audit_log(mt.stock_audit(lines, every["products"], once=True), ntz(load_time) if load_time else F.localtimestamp(),
                            F.lit(actor) if actor is not None else F.current_user(), old["log_events"].select("log_id"))
     new["log_events"] = _once(records, "new-log-events")
     rebuild_tables(every | {
-        "members": mt.apply_check_ins(every["members"], new["check_ins"]),
-        "products": store_products(mt.apply_stock(every["products"], lines)),
-        "shop_orders": store_orders(mt.recompute_selected(every["shop_orders"], every["order_items"], lines.select("order_id"))),
+        "members": mt.apply_check_ins(every["members"], new["check_ins"], once=True),
+        "products": store_products(mt.apply_stock(every["products"], lines, once=True)),
+        "shop_orders": store_orders(mt.recompute_selected(every["shop_orders"], every["order_items"], lines.select("order_id"), once=True)),
         "log_events": old["log_events"].unionByName(new["log_events"]),
     } | {f"{name}_quarantine": rows.where(F.size("rules") > 0) for name, rows in judged.items()}
       | {name: rows for name, rows in receipts.items() if rows is not None}, out)
