@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import check_in, member, write_tables
 from turnstile.operators import maintenance as mt
 from turnstile.operators import quality as q
+from turnstile.operators import referential as ref
 from turnstile.schema import CHECK_INS
 from turnstile.sources.tables import Tables
 
@@ -45,3 +47,12 @@ def test_additions_are_judged_where_they_are(db):
     judged = q.judge_additions(CHECK_INS, db.check_ins, db.check_ins.limit(0), {"members": db.members})
     assert "hashpartitioning" not in plan(judged)
     assert {r.check_in_id: r.rules for r in judged.collect() if r.rules} == {7: ["orphan:member_id"], 9: ["null:member_id"]}
+
+
+def test_check_ins_of_deleted_members_are_found_by_member(db):
+    gone = F.broadcast(db.members.where("member_id = 1").select(F.col("member_id").alias("_key")))
+    tables, requests = {"members": db.members, "check_ins": db.check_ins}, {"members": gone}
+    left = ref.apply_deletes(tables, ref.cascade_closure(tables, requests), requests)
+    assert "SortMergeJoin" not in plan(left["check_ins"])
+    assert {r.check_in_id for r in left["check_ins"].collect()} == {7, 9}
+    assert [r.member_id for r in left["members"].collect()] == [2]

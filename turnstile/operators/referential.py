@@ -75,13 +75,20 @@ def cascade_closure(tables: Frames, requests: Mapping[str, DataFrame]) -> dict[s
     return closure
 
 
-def apply_deletes(tables: Frames, closure: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """New tables: deleted rows removed, set-null keys of deleted parents cleared."""
+def apply_deletes(tables: Frames, closure: Mapping[str, DataFrame], requests: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """New tables: deleted rows removed, set-null keys of deleted parents cleared.
+
+    ``closure`` holds all deleted keys that follow from ``requests``. Cascaded rows are found by the parent that they
+    name, since deleted parents are far fewer than their child rows.
+    """
     out = dict(tables)
-    for name, keys in closure.items():
+    for name, keys in requests.items():
         if name in out:
-            key = RAW_TABLES[name].key
-            out[name] = out[name].join(keys, out[name][key] == keys["_key"], "left_anti")
+            out[name] = _without(out[name], RAW_TABLES[name].key, keys)
+    for parent, keys in closure.items():
+        for child, fk in children_of(parent):
+            if fk.on_delete == "cascade" and child in out:
+                out[child] = _without(out[child], fk.column, keys)
     for parent, keys in closure.items():
         for child, fk in children_of(parent):
             if fk.on_delete != "set_null" or child not in out:
@@ -96,6 +103,10 @@ def apply_deletes(tables: Frames, closure: Mapping[str, DataFrame]) -> dict[str,
     return out
 
 
+def _without(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, rows[column] == keys["_key"], "left_anti")
+
+
 def delete_to_fixpoint(tables: Frames, requests: Mapping[str, DataFrame]
                        ) -> tuple[dict[str, DataFrame], dict[str, DataFrame], dict[str, DataFrame]]:
     """Apply a mix of delete requests until nothing more changes.
@@ -123,7 +134,7 @@ def delete_to_fixpoint(tables: Frames, requests: Mapping[str, DataFrame]
             newly[parent] = hit
             count += n
         if not count:
-            return apply_deletes(tables, closure), closure, blocked_all
+            return apply_deletes(tables, closure, pending), closure, blocked_all
         for t, hit in newly.items():
             pending[t] = pending[t].join(hit, "_key", "left_anti").checkpoint(eager=True)
             blocked_all[t] = blocked_all[t].unionByName(hit)

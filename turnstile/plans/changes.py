@@ -17,7 +17,7 @@ from turnstile.functions import ntz
 from turnstile.functions.text import fold
 from turnstile.operators import referential as ref
 from turnstile.operators.maintenance import distinct_by
-from turnstile.operators.quality import UNIQUE_KEYS, unique_violations
+from turnstile.operators.quality import UNIQUE_KEYS, sent_if_few, unique_violations
 from turnstile.schema import RAW_TABLES
 from turnstile.session import checkpoint_root, run_concurrently, scratch_dir
 from turnstile.sources.tables import Tables, read_store, write_table
@@ -66,8 +66,9 @@ def delete_members(spark: SparkSession, root: str, out: str | None = None,
     req = requested if requested is not None else _keys(
         db.members.where(F.lower("status") == "cancelled"), "member_id")
     blocked = ref.blocked_keys(tables, "members", req).checkpoint(eager=True)
-    deletable = req.join(blocked, "_key", "left_anti")
-    new = ref.apply_deletes(tables, ref.cascade_closure(tables, {"members": deletable}))
+    deletable = sent_if_few(req.join(blocked, "_key", "left_anti"), "deleted-members")
+    requests = {"members": deletable}
+    new = ref.apply_deletes(tables, ref.cascade_closure(tables, requests), requests)
     _write_all(spark, {n: new[n] for n in ["members", "class_bookings", "check_ins", "reviews"]}, out)
     counts = [_count_children(db.class_bookings, "member_id", "booking_id", "bookings_removed", deletable),
               _count_children(db.check_ins, "member_id", "check_in_id", "check_ins_removed", deletable),
@@ -93,7 +94,8 @@ def delete_classes(spark: SparkSession, root: str, out: str | None = None,
         db.gym_classes.where(F.col("start_time") < ntz(before)), "class_id")
     blocked = ref.blocked_keys(tables, "gym_classes", req)
     deletable = req.join(blocked, "_key", "left_anti").checkpoint(eager=True)
-    new = ref.apply_deletes(tables, ref.cascade_closure(tables, {"gym_classes": deletable}))
+    requests = {"gym_classes": deletable}
+    new = ref.apply_deletes(tables, ref.cascade_closure(tables, requests), requests)
     _write_all(spark, new, out)
     report = (deletable
               .join(_count_children(db.class_bookings, "class_id", "booking_id", "bookings_removed", deletable),
@@ -116,7 +118,8 @@ def delete_trainers(spark: SparkSession, root: str, out: str | None = None,
         db.trainers.where(F.col("hire_date").isNull()), "trainer_id")
     blocked = ref.blocked_keys(tables, "trainers", req).checkpoint(eager=True)
     deletable = req.join(blocked, "_key", "left_anti")
-    new = ref.apply_deletes(tables, ref.cascade_closure(tables, {"trainers": deletable}))
+    requests = {"trainers": deletable}
+    new = ref.apply_deletes(tables, ref.cascade_closure(tables, requests), requests)
     _write_all(spark, {n: new[n] for n in ["trainers", "reviews"]}, out)
     report = _outcome(req, blocked).join(
         _count_children(db.reviews, "trainer_id", "review_id", "reviews_detached", deletable), "_key", "left")
@@ -136,7 +139,8 @@ def delete_orders(spark: SparkSession, root: str, out: str | None = None,
         db.shop_orders.where(F.lower("status") == "cancelled"), "order_id")
     blocked = ref.blocked_keys(tables, "shop_orders", req)
     deletable = req.join(blocked, "_key", "left_anti").checkpoint(eager=True)
-    new = ref.apply_deletes(tables, ref.cascade_closure(tables, {"shop_orders": deletable}))
+    requests = {"shop_orders": deletable}
+    new = ref.apply_deletes(tables, ref.cascade_closure(tables, requests), requests)
     _write_all(spark, new, out)
     report = deletable.join(
         _count_children(db.order_items, "order_id", "order_item_id", "lines_removed", deletable), "_key", "left")
@@ -156,7 +160,8 @@ def delete_products(spark: SparkSession, root: str, out: str | None = None,
         db.products.where(~F.col("is_active")), "product_id")
     blocked = ref.blocked_keys(tables, "products", req).checkpoint(eager=True)
     deletable = req.join(blocked, "_key", "left_anti")
-    new = ref.apply_deletes(tables, ref.cascade_closure(tables, {"products": deletable}))
+    requests = {"products": deletable}
+    new = ref.apply_deletes(tables, ref.cascade_closure(tables, requests), requests)
     _write_all(spark, {"products": new["products"]}, out)
     report = _outcome(req, blocked).join(
         _count_children(db.order_items, "product_id", "order_item_id", "lines", req), "_key", "left")
@@ -174,7 +179,8 @@ def delete_plans(spark: SparkSession, root: str, out: str | None = None,
     req = requested if requested is not None else _keys(db.plans.where(~F.col("is_active")), "plan_id")
     blocked = ref.blocked_keys(tables, "plans", req)
     deletable = req.join(blocked, "_key", "left_anti").checkpoint(eager=True)
-    new = ref.apply_deletes(tables, ref.cascade_closure(tables, {"plans": deletable}))
+    requests = {"plans": deletable}
+    new = ref.apply_deletes(tables, ref.cascade_closure(tables, requests), requests)
     _write_all(spark, new, out)
     report = deletable.join(
         _count_children(db.members, "plan_id", "member_id", "members_detached", deletable), "_key", "left")
@@ -199,7 +205,7 @@ def renumber_members(spark: SparkSession, root: str, out: str | None = None,
         key_map = (db.members.where(F.lower("status") == "on_hold")
                    .select(F.col("member_id").alias("old_key")).distinct()
                    .withColumn("new_key", F.col("old_key") + F.lit(RENUMBER_OFFSET)))
-    key_map = key_map.checkpoint(eager=True)
+    key_map = sent_if_few(key_map, "new-member-ids")
     clash = key_map.join(db.members.select(F.col("member_id").alias("new_key")), "new_key", "left_semi")
     if clash.limit(1).count():
         raise ValueError("renumber_members: a new member id collides with an existing one")
