@@ -7,14 +7,14 @@ Every check runs on the whole batch at once and reports violations as rows
 
 How the work is laid out:
 
-* One aggregation counts the copies of each row and keeps one copy; partial
-  aggregation collapses copies before the shuffle, however many there are.
+* One aggregation counts the copies of each row and keeps one copy, in as many
+  tasks as the batch needs, so that a larger batch takes more tasks, not more memory.
   The distinct rows are written once and every rule reads them from there.
 * All single-row rules are evaluated in one projection into an array of rule
   names, then exploded: one scan, no per-rule pass.
 * Unique keys group the folded key values and keep the lowest id; only
   groups of two or more are joined back.
-* Foreign keys first reduce the child column to its distinct values, find
+* Foreign keys first reduce the child and parent columns to their distinct values, find
   the values no parent has, write those, and only then pick the child rows holding
   them, so the rows of a hot key never meet in one task.
 * Where rows are kept with the rules that they break, the rules are worked out
@@ -23,6 +23,7 @@ How the work is laid out:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ from turnstile.session import scratch_dir
 
 COPIES = "_copies"
 SENT_IDS = 500_000
+ROWS_A_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -92,9 +94,14 @@ def one_copy(table: Table, raw: DataFrame) -> DataFrame:
     """One row per id with the number of copies delivered.
 
     Copies are equal in every column, so grouping by all columns gives one
-    row per id; the hash aggregate combines copies map-side before the
-    shuffle.
+    row per id. A task holds its distinct rows in memory, so a batch of more than
+    ``ROWS_A_TASK`` rows is first dealt out to enough tasks. All columns say
+    where a row goes, so that rows without an id do not meet in one task.
     """
+    count = raw.count()
+    if count > ROWS_A_TASK:
+        tasks = max(math.ceil(count / ROWS_A_TASK), int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        raw = raw.repartition(tasks, *table.column_names)
     return raw.groupBy(*table.column_names).agg(F.count(F.lit(1)).alias(COPIES))
 
 
@@ -198,12 +205,16 @@ def missing_parents(child_values: DataFrame, parent_ids: DataFrame) -> DataFrame
     They are written once and read back. Up to ``SENT_IDS`` of them are marked to be sent to every task, so that
     child rows joined with them are not moved. A join with more shuffles both sides and nothing else,
     which lets adaptive execution split the partition of a parent with very many child rows.
+
+    One aggregation over both columns finds them. An anti-join would run before the values are
+    made distinct, and so move and sort one value for every child row.
     """
     col = child_values.columns[0]
     parent_col = parent_ids.columns[0]
-    distinct = child_values.where(F.col(col).isNotNull()).distinct()
-    parents = parent_ids.select(F.col(parent_col).alias(col)).distinct()
-    return sent_if_few(distinct.join(parents, col, "left_anti"), "missing-parents")
+    named = child_values.where(F.col(col).isNotNull()).withColumn("_held", F.lit(False))
+    held = parent_ids.select(F.col(parent_col).alias(col), F.lit(True).alias("_held"))
+    values = named.unionByName(held).groupBy(col).agg(F.max("_held").alias("_held"))
+    return sent_if_few(values.where(~F.col("_held")).select(col), "missing-parents")
 
 
 def sent_if_few(ids: DataFrame, label: str) -> DataFrame:
